@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonearm.plans import catalogue
+from tonearm.plans import artists, catalogue, distributions, genres, quality, titles
 from tonearm.sinks.results import write_result
 from tonearm.sources.tables import read_song_rows, read_term_rows
 from tonearm.sources.typed import typed_songs
@@ -138,3 +138,153 @@ def distinct_artist_hotness(spark, folder):
 def artist_track_counts(spark, folder):
     """Distinct tracks for every artist."""
     return catalogue.artist_track_counts(songs_of(spark, folder))
+
+
+# ---- artists and albums ----------------------------------------------------
+
+def artist_profile(spark, folder):
+    """One profile row per artist of the song rows."""
+    return artists.artist_profile(songs_of(spark, folder), terms_of(spark, folder))
+
+
+def artist_album_counts(spark, folder):
+    """Distinct albums per artist."""
+    return artists.artist_album_counts(songs_of(spark, folder))
+
+
+def album_summary(spark, folder):
+    """Per (artist, album): distinct tracks and top song hotness."""
+    return artists.album_summary(songs_of(spark, folder))
+
+
+def top_songs_per_artist(spark, folder):
+    """Each artist's three hottest tracks."""
+    return artists.top_songs_per_artist(songs_of(spark, folder))
+
+
+def prolific_artists_with_ties(spark, folder):
+    """Most prolific artists, keeping ties at fifth place."""
+    return artists.prolific_artists_with_ties(songs_of(spark, folder))
+
+
+def artist_hotness_spread(spark, folder):
+    """Per artist: number and range of hotness values."""
+    return artists.artist_hotness_spread(songs_of(spark, folder))
+
+
+def unmatched_artists(spark, folder):
+    """Artist ids found only in the song rows or only in the tag rows."""
+    return artists.unmatched_artists(read_song_rows(spark, folder), terms_of(spark, folder))
+
+
+# ---- genres ----------------------------------------------------------------
+
+def genre_artist_counts(spark, folder):
+    """Distinct artists per term."""
+    return genres.genre_artist_counts(terms_of(spark, folder))
+
+
+def genre_track_counts(spark, folder):
+    """Distinct tracks of the artists holding each term."""
+    return genres.genre_track_counts(songs_of(spark, folder), terms_of(spark, folder))
+
+
+def hottest_songs_per_genre(spark, folder):
+    """Each term's five hottest tracks."""
+    return genres.hottest_songs_per_genre(songs_of(spark, folder), terms_of(spark, folder))
+
+
+def title_words_per_genre(spark, folder):
+    """Each term's three most frequent title words."""
+    return genres.title_words_per_genre(songs_of(spark, folder), terms_of(spark, folder))
+
+
+def term_variant_report(spark, folder):
+    """Tags spelled several ways."""
+    return genres.term_variant_report(terms_of(spark, folder))
+
+
+def term_cooccurrence(spark, folder):
+    """Pairs of terms held by the same artists."""
+    return genres.term_cooccurrence(terms_of(spark, folder))
+
+
+def artist_term_lists(spark, folder):
+    """Each artist's sorted term list."""
+    return genres.artist_term_lists(terms_of(spark, folder))
+
+
+# ---- titles ----------------------------------------------------------------
+
+def normalized_titles(spark, folder):
+    """Each delivered line's normalized title."""
+    return titles.normalized_titles(read_song_rows(spark, folder))
+
+
+def title_tokens(spark, folder):
+    """One row per title word occurrence with its position."""
+    return titles.title_token_rows(read_song_rows(spark, folder))
+
+
+def title_words_by_decade(spark, folder):
+    """Five most frequent title words per release decade."""
+    return titles.title_words_by_decade(songs_of(spark, folder))
+
+
+# ---- distributions ---------------------------------------------------------
+
+def yearly_song_counts(spark, folder):
+    """Distinct tracks per known year."""
+    return distributions.yearly_song_counts(songs_of(spark, folder))
+
+
+def tempo_histogram(spark, folder):
+    """Tracks per 10-BPM tempo bucket."""
+    return distributions.tempo_histogram(songs_of(spark, folder))
+
+
+def duration_histogram(spark, folder):
+    """Tracks per whole minute of duration."""
+    return distributions.duration_histogram(songs_of(spark, folder))
+
+
+def loudness_by_key(spark, folder):
+    """Mean loudness per key."""
+    return distributions.loudness_by_key(songs_of(spark, folder))
+
+
+def mode_key_counts(spark, folder):
+    """Distinct tracks per key and mode."""
+    return distributions.mode_key_counts(songs_of(spark, folder))
+
+
+def duration_quantiles_by_key(spark, folder):
+    """Approximate median and 90th percentile duration per key."""
+    return distributions.duration_quantiles_by_key(songs_of(spark, folder))
+
+
+# ---- data quality and deliveries -------------------------------------------
+
+def song_quality_report(spark, folder):
+    """Missing, empty and invalid cells per column."""
+    return quality.song_quality_report(read_song_rows(spark, folder))
+
+
+def conflicting_track_values(spark, folder):
+    """Tracks whose rows disagree on a measure."""
+    return quality.conflicting_track_values(read_song_rows(spark, folder))
+
+
+def duplicate_row_report(spark, folder):
+    """Rows, distinct rows and re-delivered tracks per delivered file."""
+    return quality.duplicate_row_report(read_song_rows(spark, folder))
+
+
+def delivery_load_stats(spark, folder):
+    """Rows, tracks and event-time range per delivered file."""
+    return quality.delivery_load_stats(read_song_rows(spark, folder))
+
+
+def late_row_report(spark, folder):
+    """Rows later than a one-day watermark per delivered file."""
+    return quality.late_row_report(read_song_rows(spark, folder))
