@@ -8,7 +8,8 @@ import math
 import duckdb
 
 
-def duck_connection(folder: str, tables=("song_info", "artist_terms")):
+def duck_connection(folder: str,
+                    tables=("song_info", "artist_terms", "song_lines", "term_lines")):
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
     for t in tables:

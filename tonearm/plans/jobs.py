@@ -11,9 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonearm.plans import artists, catalogue, distributions, genres, quality, titles
+from tonearm.plans import (
+    artists, catalogue, distributions, genres, quality, report, titles,
+)
+from tonearm.plans.upsert import CatalogueStore
+from tonearm.session import fresh_work_dir
 from tonearm.sinks.results import write_result
-from tonearm.sources.tables import read_song_rows, read_term_rows
+from tonearm.sinks.tables import write_table
+from tonearm.sources import delimited, typed
+from tonearm.sources.tables import (
+    read_song_lines, read_song_rows, read_term_lines, read_term_rows,
+)
 from tonearm.sources.typed import typed_songs
 
 
@@ -288,3 +296,72 @@ def delivery_load_stats(spark, folder):
 def late_row_report(spark, folder):
     """Rows later than a one-day watermark per delivered file."""
     return quality.late_row_report(read_song_rows(spark, folder))
+
+
+# ---- delivered files, typing and loading -----------------------------------
+
+def read_song_files(spark, folder):
+    """Song rows parsed from the staged lines of delivered song files."""
+    return delimited.parse_song_lines(read_song_lines(spark, folder))
+
+
+def read_term_files(spark, folder):
+    """Tag rows parsed from the staged lines of delivered tag files.
+
+    Fails when a file with data lines yields no usable (artist, term) row.
+    """
+    return delimited.check_term_files(delimited.parse_term_lines(read_term_lines(spark, folder)))
+
+
+def load_songs_typed(spark, folder, out_dir=None, mode="errorifexists"):
+    """Every song row typed; with ``out_dir``, also writes the typed table
+    and the per-measure counts of invalid texts."""
+    raw = read_song_rows(spark, folder)
+    result = typed.load_songs_typed(raw)
+    if out_dir is not None:
+        write_table(result, f"{out_dir.rstrip('/')}/songs_typed", mode)
+        write_table(typed.invalid_measure_counts(raw).coalesce(1),
+                    f"{out_dir.rstrip('/')}/invalid_measure_counts", mode)
+    return result
+
+
+def load_terms_clean(spark, folder, out_dir=None, mode="errorifexists"):
+    """Usable tag rows typed; with ``out_dir``, also writes the typed tag
+    table and a quarantine table of the unusable rows."""
+    raw = terms_of(spark, folder)
+    result = typed.clean_terms(raw)
+    if out_dir is not None:
+        write_table(result, f"{out_dir.rstrip('/')}/terms_clean", mode)
+        write_table(typed.quarantined_terms(raw), f"{out_dir.rstrip('/')}/terms_quarantine", mode)
+    return result
+
+
+def catalog_upsert(spark, folder, store_dir=None, per_merge=1):
+    """Merge the song deliveries, in order, into a stored current catalogue.
+
+    The store lives at ``store_dir`` (a fresh folder under the shared
+    checkpoint root when not given); deliveries already merged there are
+    skipped, so a rerun resumes where the last one stopped.
+    """
+    store = CatalogueStore(spark, store_dir or fresh_work_dir(spark, "catalogue"))
+    return store.apply(typed.load_songs_typed(read_song_rows(spark, folder)), per_merge)
+
+
+# ---- the whole run ---------------------------------------------------------
+
+def catalog_report_run(spark, folder, out_dir=None, mode="errorifexists"):
+    """Write all thirteen result folders and the summary table; return the
+    summary. Writes under a fresh shared folder when ``out_dir`` is None."""
+    out_dir = out_dir or fresh_work_dir(spark, "catalogue-report")
+    return report.run_catalogue_report(read_song_rows(spark, folder), terms_of(spark, folder),
+                                       out_dir, mode=mode)
+
+
+def result_text_export(spark, folder, out_dir=None, mode="errorifexists"):
+    """The text lines of all thirteen result folders; with ``out_dir``, each
+    folder is also written as one text file."""
+    results = report.catalogue_results(songs_of(spark, folder), terms_of(spark, folder))
+    if out_dir is not None:
+        for name, result in results.items():
+            write_result(name, result, out_dir, mode)
+    return report.text_export(results)
