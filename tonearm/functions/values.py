@@ -50,8 +50,8 @@ def measure(c: Column | str, as_type: str = "float") -> Column:
     text = F.trim(_col(c))
     value = text.try_cast(as_type)
     ok = text.rlike(DECIMAL_TEXT) & (F.abs(value) < F.lit(_INF))
-    return (F.when(ok & (value == F.lit(0.0)), F.lit(0.0).cast(as_type))
-             .when(ok, value))
+    # Adding +0.0 turns -0.0 into 0.0 and leaves every other value as is.
+    return F.when(ok, value + F.lit(0.0).cast(as_type))
 
 
 def invalid_measure(c: Column | str) -> Column:
