@@ -1,0 +1,54 @@
+"""Bounded-memory summaries for heavy hitters.
+
+``heavy_hitters`` keeps a Misra-Gries summary of at most ``capacity``
+counters per task: each task counts its values batch by batch and, whenever
+more than ``capacity`` values are held, subtracts the (capacity+1)-th
+largest count from all of them and drops those that reach zero. The task
+summaries are then added up by a distributed aggregation. Summaries of this
+kind are mergeable (Agarwal et al., "Mergeable Summaries", PODS 2012): each
+summed counter undercounts its value's true frequency by at most
+``N / (capacity + 1)`` over all ``N`` input values, and never overcounts.
+
+Only the per-batch counting runs in pandas; Spark partitions the input and
+shuffles the small summaries.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
+    if len(counts) <= capacity:
+        return counts
+    cut = counts.nlargest(capacity + 1).iloc[-1]
+    counts = counts - cut
+    return counts[counts > 0]
+
+
+def _summaries(column: str, capacity: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = pd.Series(dtype="int64")
+        for batch in batches:
+            counts = batch[column].value_counts()
+            held = _reduce(held.add(counts, fill_value=0).astype("int64"), capacity)
+        if len(held):
+            yield pd.DataFrame({column: held.index.astype(object), "_count": held.values})
+    return summarize
+
+
+def heavy_hitters(values: DataFrame, column: str, capacity: int = 2000) -> DataFrame:
+    """(value, estimate) for the values kept by the merged summaries.
+
+    ``estimate`` is a lower bound on the true count that is off by at most
+    ``N / (capacity + 1)``; any value occurring more often than that is
+    present. The result has at most ``capacity`` rows per input partition.
+    """
+    schema = f"{column} string, _count long"
+    per_task = values.select(column).where(F.col(column).isNotNull()).mapInPandas(
+        _summaries(column, capacity), schema)
+    return per_task.groupBy(column).agg(F.sum("_count").cast("double").alias("estimate"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tonearm.functions.values import present
 from tonearm.operators.aggregates import count_distinct_by
+from tonearm.operators.components import connected_components
 from tonearm.operators.ranking import top_k_per_group, top_k_with_ties
 from tonearm.plans.catalogue import DEFAULT_K, artist_track_counts
 from tonearm.sources.typed import term_pairs
@@ -87,3 +88,19 @@ def unmatched_artists(songs: DataFrame, terms: DataFrame) -> DataFrame:
                 .select("artist_id",
                         F.when(F.col("_t").isNull(), F.lit("songs_only"))
                          .otherwise(F.lit("terms_only")).alias("side")))
+
+
+def artist_album_components(songs: DataFrame) -> DataFrame:
+    """Groups of artists linked through shared album names.
+
+    Every present artist id is a node; two artists are linked when rows of
+    each carry the same non-empty album text. Each artist gets the smallest
+    artist id of its group and the group's size.
+    """
+    nodes = songs.where(present("artist_id")).select("artist_id")
+    links = songs.where(present("artist_id") & present("album")).select("artist_id", "album")
+    labels = connected_components(nodes, links, "artist_id", "album")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return (labels.join(sizes, "component")
+                  .select("artist_id", F.col("component").alias("component_id"),
+                          "component_size"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tonearm.plans import (
-    artists, catalogue, distributions, genres, quality, report, titles,
+    approx, artists, catalogue, distributions, genres, quality, report, titles,
 )
 from tonearm.plans.upsert import CatalogueStore
 from tonearm.session import fresh_work_dir
@@ -365,3 +365,20 @@ def result_text_export(spark, folder, out_dir=None, mode="errorifexists"):
         for name, result in results.items():
             write_result(name, result, out_dir, mode)
     return report.text_export(results)
+
+
+# ---- estimates and graphs --------------------------------------------------
+
+def approx_distinct_counts(spark, folder):
+    """Estimated distinct songs, artists and albums."""
+    return approx.approx_distinct_counts(songs_of(spark, folder))
+
+
+def approx_common_title_words(spark, folder):
+    """Estimated five most frequent title words, in bounded memory."""
+    return approx.approx_common_title_words(songs_of(spark, folder))
+
+
+def artist_album_components(spark, folder):
+    """Groups of artists linked through shared album names."""
+    return artists.artist_album_components(songs_of(spark, folder))
