@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tonearm.ml import clusters, genre_words, hotness
 from tonearm.plans import (
     approx, artists, catalogue, distributions, genres, quality, report, titles,
 )
@@ -382,3 +383,25 @@ def approx_common_title_words(spark, folder):
 def artist_album_components(spark, folder):
     """Groups of artists linked through shared album names."""
     return artists.artist_album_components(songs_of(spark, folder))
+
+
+# ---- models ----------------------------------------------------------------
+
+def kmeans_audio_clusters(spark, folder, k=8):
+    """Each track's cluster by standardized tempo, loudness and duration."""
+    _, assigned = clusters.cluster_tracks(songs_of(spark, folder), k)
+    return assigned
+
+
+def song_hotness_model(spark, folder, out_dir=None, mode="errorifexists"):
+    """Train the song hotness model; save it and its held-out predictions
+    under ``out_dir`` (a fresh shared folder when None) and return the
+    one-row error report."""
+    out_dir = (out_dir or fresh_work_dir(spark, "hotness-model")).rstrip("/")
+    return hotness.train_hotness_model(songs_of(spark, folder), f"{out_dir}/model",
+                                       f"{out_dir}/test_predictions", mode)
+
+
+def genre_from_title_model(spark, folder):
+    """Predicted genre terms of held-out artists from their title words."""
+    return genre_words.genre_predictions(songs_of(spark, folder), terms_of(spark, folder))

@@ -26,13 +26,13 @@ from tonearm.sources.typed import TYPED_SONG_COLUMNS
 _ORDER = ("updated_at", "source_file", "line_no")
 
 
-def latest_per_track(typed: DataFrame) -> DataFrame:
+def latest_per_track(typed: DataFrame, columns=TYPED_SONG_COLUMNS) -> DataFrame:
     """The newest version of each present track id among ``typed`` rows.
 
     A hash aggregate with a partial phase keyed by track id; each task keeps
     one candidate per track before the shuffle.
     """
-    cols = list(TYPED_SONG_COLUMNS)
+    cols = list(columns)
     best = F.max_by(F.struct(*cols), F.struct(*[F.col(c) for c in _ORDER]))
     return (typed.where(present("track_id")).groupBy("track_id")
                  .agg(best.alias("_row")).select(*[F.col("_row")[c].alias(c) for c in cols]))
