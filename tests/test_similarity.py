@@ -1,0 +1,57 @@
+"""Approximate similar artists against exact brute force, and the exact
+term co-occurrence on a hand-made example."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.conftest import sample
+from tonearm.operators.similarity import jaccard_neighbours
+from tonearm.plans.genres import approx_similar_artists, term_holders
+from tonearm.sources.tables import read_term_rows
+
+
+def _brute_force(sets, k=5):
+    best = {}
+    for a in sets:
+        scores = sorted((-len(sets[a] & sets[b]) / len(sets[a] | sets[b]), b)
+                        for b in sets if b != a and sets[a] & sets[b])
+        best[a] = [-s for s, _ in scores[:k]]
+    return best
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_scores_are_exact_and_recall_is_high(spark, scale):
+    terms = read_term_rows(spark, sample(scale))
+    sets: dict[str, set[str]] = {}
+    for r in term_holders(terms).collect():
+        sets.setdefault(r.artist_id, set()).add(r.term)
+    got = approx_similar_artists(terms).collect()
+    found: dict[str, list[float]] = {}
+    for r in got:
+        a, b = sets[r.artist_id], sets[r.other_artist_id]
+        assert r.artist_id != r.other_artist_id
+        assert r.similarity == pytest.approx(len(a & b) / len(a | b), abs=1e-12)
+        found.setdefault(r.artist_id, []).append(r.similarity)
+    best = _brute_force(sets)
+    hits = total = 0
+    for a, want in best.items():
+        have = sorted(found.get(a, []), reverse=True)
+        assert len(have) <= 5
+        total += len(want)
+        hits += sum(1 for i, w in enumerate(want) if i < len(have) and have[i] == pytest.approx(w))
+    assert hits / total >= 0.7
+
+
+def test_identical_sets_in_a_hot_bucket_stay_bounded(spark):
+    # Invented: 300 artists with the same single tag and a few with more.
+    rows = [(f"A{i:03d}", "rock") for i in range(300)] + [("B1", "rock"), ("B1", "jazz"),
+                                                         ("B2", "jazz")]
+    pairs = spark.createDataFrame(rows, "artist_id string, term string")
+    got = jaccard_neighbours(pairs, "artist_id", "term", k=5, max_group=50).collect()
+    per_artist: dict[str, int] = {}
+    for r in got:
+        per_artist[r.artist_id] = per_artist.get(r.artist_id, 0) + 1
+    assert max(per_artist.values()) <= 5
+    assert all(r.similarity == 1.0 for r in got if r.artist_id.startswith("A")
+               and r.other_artist_id.startswith("A"))

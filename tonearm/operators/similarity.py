@@ -1,0 +1,88 @@
+"""Approximate nearest neighbours of sets by Jaccard similarity.
+
+Candidates come from MinHash locality-sensitive hashing (Broder 1997;
+Indyk and Motwani 1998): each entity's set gets ``bands * rows`` min-hash
+values, and entities whose values agree on all ``rows`` values of some band
+share a bucket. Within a bucket only neighbouring entities are paired
+(``window`` of them, in the order of their remaining min-hash values, so
+neighbours tend to agree on more of them), and a bucket with more than
+``max_group`` entities is first split by a hash of the id. So each entity
+meets at most ``2 * bands * window`` candidates and no bucket, however
+popular, is gathered whole into one task. Every candidate pair is then scored exactly, as
+|A ∩ B| / |A ∪ B| over the two sorted sets.
+
+All steps are built-in expressions, aggregations and joins.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tonearm.operators.ranking import top_k_per_group
+
+
+def minhash_signatures(pairs: DataFrame, entity: str, item: str, n_hashes: int) -> DataFrame:
+    """(entity, sig) with sig[i] the minimum of hash i over the entity's items."""
+    mins = [F.min(F.xxhash64(F.lit(i), F.col(item))).alias(f"_h{i}") for i in range(n_hashes)]
+    return (pairs.groupBy(entity).agg(*mins)
+                 .select(entity, F.array(*[f"_h{i}" for i in range(n_hashes)]).alias("sig")))
+
+
+def lsh_candidates(signatures: DataFrame, entity: str, bands: int, rows: int,
+                   window: int, max_group: int) -> DataFrame:
+    """Distinct candidate pairs (a, b) with a < b.
+
+    Within a bucket, entities are ordered by the rest of their signature
+    (starting after the band), so the ``window`` nearest in that order agree
+    on further min-hash values and tend to be the most similar ones.
+    """
+    n = bands * rows
+
+    def rest(b: int):
+        return F.concat(F.slice("sig", (b + 1) * rows + 1, n), F.slice("sig", 1, b * rows))
+    band_keys = F.array(*[
+        F.struct(F.lit(b).alias("band"),
+                 F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows)).alias("bucket"),
+                 rest(b).alias("order"))
+        for b in range(bands)])
+    members = signatures.select(entity, F.explode(band_keys).alias("_k")).select(
+        entity, "_k.band", "_k.bucket", "_k.order")
+    sizes = members.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("_size"))
+    split = (members.join(sizes, ["band", "bucket"])
+                    .withColumn("_part", F.pmod(F.xxhash64(F.col(entity)),
+                                                F.ceil(F.col("_size") / F.lit(max_group)))))
+    w = Window.partitionBy("band", "bucket", "_part").orderBy("order", entity)
+    nexts = [F.lead(entity, i).over(w).alias(f"_n{i}") for i in range(1, window + 1)]
+    led = split.where(F.col("_size") > 1).select(F.col(entity).alias("a"), *nexts)
+    pairs = (led.select("a", F.explode(F.array(*[f"_n{i}" for i in range(1, window + 1)]))
+                             .alias("b"))
+                .where(F.col("b").isNotNull()))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def jaccard_neighbours(pairs: DataFrame, entity: str, item: str, k: int = 5,
+                       bands: int = 24, rows: int = 1, window: int = 10,
+                       max_group: int = 1000) -> DataFrame:
+    """Each entity's k most similar other entities among LSH candidates.
+
+    Returns (entity, position, other_<entity>, similarity), ties by
+    ascending other id; only positive similarities are kept.
+    """
+    sets = (pairs.select(entity, item).distinct().groupBy(entity)
+                 .agg(F.array_sort(F.collect_list(item)).alias("_set")))
+    signatures = minhash_signatures(pairs.select(entity, item).distinct(), entity, item,
+                                    bands * rows)
+    candidates = lsh_candidates(signatures, entity, bands, rows, window, max_group)
+    a = sets.select(F.col(entity).alias("a"), F.col("_set").alias("_sa"))
+    b = sets.select(F.col(entity).alias("b"), F.col("_set").alias("_sb"))
+    scored = (candidates.join(a, "a").join(b, "b")
+                        .select("a", "b",
+                                (F.size(F.array_intersect("_sa", "_sb"))
+                                 / F.size(F.array_union("_sa", "_sb"))).alias("similarity"))
+                        .where(F.col("similarity") > 0))
+    other = f"other_{entity}"
+    both = scored.select(F.col("a").alias(entity), F.col("b").alias(other), "similarity") \
+        .unionByName(scored.select(F.col("b").alias(entity), F.col("a").alias(other),
+                                   "similarity"))
+    return top_k_per_group(both, entity, "similarity", other, k)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tonearm.functions.text import STOP_WORDS
 from tonearm.functions.values import present
 from tonearm.operators.ranking import top_k_per_group
+from tonearm.operators.similarity import jaccard_neighbours
 from tonearm.plans.catalogue import title_word_rows
 from tonearm.sources.typed import term_pairs
 
@@ -123,3 +124,9 @@ def artist_term_lists(terms: DataFrame) -> DataFrame:
     """Each artist's distinct terms as one sorted list (binary order)."""
     return (term_holders(terms).groupBy("artist_id")
                                .agg(F.array_sort(F.collect_list("term")).alias("terms")))
+
+
+def approx_similar_artists(terms: DataFrame, k: int = 5) -> DataFrame:
+    """Each artist's k most similar artists by Jaccard overlap of term sets,
+    among candidates found by MinHash LSH (exact scores, approximate recall)."""
+    return jaccard_neighbours(term_holders(terms), "artist_id", "term", k)

@@ -380,6 +380,11 @@ def approx_common_title_words(spark, folder):
     return approx.approx_common_title_words(songs_of(spark, folder))
 
 
+def approx_similar_artists(spark, folder):
+    """Approximate five most similar artists by genre term overlap."""
+    return genres.approx_similar_artists(terms_of(spark, folder))
+
+
 def artist_album_components(spark, folder):
     """Groups of artists linked through shared album names."""
     return artists.artist_album_components(songs_of(spark, folder))
