@@ -49,9 +49,14 @@ def held_out(col: str = "artist_id"):
 
 def term_shares(holders: DataFrame) -> DataFrame:
     """(term, share): the fraction of labelled artists holding each term."""
-    n = holders.select("artist_id").distinct().agg(F.count(F.lit(1)).alias("_a"))
-    return (holders.groupBy("term").agg(F.count(F.lit(1)).alias("_t")).crossJoin(n)
-                   .select("term", (F.col("_t") / F.col("_a")).alias("share")))
+    n = holders.select("artist_id").distinct().count()
+    return (holders.groupBy("term").agg(F.count(F.lit(1)).alias("_t"))
+                   .select("term", (F.col("_t") / F.lit(max(n, 1))).alias("share")))
+
+
+def most_common_terms(shares: DataFrame, k: int) -> list[str]:
+    """The k terms with the largest share (ties by term); k values only."""
+    return [r.term for r in top_k(shares, "share", "term", k).select("term").collect()]
 
 
 def fit_word_votes(words: DataFrame, holders: DataFrame, alpha: float = SMOOTHING):
@@ -79,9 +84,10 @@ def predict_terms(words: DataFrame, pair_votes: DataFrame, word_weights: DataFra
                             F.sum(F.coalesce("s", F.lit(1.0))).alias("_s")))
     reached = (words.join(pair_votes, "word").groupBy("artist_id", "term")
                     .agg(F.sum("v").alias("_g")))
-    common = F.broadcast(top_k(shares, "share", "term", k).select("term"))
+    common = F.array(*[F.lit(t) for t in most_common_terms(shares, k)])
     candidates = (reached.select("artist_id", "term")
-                         .unionByName(per_artist.select("artist_id").crossJoin(common))
+                         .unionByName(per_artist.select("artist_id",
+                                                        F.explode(common).alias("term")))
                          .distinct())
     scored = (candidates.join(reached, ["artist_id", "term"], "left")
                         .join(per_artist, "artist_id").join(shares, "term")
@@ -106,16 +112,15 @@ def evaluate_predictions(predictions: DataFrame, terms: DataFrame, k: int = 5) -
     most common training terms, over held-out artists with terms."""
     holders = term_holders(terms)
     truth = holders.where(held_out())
-    common = F.broadcast(top_k(term_shares(holders.where(~held_out())), "share", "term", k)
-                         .select("term"))
+    common = most_common_terms(term_shares(holders.where(~held_out())), k)
     artists = predictions.select("artist_id").distinct().join(
         truth.select("artist_id").distinct(), "artist_id")
-    hits = (predictions.join(artists, "artist_id").join(truth, ["artist_id", "term"])
-                       .agg(F.count(F.lit(1)).alias("_h")))
-    base_hits = (artists.crossJoin(common).join(truth, ["artist_id", "term"])
-                        .agg(F.count(F.lit(1)).alias("_b")))
-    n = artists.agg(F.count(F.lit(1)).alias("n_artists"))
-    return (n.crossJoin(hits).crossJoin(base_hits)
-             .select("n_artists",
-                     (F.col("_h") / (F.col("n_artists") * k)).alias("precision"),
-                     (F.col("_b") / (F.col("n_artists") * k)).alias("baseline_precision")))
+    scored = (artists.join(truth, "artist_id")
+                     .join(predictions.select("artist_id", "term", F.lit(True).alias("_p")),
+                           ["artist_id", "term"], "left"))
+    return scored.agg(
+        F.count_distinct("artist_id").alias("n_artists"),
+        (F.count_if(F.col("_p").isNotNull()) / (F.count_distinct("artist_id") * k))
+        .alias("precision"),
+        (F.count_if(F.col("term").isin(common)) / (F.count_distinct("artist_id") * k))
+        .alias("baseline_precision"))

@@ -49,17 +49,19 @@ def hotness_pipeline(max_iter: int = 60, max_depth: int = 5, seed: int = 7) -> P
 
 
 def evaluate(model: PipelineModel, train: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(test predictions, one-row report of counts and errors)."""
-    mean = train.agg(F.avg("label").alias("_mean"))
+    """(test predictions, one-row report of counts and errors).
+
+    The training mean and count are single numbers computed first; the
+    test errors are then one aggregation over the predictions.
+    """
+    n_train, mean = train.agg(F.count(F.lit(1)), F.avg("label")).first()
     predictions = model.transform(test).select("track_id", "label", "prediction")
-    report = (predictions.crossJoin(mean)
-                         .agg(F.count(F.lit(1)).alias("n_test"),
-                              F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2)).alias("rmse"),
-                              F.sqrt(F.avg((F.col("_mean") - F.col("label")) ** 2))
-                               .alias("baseline_rmse")))
-    n_train = train.agg(F.count(F.lit(1)).alias("n_train"))
-    return predictions, n_train.crossJoin(report).select("n_train", "n_test", "rmse",
-                                                         "baseline_rmse")
+    report = predictions.agg(
+        F.lit(n_train).cast("bigint").alias("n_train"),
+        F.count(F.lit(1)).alias("n_test"),
+        F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2)).alias("rmse"),
+        F.sqrt(F.avg((F.lit(mean) - F.col("label")) ** 2)).alias("baseline_rmse"))
+    return predictions, report
 
 
 def train_hotness_model(typed: DataFrame, model_path: str, predictions_path: str,
