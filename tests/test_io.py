@@ -105,3 +105,13 @@ def test_batch_run_rejects_unusable_tags(spark, scratch):
     bad = spark.createDataFrame([("A1,rock", None)], "artist_id string, term string")
     with pytest.raises(delimited.NoUsableTagRows):
         report.run_catalogue_report(fixture.songs_df(spark), bad, os.path.join(scratch, "x"))
+
+
+def test_batch_run_stops_at_the_first_failure(spark, scratch):
+    songs, terms = fixture.songs_df(spark), fixture.terms_df(spark)
+    out = os.path.join(scratch, "run")
+    os.makedirs(os.path.join(out, RESULT_FOLDERS["loudest_songs"]))
+    with pytest.raises(AnalysisException):
+        report.run_catalogue_report(songs, terms, out, parallel_jobs=1)
+    assert "summary" not in os.listdir(out)
+    assert RESULT_FOLDERS["common_title_words"] not in os.listdir(out)

@@ -45,8 +45,17 @@ def present(c: Column | str) -> Column:
 def measure(c: Column | str, as_type: str = "float") -> Column:
     """The cell as a finite ``as_type`` number, or NULL when not valid.
 
-    ``-0.0`` is folded into ``0.0`` so both spellings are one value.
+    ``-0.0`` is folded into ``0.0`` so both spellings are one value. For a
+    column name the expression is given to Spark as one SQL expression,
+    which is much cheaper to build than the same tree call by call.
     """
+    if isinstance(c, str):
+        text = f"trim(`{c}`)"
+        value = f"try_cast({text} AS {as_type})"
+        return F.expr(
+            f"CASE WHEN {text} RLIKE '{DECIMAL_TEXT}' "
+            f"AND abs({value}) < CAST('Infinity' AS {as_type}) "
+            f"THEN {value} + CAST(0.0 AS {as_type}) END")
     text = F.trim(_col(c))
     value = text.try_cast(as_type)
     ok = text.rlike(DECIMAL_TEXT) & (F.abs(value) < F.lit(_INF))

@@ -9,6 +9,7 @@ and released at the end; one failing query stops the run with its error.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -91,28 +92,40 @@ def check_terms_usable(terms: DataFrame) -> None:
 
 def run_catalogue_report(songs_raw: DataFrame, terms: DataFrame, out_dir: str,
                          k: int = q.DEFAULT_K, bound: float = q.CONFIDENCE_BOUND,
-                         stop_words=STOP_WORDS, mode: str = "errorifexists") -> DataFrame:
+                         stop_words=STOP_WORDS, mode: str = "errorifexists",
+                         parallel_jobs: int = 4) -> DataFrame:
     """Compute and write the thirteen results and the summary table.
 
     Result folders go to ``out_dir/<folder>`` and the summary table to
     ``out_dir/summary``; existing folders are not replaced unless
-    ``mode="overwrite"``. Returns the summary table as written.
+    ``mode="overwrite"``. Up to ``parallel_jobs`` results are computed and
+    written at once (Spark runs jobs from several threads side by side); the
+    first failure stops the run and is raised. Returns the summary table as
+    written.
     """
     check_terms_usable(terms)
     songs = typed_songs(songs_raw).select(*_RUN_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     pairs = q.artist_hotness_pairs(songs).persist(StorageLevel.MEMORY_AND_DISK)
-    kept = []
+    results = catalogue_results(songs, terms, k, bound, stop_words, pairs)
+    kept = {name: result.persist(StorageLevel.MEMORY_AND_DISK)
+            for name, result in results.items()}
+
+    def write_one(name: str) -> str:
+        return write_result(name, kept[name], out_dir, mode)
+
     try:
-        results = catalogue_results(songs, terms, k, bound, stop_words, pairs)
-        for name, result in results.items():
-            result = result.persist(StorageLevel.MEMORY_AND_DISK)
-            kept.append(result)
-            results[name] = result
-            write_result(name, result, out_dir, mode)
-        summary_path = write_table(summary_table(results).coalesce(1),
+        pool = ThreadPoolExecutor(max_workers=max(parallel_jobs, 1))
+        try:
+            futures = [pool.submit(write_one, name) for name in kept]
+            for future in futures:
+                future.result()
+        finally:
+            # On a failure, results not yet started are cancelled.
+            pool.shutdown(wait=True, cancel_futures=True)
+        summary_path = write_table(summary_table(kept).coalesce(1),
                                    f"{out_dir.rstrip('/')}/summary", mode)
     finally:
-        for df in kept:
+        for df in kept.values():
             df.unpersist()
         pairs.unpersist()
         songs.unpersist()

@@ -9,16 +9,8 @@ delivery cannot change column types.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-# The raw song row as delivered: every field text, plus delivery bookkeeping.
-RAW_SONG_SCHEMA = StructType(
-    [StructField(name, StringType()) for name in (
-        "track_id", "song_id", "artist_id", "artist_name", "artist_familiarity",
-        "artist_hotness", "album", "title", "year", "duration", "loudness", "tempo",
-        "key", "key_confidence", "mode", "time_signature", "song_hotness", "source_file")]
-    + [StructField("line_no", LongType()), StructField("updated_at", TimestampType())]
-)
+from tonearm.sources.tables import SONG_SCHEMA as RAW_SONG_SCHEMA
 
 
 def read_song_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
