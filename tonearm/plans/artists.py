@@ -104,3 +104,15 @@ def artist_album_components(songs: DataFrame) -> DataFrame:
     return (labels.join(sizes, "component")
                   .select("artist_id", F.col("component").alias("component_id"),
                           "component_size"))
+
+
+def album_artist_counts(songs: DataFrame) -> DataFrame:
+    """Per non-empty album name: distinct present artists and tracks.
+
+    Names carried by many artists are compilations or generic titles; these
+    are the names that link artists in ``artist_album_components``.
+    """
+    rows = songs.where(present("album"))
+    return rows.groupBy("album").agg(
+        F.count_distinct(_present_or_null("artist_id")).alias("n_artists"),
+        F.count_distinct(_present_or_null("track_id")).alias("n_tracks"))

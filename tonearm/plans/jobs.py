@@ -410,3 +410,15 @@ def song_hotness_model(spark, folder, out_dir=None, mode="errorifexists"):
 def genre_from_title_model(spark, folder):
     """Predicted genre terms of held-out artists from their title words."""
     return genre_words.genre_predictions(songs_of(spark, folder), terms_of(spark, folder))
+
+
+# ---- further catalogue reports ---------------------------------------------
+
+def delivery_merge_report(spark, folder):
+    """Per delivered file: new, replacing and stale track lines."""
+    return quality.delivery_merge_report(read_song_rows(spark, folder))
+
+
+def album_artist_counts(spark, folder):
+    """Per album name: distinct artists and tracks (compilations stand out)."""
+    return artists.album_artist_counts(songs_of(spark, folder))

@@ -106,3 +106,40 @@ def late_row_report(raw: DataFrame, allowed_lateness: str = "1 day") -> DataFram
                .groupBy("source_file")
                .agg(F.count(F.lit(1)).alias("n_rows"),
                     F.count_if(F.col("updated_at") < F.col("_mark")).alias("n_late")))
+
+
+def delivery_merge_report(raw: DataFrame) -> DataFrame:
+    """Per source file, what merging it into the current catalogue does.
+
+    Lines are taken once per (source_file, line_no) and ordered by delivery
+    (source file, then line number). A line with a present track id is
+    ``new`` when no earlier line carried the track, ``replacing`` when it is
+    newer (updated_at, then source file, then line number) than every
+    earlier line of the track, and ``stale`` otherwise: a late line the
+    catalogue keeps out. Lines without a track id are counted apart.
+    """
+    lines = raw.select("source_file", "line_no", "track_id", "updated_at") \
+               .dropDuplicates(["source_file", "line_no"])
+    key = F.struct("updated_at", "source_file", "line_no")
+    earlier = (Window.partitionBy("track_id").orderBy("source_file", "line_no")
+                     .rowsBetween(Window.unboundedPreceding, -1))
+    tracked = (lines.where(present("track_id"))
+                    .withColumn("_best", F.max(key).over(earlier))
+                    .select("source_file",
+                            F.when(F.col("_best").isNull(), "new")
+                             .when(key > F.col("_best"), "replacing")
+                             .otherwise("stale").alias("_kind")))
+    per_file = tracked.groupBy("source_file").agg(
+        F.count_if(F.col("_kind") == "new").alias("n_new"),
+        F.count_if(F.col("_kind") == "replacing").alias("n_replacing"),
+        F.count_if(F.col("_kind") == "stale").alias("n_stale"))
+    totals = lines.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(~F.coalesce(present("track_id"), F.lit(False))).alias("n_without_track"))
+    zero = F.lit(0).cast("bigint")
+    return (totals.join(per_file, "source_file", "left")
+                  .select("source_file", "n_lines",
+                          F.coalesce("n_new", zero).alias("n_new"),
+                          F.coalesce("n_replacing", zero).alias("n_replacing"),
+                          F.coalesce("n_stale", zero).alias("n_stale"),
+                          "n_without_track"))
