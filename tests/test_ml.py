@@ -44,22 +44,24 @@ def test_each_track_goes_to_its_nearest_center(songs):
 
 def test_genre_scores_match_brute_force(spark):
     # Invented artists: X* train, Y1/Y2 held out (ids ending in a digit).
-    words = spark.createDataFrame(
-        [("XA", "SUN"), ("XA", "RAIN"), ("XB", "SUN"), ("XC", "MOON"), ("XD", "RAIN"),
-         ("Y1", "SUN"), ("Y1", "STAR"), ("Y2", "MOON"), ("Y2", "RAIN")],
-        "artist_id string, word string")
+    train = [("X" + chr(65 + i), "SUN" if i < 6 else "RAIN") for i in range(12)]
+    train += [("X" + chr(65 + i), "MOON") for i in range(12)]
+    words = spark.createDataFrame(train + [("Y1", "SUN"), ("Y1", "STAR"), ("Y2", "MOON")],
+                                  "artist_id string, word string")
     holders = spark.createDataFrame(
-        [("XA", "pop"), ("XA", "rock"), ("XB", "pop"), ("XC", "jazz"), ("XD", "rock"),
-         ("XE", "folk"), ("XE", "pop")], "artist_id string, term string")
-    alpha, k = 2.0, 3
-    train = words.where(~genre_words.held_out())
-    votes, weights = genre_words.fit_word_votes(train, holders, alpha)
+        [("X" + chr(65 + i), "pop") for i in range(6)]
+        + [("X" + chr(65 + i), "rock") for i in range(6, 12)]
+        + [("X" + chr(65 + i), "jazz") for i in range(0, 12, 4)] + [("XZ", "folk")],
+        "artist_id string, term string")
+    alpha, z, k = 2.0, 1.0, 3
     shares = genre_words.term_shares(holders)
+    gains = genre_words.fit_word_gains(words.where(~genre_words.held_out()), holders, shares,
+                                       alpha, z)
     got = {(r.artist_id, r.position): (r.term, round(r.score, 9)) for r in
-           genre_words.predict_terms(words.where(genre_words.held_out()), votes, weights,
-                                     shares, k).collect()}
+           genre_words.predict_terms(words.where(genre_words.held_out()), gains, shares,
+                                     k).collect()}
     # Brute force: score every term for every held-out artist.
-    w_rows, h_rows = words.collect(), holders.collect()
+    h_rows, w_rows = holders.collect(), words.collect()
     labelled = {r.artist_id for r in h_rows}
     holds = {(r.artist_id, r.term) for r in h_rows}
     terms = sorted({r.term for r in h_rows})
@@ -68,17 +70,23 @@ def test_genre_scores_match_brute_force(spark):
     for r in w_rows:
         if r.artist_id.startswith("X") and r.artist_id in labelled:
             users.setdefault(r.word, set()).add(r.artist_id)
+
+    def gain(w, t):
+        cw = len(users.get(w, ()))
+        cwt = sum(1 for u in users.get(w, ()) if (u, t) in holds)
+        d = cwt - share[t] * cw
+        if cwt >= 2 and d > z * math.sqrt(cw * share[t] * (1 - share[t])):
+            return d / (cw + alpha)
+        return 0.0
     expected = {}
     for a in ("Y1", "Y2"):
         ws = [r.word for r in w_rows if r.artist_id == a]
-        scores = []
-        for t in terms:
-            votes_t = [(sum(1 for u in users.get(w, ()) if (u, t) in holds) + alpha * share[t])
-                       / (len(users.get(w, ())) + alpha) for w in ws]
-            scores.append((-round(sum(votes_t) / len(ws), 9), t))
-        for pos, (neg, t) in enumerate(sorted(scores)[:k], start=1):
+        scores = sorted((-round(share[t] + sum(gain(w, t) for w in ws) / len(ws), 9), t)
+                        for t in terms)
+        for pos, (neg, t) in enumerate(scores[:k], start=1):
             expected[(a, pos)] = (t, -neg)
     assert got == expected
+    assert got[("Y1", 1)][0] == "pop" and got[("Y2", 1)][0] in ("pop", "rock")
 
 
 def test_genre_model_runs_on_sample(spark, songs):
@@ -87,4 +95,5 @@ def test_genre_model_runs_on_sample(spark, songs):
     report = genre_words.evaluate_predictions(predictions, terms).first()
     assert report.n_artists > 0
     assert report.precision >= report.baseline_precision - 0.05
-    assert predictions.where(~genre_words.held_out()).count() == 0
+    assert predictions.where("held_out").count() > 0
+    assert predictions.where("NOT held_out").count() > 0

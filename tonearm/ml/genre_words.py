@@ -1,26 +1,30 @@
 """Predicting an artist's genre terms from the words of its song titles.
 
-Each word of an artist's titles votes for the terms held by the training
-artists that use the word, with the vote smoothed toward the term's overall
-share of artists:
-
-    vote(w, t)  = (c(w, t) + alpha * P(t)) / (c(w) + alpha)
-    score(a, t) = mean of vote(w, t) over the distinct words w of artist a
-
-where c(w) counts training artists using word w, c(w, t) those of them
-holding term t, and P(t) the share of training artists holding t. A word no
-training artist used votes exactly P(t), so an artist whose words carry no
-information is scored by term popularity.
-
-The model is a distributed table of (word, term, c(w, t)) plus one row per
-word and per term; scoring is a join on the word and a sum per (artist,
-term). A term none of the artist's words reaches scores
-``P(t) * S(a) / |W(a)|``, so among those terms the ranking is by P(t) and
-only the k most common terms need adding as candidates: the top k over all
-terms is exact without pairing artists with every term.
-
-Artists whose id ends in a digit are held out; ``evaluate_predictions``
-compares their precision at k with always predicting the k most common
+For a word w used by c(w) training artists, of whom c(w, t) hold term t,
+independence would give P(t) * c(w) holders, P(t) being the share of
+training artists holding t. The model keeps only associations where the
+excess is significant,
+
+    D(w, t) = c(w, t) - P(t) * c(w)  >  z * sqrt(c(w) * P(t) * (1 - P(t)))
+
+(a one-sided binomial z-test, with at least ``min_support`` holders), and
+scores an artist a with distinct title words W(a) as
+
+    score(a, t) = P(t) + sum over w in W(a) of gain(w, t) / |W(a)|
+    gain(w, t)  = D(w, t) / (c(w) + alpha)
+
+so with no evidence an artist is scored by term popularity, and each
+significant word lifts the terms it is associated with.
+
+The model is a distributed table of significant (word, term, gain) rows;
+scoring is a join on the word and a sum per (artist, term). Every gain is
+positive, so a term none of the artist's words reaches scores exactly P(t):
+adding the k most common terms as candidates makes the top k over all
+terms exact without pairing artists with every term.
+
+Artists whose id ends in a digit are held out of training; every artist
+with title words gets predictions, and ``evaluate_predictions`` compares the
+held-out artists' precision at k with always predicting the k most common
 terms.
 """
 
@@ -35,6 +39,8 @@ from tonearm.plans.catalogue import title_word_rows
 from tonearm.plans.genres import term_holders
 
 SMOOTHING = 2.0
+Z_SCORE = 3.0
+MIN_SUPPORT = 2
 
 
 def artist_words(typed: DataFrame) -> DataFrame:
@@ -59,57 +65,64 @@ def most_common_terms(shares: DataFrame, k: int) -> list[str]:
     return [r.term for r in top_k(shares, "share", "term", k).select("term").collect()]
 
 
-def fit_word_votes(words: DataFrame, holders: DataFrame, alpha: float = SMOOTHING):
-    """(pair_votes, word_weights) learnt from labelled training artists.
-
-    pair_votes: (word, term, v) with v = c(w, t) / (c(w) + alpha).
-    word_weights: (word, s) with s = alpha / (c(w) + alpha).
-    """
+def fit_word_gains(words: DataFrame, holders: DataFrame, shares: DataFrame,
+                   alpha: float = SMOOTHING, z: float = Z_SCORE,
+                   min_support: int = MIN_SUPPORT) -> DataFrame:
+    """(word, term, gain) for the significant word-term associations among
+    labelled training artists."""
     labelled = words.join(holders.select("artist_id").distinct(), "artist_id", "left_semi")
     per_word = labelled.groupBy("word").agg(F.count(F.lit(1)).alias("_cw"))
     pairs = (labelled.join(holders, "artist_id").groupBy("word", "term")
                      .agg(F.count(F.lit(1)).alias("_cwt")))
-    pair_votes = pairs.join(per_word, "word").select(
-        "word", "term", (F.col("_cwt") / (F.col("_cw") + F.lit(alpha))).alias("v"))
-    word_weights = per_word.select("word", (F.lit(alpha) / (F.col("_cw") + F.lit(alpha))).alias("s"))
-    return pair_votes, word_weights
-
-
-def predict_terms(words: DataFrame, pair_votes: DataFrame, word_weights: DataFrame,
-                  shares: DataFrame, k: int = 5) -> DataFrame:
+    scored = (pairs.join(per_word, "word").join(shares, "term")
+                   .select("word", "term", "_cwt", "_cw",
+                           (F.col("_cwt") - F.col("share") * F.col("_cw")).alias("_d"),
+                           F.sqrt(F.col("_cw") * F.col("share") * (F.lit(1.0) - F.col("share")))
+                           .alias("_sd")))
+    significant = scored.where((F.col("_cwt") >= min_support)
+                               & (F.col("_d") > F.lit(z) * F.col("_sd")))
+    return significant.select("word", "term",
+                              (F.col("_d") / (F.col("_cw") + F.lit(alpha))).alias("gain"))
+
+
+def predict_terms(words: DataFrame, gains: DataFrame, shares: DataFrame,
+                  k: int = 5) -> DataFrame:
     """Each artist's k best-scoring terms: (artist_id, position, term, score)."""
-    per_artist = (words.join(word_weights, "word", "left")
-                       .groupBy("artist_id")
-                       .agg(F.count(F.lit(1)).alias("_w"),
-                            F.sum(F.coalesce("s", F.lit(1.0))).alias("_s")))
-    reached = (words.join(pair_votes, "word").groupBy("artist_id", "term")
-                    .agg(F.sum("v").alias("_g")))
+    n_words = words.groupBy("artist_id").agg(F.count(F.lit(1)).alias("_w"))
+    reached = (words.join(gains, "word").groupBy("artist_id", "term")
+                    .agg(F.sum("gain").alias("_g")))
     common = F.array(*[F.lit(t) for t in most_common_terms(shares, k)])
     candidates = (reached.select("artist_id", "term")
-                         .unionByName(per_artist.select("artist_id",
-                                                        F.explode(common).alias("term")))
+                         .unionByName(n_words.select("artist_id", F.explode(common).alias("term")))
                          .distinct())
     scored = (candidates.join(reached, ["artist_id", "term"], "left")
-                        .join(per_artist, "artist_id").join(shares, "term")
+                        .join(n_words, "artist_id").join(shares, "term")
                         .select("artist_id", "term",
-                                ((F.coalesce("_g", F.lit(0.0)) + F.col("share") * F.col("_s"))
-                                 / F.col("_w")).alias("score")))
+                                (F.col("share") + F.coalesce("_g", F.lit(0.0)) / F.col("_w"))
+                                .alias("score")))
     return top_k_per_group(scored, "artist_id", "score", "term", k)
 
 
 def genre_predictions(typed: DataFrame, terms: DataFrame, k: int = 5,
-                      alpha: float = SMOOTHING) -> DataFrame:
-    """Predicted terms (artist_id, position, term, score) of held-out artists."""
+                      alpha: float = SMOOTHING, z: float = Z_SCORE) -> DataFrame:
+    """Predicted terms of every artist with title words:
+    (artist_id, position, term, score, held_out).
+
+    The model learns from the training artists only; ``held_out`` marks the
+    artists it never saw, on which its accuracy is measured.
+    """
     words = artist_words(typed)
     train_holders = term_holders(terms).where(~held_out())
-    pair_votes, word_weights = fit_word_votes(words.where(~held_out()), train_holders, alpha)
-    return predict_terms(words.where(held_out()), pair_votes, word_weights,
-                         term_shares(train_holders), k)
+    shares = term_shares(train_holders)
+    gains = fit_word_gains(words.where(~held_out()), train_holders, shares, alpha, z)
+    predicted = predict_terms(words, gains, shares, k)
+    return predicted.withColumn("held_out", held_out())
 
 
 def evaluate_predictions(predictions: DataFrame, terms: DataFrame, k: int = 5) -> DataFrame:
     """One row: held-out precision at k of the model and of predicting the k
     most common training terms, over held-out artists with terms."""
+    predictions = predictions.where(held_out())
     holders = term_holders(terms)
     truth = holders.where(held_out())
     common = most_common_terms(term_shares(holders.where(~held_out())), k)
