@@ -115,3 +115,20 @@ def test_batch_run_stops_at_the_first_failure(spark, scratch):
         report.run_catalogue_report(songs, terms, out, parallel_jobs=1)
     assert "summary" not in os.listdir(out)
     assert RESULT_FOLDERS["common_title_words"] not in os.listdir(out)
+
+
+def test_term_files_with_a_forced_delimiter(spark, scratch):
+    folder = os.path.join(scratch, "pipes")
+    os.makedirs(folder)
+    _write(os.path.join(folder, "p.csv"), "artist_id|term\nA1|rock, pop\nA2|jazz\n")
+    got = sorted((r.artist_id, r.term) for r in
+                 delimited.read_term_files(spark, folder, sep="|").collect())
+    assert got == [("A1", "rock, pop"), ("A2", "jazz")]
+
+
+def test_threshold_compares_in_the_column_type(spark):
+    from tonearm.operators.filters import above_threshold
+    df = spark.createDataFrame([(0.7,), (0.8,), (0.81,)], "x float")
+    assert [r.x for r in above_threshold(df, "x", 0.7).collect()] == [
+        pytest.approx(0.8), pytest.approx(0.81)]
+    assert [r.x for r in above_threshold(df, "x", 0.8).collect()] == [pytest.approx(0.81)]

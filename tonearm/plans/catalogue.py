@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tonearm.functions.text import STOP_WORDS, title_words
 from tonearm.functions.values import present
 from tonearm.operators.aggregates import count_by, count_distinct, count_distinct_by
+from tonearm.operators.filters import above_threshold
 from tonearm.operators.ranking import top_k
 from tonearm.operators.weighted_join import weighted_group_mean
 from tonearm.sources.typed import term_pairs
@@ -107,8 +108,7 @@ def confident_key_rows(songs: DataFrame, bound: float = CONFIDENCE_BOUND) -> Dat
     The bound is compared as a 32-bit float, like the column, so a
     confidence of exactly 0.7 does not pass 0.7.
     """
-    return songs.where(present("key")
-                       & (F.col("key_confidence") > F.lit(bound).cast("float")))
+    return above_threshold(songs.where(present("key")), "key_confidence", bound)
 
 
 def key_counts(songs: DataFrame, bound: float = CONFIDENCE_BOUND) -> DataFrame:

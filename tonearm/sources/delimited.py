@@ -61,25 +61,33 @@ def parse_song_lines(lines: DataFrame) -> DataFrame:
         *[F.get(fields, SONG_FILE_FIELDS.index(name)).alias(name) for name in USED_SONG_FIELDS])
 
 
-def parse_term_lines(lines: DataFrame) -> DataFrame:
+def parse_term_lines(lines: DataFrame, sep: str | None = None) -> DataFrame:
     """One row per data line of the tag files: (artist_id, term), as text.
 
-    Each file's delimiter is the first ``,`` or ``;`` of its line 1. Line 1,
-    empty lines and repeats of line 1 inside the file give no row. A tag
-    holding ``, `` in a ``,`` file is cut at the comma.
+    Each file's delimiter is the first ``,`` or ``;`` of its line 1 unless
+    ``sep`` forces one for every file. Line 1, empty lines and repeats of
+    line 1 inside the file give no row. A tag holding ``, `` in a ``,`` file
+    is cut at the comma.
     """
+    found = F.regexp_extract("line", "[,;]", 0) if sep is None else F.lit(sep)
     headers = lines.where(F.col("line_no") == 1).select(
-        "file_name", F.col("line").alias("_header"),
-        F.regexp_extract("line", "[,;]", 0).alias("_sep"))
+        "file_name", F.col("line").alias("_header"), found.alias("_sep"))
     body = (lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
                  .join(headers, "file_name", "left")
                  .where(F.col("_header").isNull() | (F.col("line") != F.col("_header"))))
-    fields = F.when(F.col("_sep") == ";", F.split("line", ";", -1)).otherwise(
-        F.split("line", ",", -1))
+    if sep is not None and sep not in (",", ";"):
+        fields = F.split("line", _quote_regex(sep), -1)
+    else:
+        fields = F.when(F.col("_sep") == ";", F.split("line", ";", -1)).otherwise(
+            F.split("line", ",", -1))
     return body.select("file_name", "line_no",
                        F.get(fields, 0).alias("artist_id"), F.get(fields, 1).alias("term"))
 
 
+def _quote_regex(text: str) -> str:
+    return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
+
+
 def check_term_files(rows: DataFrame) -> DataFrame:
     """Raise when a file with data lines yields no usable (artist, term) row.
 
@@ -119,18 +127,21 @@ def read_song_files(spark: SparkSession, path: str) -> DataFrame:
     return parse_song_lines(lines).withColumn("line_no", F.lit(None).cast("bigint"))
 
 
-def read_term_files(spark: SparkSession, path: str, check: bool = True) -> DataFrame:
+def read_term_files(spark: SparkSession, path: str, check: bool = True,
+                    sep: str | None = None) -> DataFrame:
     """Tag rows of every delivered tag file under ``path``.
 
     A file's header is its line starting with ``artist_id`` and a delimiter;
-    its delimiter is taken from there, and every copy of it is skipped.
+    its delimiter is taken from there (or forced with ``sep``), and every
+    copy of the header is skipped.
     """
     lines = read_lines(spark, path)
-    is_header = F.col("line").rlike("^artist_id[,;]")
+    header_sep = "[,;]" if sep is None else _quote_regex(sep)
+    is_header = F.col("line").rlike(f"^artist_id{header_sep}")
     headers = (lines.where(is_header).groupBy("file_name")
                     .agg(F.min("line").alias("line"))
                     .select("file_name", F.lit(1).cast("bigint").alias("line_no"), "line"))
     body = lines.where(~is_header).withColumn("line_no", F.lit(2).cast("bigint"))
-    rows = parse_term_lines(headers.unionByName(body)).withColumn(
+    rows = parse_term_lines(headers.unionByName(body), sep).withColumn(
         "line_no", F.lit(None).cast("bigint"))
     return check_term_files(rows) if check else rows
