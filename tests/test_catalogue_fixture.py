@@ -79,3 +79,19 @@ def test_row_order_and_partitioning_do_not_matter(spark, terms):
     other = report.catalogue_results(shuffled, terms.repartition(3))
     for name in fixture.EXPECTED:
         assert _values(base[name]) == _values(other[name])
+
+
+def test_rank_with_ties_matches_a_window_rank(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tonearm.operators.ranking import top_k_with_ties
+    # Invented counts with ties at and around the cut.
+    rows = [("a", 9), ("b", 7), ("c", 7), ("d", 5), ("e", 5), ("f", 5), ("g", 1), ("h", None)]
+    df = spark.createDataFrame(rows, "id string, n bigint")
+    for k in (1, 2, 3, 4, 6, 10):
+        got = [tuple(r) for r in top_k_with_ties(df, "n", "id", k).collect()]
+        w = Window.orderBy(F.col("n").desc())
+        want = [tuple(r) for r in df.where("n IS NOT NULL").withColumn("rank", F.rank().over(w))
+                .where(F.col("rank") <= k).orderBy(F.desc("n"), "id").collect()]
+        assert got == want, k

@@ -13,8 +13,8 @@ RANKINGS = ["loudest_songs", "longest_songs", "fastest_songs", "familiar_artists
             "hottest_songs", "hottest_artists", "popular_keys", "prolific_artists",
             "hottest_genres", "common_title_words"]
 PER_GROUP = ["top_songs_per_artist", "hottest_songs_per_genre", "title_words_per_genre",
-             "title_words_by_decade", "prolific_artists_with_ties"]
-BATCH = RANKINGS + PER_GROUP + [
+             "title_words_by_decade"]
+BATCH = RANKINGS + PER_GROUP + ["prolific_artists_with_ties",
     "distinct_songs", "distinct_artists", "distinct_albums", "key_counts", "title_word_counts",
     "genre_mean_hotness", "artist_profile", "genre_track_counts", "song_quality_report",
     "conflicting_track_values", "duplicate_row_report", "late_row_report",
@@ -58,3 +58,9 @@ def test_present_id_filters_reach_the_scan(spark):
     plan = _plan(spark, "distinct_artists")
     assert re.search(r"PushedFilters: \[IsNotNull\(artist_id\), Not\(EqualTo\(artist_id,\)\)\]",
                      plan), plan
+
+
+def test_ties_at_the_cut_use_a_bounded_lookup(spark):
+    plan = _plan(spark, "prolific_artists_with_ties")
+    assert "TakeOrderedAndProject" in plan
+    assert "BroadcastHashJoin" in plan

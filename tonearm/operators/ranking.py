@@ -37,9 +37,21 @@ def top_k(df: DataFrame, measure: str, key: str | list[str], k: int = 5,
 def top_k_with_ties(df: DataFrame, measure: str, key: str, k: int = 5,
                     rank: str = "rank") -> DataFrame:
     """Rows whose rank is at most k, where rank is 1 plus the number of rows
-    with a strictly higher ``measure`` (gaps after ties)."""
-    w = Window.orderBy(F.col(measure).desc())
-    ranked = df.withColumn(rank, F.rank().over(w)).where(F.col(rank) <= k)
+    with a strictly higher ``measure`` (gaps after ties).
+
+    A row's rank is at most k exactly when its value is at least the k-th
+    largest value (counting repeats), and the rows above any such value all
+    lie among the k largest. So the k largest values (a bounded top-k) give
+    a lookup of at most k (value, rank) rows, and a broadcast join with it
+    selects and ranks the rows in parallel: however many rows tie at the
+    cut, none of them has to pass through a single task.
+    """
+    best = df.where(F.col(measure).isNotNull()).orderBy(F.col(measure).desc()).limit(k)
+    per_value = best.groupBy(measure).agg(F.count(F.lit(1)).alias("_n"))
+    higher = Window.orderBy(F.col(measure).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = per_value.select(
+        measure, (F.coalesce(F.sum("_n").over(higher), F.lit(0)) + 1).cast("int").alias(rank))
+    ranked = df.join(F.broadcast(ranks), measure)
     return ranked.select(*df.columns, rank).orderBy(*_order(measure, key))
 
 
