@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonearm.functions.values import SONG_MEASURES, invalid_measure, measure, present
+from tonearm.operators.joins import lookup_join
 
 # Columns the quality report covers, in report order.
 QUALITY_COLUMNS = (
@@ -95,14 +96,15 @@ def late_row_report(raw: DataFrame, allowed_lateness: str = "1 day") -> DataFram
 
     A file's watermark is the newest event time of all earlier files less
     the allowed lateness. Watermarks are computed on one row per file; the
-    per-row check is then a join on the file name.
+    per-row check is a join with that lookup, broadcast after its size is
+    checked, so a file holding a third of all rows is never sent to one task.
     """
     per_file = raw.groupBy("source_file").agg(F.max("updated_at").alias("_max"))
     earlier = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_file.select(
         "source_file",
         (F.max("_max").over(earlier) - F.expr(f"INTERVAL {allowed_lateness}")).alias("_mark"))
-    return (raw.select("source_file", "updated_at").join(marks, "source_file")
+    return (lookup_join(raw.select("source_file", "updated_at"), marks, "source_file")
                .groupBy("source_file")
                .agg(F.count(F.lit(1)).alias("n_rows"),
                     F.count_if(F.col("updated_at") < F.col("_mark")).alias("n_late")))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonearm.functions.values import present
+from tonearm.operators.joins import lookup_join
 
 # Field names of a delivered song file, in file order.
 SONG_FILE_FIELDS = (
@@ -65,16 +66,17 @@ def parse_term_lines(lines: DataFrame, sep: str | None = None) -> DataFrame:
     """One row per data line of the tag files: (artist_id, term), as text.
 
     Each file's delimiter is the first ``,`` or ``;`` of its line 1 unless
-    ``sep`` forces one for every file. Line 1, empty lines and repeats of
+    ``sep`` forces one for every file. Lines meet their file's header through
+    a size-checked broadcast of the one-row-per-file header table. Line 1, empty lines and repeats of
     line 1 inside the file give no row. A tag holding ``, `` in a ``,`` file
     is cut at the comma.
     """
     found = F.regexp_extract("line", "[,;]", 0) if sep is None else F.lit(sep)
     headers = lines.where(F.col("line_no") == 1).select(
         "file_name", F.col("line").alias("_header"), found.alias("_sep"))
-    body = (lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
-                 .join(headers, "file_name", "left")
-                 .where(F.col("_header").isNull() | (F.col("line") != F.col("_header"))))
+    body = (lookup_join(lines.where((F.col("line_no") != 1) & (F.col("line") != "")),
+                        headers, "file_name", "left")
+            .where(F.col("_header").isNull() | (F.col("line") != F.col("_header"))))
     if sep is not None and sep not in (",", ";"):
         fields = F.split("line", _quote_regex(sep), -1)
     else:
