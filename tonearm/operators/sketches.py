@@ -15,29 +15,28 @@ shuffles the small summaries.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
+def _summaries(column: str, capacity: int):
+    """The per-task summarizer for ``mapInPandas``.
 
+    It is a closure that refers to nothing but pandas, so Spark ships it to
+    the Python workers by value and they need not import this package.
+    """
+    def summarize(batches):
+        import pandas
 
-def _summaries(column: str, capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = pd.Series(dtype="int64")
+        held = pandas.Series(dtype="int64")
         for batch in batches:
-            counts = batch[column].value_counts()
-            held = _reduce(held.add(counts, fill_value=0).astype("int64"), capacity)
+            held = held.add(batch[column].value_counts(), fill_value=0).astype("int64")
+            if len(held) > capacity:
+                cut = held.nlargest(capacity + 1).iloc[-1]
+                held = held - cut
+                held = held[held > 0]
         if len(held):
-            yield pd.DataFrame({column: held.index.astype(object), "_count": held.values})
+            yield pandas.DataFrame({column: held.index.astype(object), "_count": held.values})
     return summarize
 
 
