@@ -95,3 +95,12 @@ def test_rank_with_ties_matches_a_window_rank(spark):
         want = [tuple(r) for r in df.where("n IS NOT NULL").withColumn("rank", F.rank().over(w))
                 .where(F.col("rank") <= k).orderBy(F.desc("n"), "id").collect()]
         assert got == want, k
+
+
+def test_artist_name_variants(spark):
+    # Invented rows: A1 under two spellings, A2 under one, an empty name ignored.
+    rows = [("A1", "The Band"), ("A1", "Band, The"), ("A1", "The Band"), ("A2", "Solo"),
+            ("A2", ""), ("", "Nobody"), (None, "X")]
+    raw = spark.createDataFrame(rows, "artist_id string, artist_name string")
+    got = [tuple(r) for r in artists.artist_name_variants(raw).collect()]
+    assert got == [("A1", 2, ["Band, The", "The Band"])]

@@ -116,3 +116,17 @@ def album_artist_counts(songs: DataFrame) -> DataFrame:
     return rows.groupBy("album").agg(
         F.count_distinct(_present_or_null("artist_id")).alias("n_artists"),
         F.count_distinct(_present_or_null("track_id")).alias("n_tracks"))
+
+
+def artist_name_variants(raw: DataFrame) -> DataFrame:
+    """Artist ids filed under two or more distinct non-empty artist names.
+
+    One row per such id: the number of names and the names in ascending
+    binary order (the list holds one id's distinct spellings, usually few).
+    """
+    names = (raw.where(present("artist_id") & present("artist_name"))
+                .select("artist_id", "artist_name").distinct())
+    return (names.groupBy("artist_id")
+                 .agg(F.count(F.lit(1)).alias("n_names"),
+                      F.array_sort(F.collect_list("artist_name")).alias("names"))
+                 .where(F.col("n_names") >= 2))

@@ -73,3 +73,14 @@ def duration_quantiles_by_key(songs: DataFrame,
                    .select("key", "n_tracks",
                            F.col("_q")[0].cast("float").alias("p50"),
                            F.col("_q")[1].cast("float").alias("p90")))
+
+
+def yearly_hotness(songs: DataFrame) -> DataFrame:
+    """Per known release year: distinct (track, song hotness) pairs and
+    their mean hotness in double precision."""
+    pairs = (songs.where(present("track_id") & F.col("song_hotness").isNotNull())
+                  .select(known_year("year").alias("year"), "track_id", "song_hotness")
+                  .where(F.col("year").isNotNull()).distinct())
+    return pairs.groupBy("year").agg(
+        F.count(F.lit(1)).alias("n_tracks"),
+        F.avg(F.col("song_hotness").cast("double")).alias("mean_song_hotness"))

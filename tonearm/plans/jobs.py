@@ -422,3 +422,13 @@ def delivery_merge_report(spark, folder):
 def album_artist_counts(spark, folder):
     """Per album name: distinct artists and tracks (compilations stand out)."""
     return artists.album_artist_counts(songs_of(spark, folder))
+
+
+def artist_name_variants(spark, folder):
+    """Artist ids carrying several artist names."""
+    return artists.artist_name_variants(read_song_rows(spark, folder))
+
+
+def yearly_hotness(spark, folder):
+    """Mean song hotness of the distinct tracks of each known year."""
+    return distributions.yearly_hotness(songs_of(spark, folder))
