@@ -5,7 +5,9 @@ tiny, while the large side may hold a third of its rows under one key. A
 shuffle join would then send that third to one task; broadcasting the
 lookup keeps the large side where it is. The lookup's row count is measured
 before it is broadcast, and above ``max_rows`` the join falls back to a
-shuffle join, where adaptive execution splits skewed partitions.
+shuffle join, where adaptive execution splits skewed partitions. The lookup
+is checkpointed to the shared checkpoint folder first, so measuring it does
+not compute it a second time.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonearm.session import ensure_checkpoint_dir
+
 # Lookups up to this many rows are broadcast.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -21,6 +25,8 @@ def lookup_join(large: DataFrame, lookup: DataFrame, on, how: str = "inner",
                 max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``large`` joined with ``lookup``, broadcasting ``lookup`` when it has
     at most ``max_rows`` rows (counted first, reading at most max_rows + 1)."""
+    ensure_checkpoint_dir(lookup.sparkSession)
+    lookup = lookup.checkpoint(eager=True)
     size = lookup.limit(max_rows + 1).count()
     side = F.broadcast(lookup) if size <= max_rows else lookup
     return large.join(side, on, how)
