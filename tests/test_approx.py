@@ -42,7 +42,7 @@ def test_common_words_estimates_within_bound(songs):
 
 
 def test_heavy_hitters_bound_on_skewed_input(spark):
-    # One value holds a third of the rows; many values occur once.
+    # Invented values: one holds a third of the rows, the rest are spread thin.
     rows = [("hot",)] * 3000 + [(f"v{i % 700}",) for i in range(6000)] + [(None,)] * 10
     df = spark.createDataFrame(rows, "w string").repartition(5)
     capacity = 50

@@ -44,6 +44,7 @@ def test_song_files_plain_and_gzip(spark, scratch):
 
 
 def test_song_lines_table(spark):
+    # Invented file lines: a header, a carriage return, a blank, a short and a long line.
     lines = [
         ("f1", 1, SONG_FILE_HEADER),
         ("f1", 2, _song_file_line(fixture.song_rows()[0]) + "\r"),
@@ -60,6 +61,7 @@ def test_song_lines_table(spark):
 
 
 def test_term_lines_pick_delimiter_per_file(spark):
+    # Invented tag-file lines in a ','-file and a ';'-file.
     lines = [
         ("c", 1, "artist_id,term,freq,weight"), ("c", 2, "A1,rock,0.5,0.5"),
         ("c", 3, "A2,rock, pop,0.1,0.1"), ("c", 4, "artist_id,term,freq,weight"),

@@ -14,8 +14,8 @@ from tonearm.streaming.sources import RAW_SONG_SCHEMA, read_song_stream
 
 
 def _deliveries(spark):
-    """The fixture rows as raw song rows of two deliveries; the second one
-    repeats a row and carries a late row for artist A1."""
+    """The invented fixture rows as raw song rows of two deliveries; the
+    second one repeats a row and carries a late row for artist A1."""
     rows = []
     for i, values in enumerate(fixture.song_rows()):
         rec = dict(zip(fixture.SONG_FIELDS, values))

@@ -17,7 +17,8 @@ def _rows(df):
 
 def test_late_rows_never_replace_newer_ones(spark, scratch):
     t = dt.datetime
-    rows = [  # (track, title, source_file, line_no, updated_at)
+    # Invented deliveries: (track, title, source_file, line_no, updated_at).
+    rows = [
         ("T1", "old", "d1", 2, t(2024, 1, 1)),
         ("T1", "new", "d1", 3, t(2024, 3, 1)),
         ("T1", "late", "d2", 2, t(2024, 2, 1)),

@@ -27,7 +27,7 @@ def audio_points(typed: DataFrame) -> DataFrame:
     return latest.where(usable).select("track_id", *AUDIO_FEATURES)
 
 
-def cluster_pipeline(k: int = 8, seed: int = 11) -> Pipeline:
+def cluster_estimator(k: int = 8, seed: int = 11) -> Pipeline:
     return Pipeline(stages=[
         VectorAssembler(inputCols=list(AUDIO_FEATURES), outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
@@ -39,7 +39,7 @@ def cluster_tracks(typed: DataFrame, k: int = 8, seed: int = 11):
     """(model, assignments) where assignments has track_id, the three
     measures and the int ``cluster``."""
     points = audio_points(typed)
-    model = cluster_pipeline(k, seed).fit(points)
+    model = cluster_estimator(k, seed).fit(points)
     assigned = model.transform(points).select(
         "track_id", *AUDIO_FEATURES, F.col("cluster").cast("int").alias("cluster"))
     return model, assigned

@@ -37,7 +37,7 @@ def hotness_examples(typed: DataFrame) -> DataFrame:
                           F.col("track_id").rlike("[0-9]$").alias("is_test")))
 
 
-def hotness_pipeline(max_iter: int = 60, max_depth: int = 5, seed: int = 7) -> Pipeline:
+def hotness_estimator(max_iter: int = 60, max_depth: int = 5, seed: int = 7) -> Pipeline:
     index = StringIndexer(inputCols=["key", "mode"], outputCols=["_key_i", "_mode_i"],
                           handleInvalid="keep")
     onehot = OneHotEncoder(inputCols=["_key_i", "_mode_i"], outputCols=["_key_v", "_mode_v"])
@@ -71,7 +71,7 @@ def train_hotness_model(typed: DataFrame, model_path: str, predictions_path: str
     try:
         train = examples.where(~F.col("is_test"))
         test = examples.where(F.col("is_test"))
-        model = hotness_pipeline().fit(train)
+        model = hotness_estimator().fit(train)
         writer = model.write()
         if mode == "overwrite":
             writer = writer.overwrite()
