@@ -3,8 +3,9 @@
 ``run_catalogue_report`` loads both inputs once, computes the thirteen
 catalogue results, writes each into its own result folder, and writes one
 summary table with a row per (query, position). The typed song columns the
-queries use and the shared artist hotness pairs are persisted for the run
-and released at the end; one failing query stops the run with its error.
+queries use, the tag pairs and the shared artist hotness pairs are persisted
+for the run and released at the end; one failing query stops the run with
+its error.
 """
 
 from __future__ import annotations
@@ -103,7 +104,12 @@ def run_catalogue_report(songs_raw: DataFrame, terms: DataFrame, out_dir: str,
     first failure stops the run and is raised. Returns the summary table as
     written.
     """
-    check_terms_usable(terms)
+    terms = terms.select("artist_id", "term").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        check_terms_usable(terms)
+    except NoUsableTagRows:
+        terms.unpersist()
+        raise
     songs = typed_songs(songs_raw).select(*_RUN_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     pairs = q.artist_hotness_pairs(songs).persist(StorageLevel.MEMORY_AND_DISK)
     results = catalogue_results(songs, terms, k, bound, stop_words, pairs)
@@ -129,4 +135,5 @@ def run_catalogue_report(songs_raw: DataFrame, terms: DataFrame, out_dir: str,
             df.unpersist()
         pairs.unpersist()
         songs.unpersist()
+        terms.unpersist()
     return songs_raw.sparkSession.read.parquet(summary_path)
