@@ -52,12 +52,11 @@ def lsh_candidates(signatures: DataFrame, entity: str, bands: int, rows: int,
     split = (members.join(sizes, ["band", "bucket"])
                     .withColumn("_part", F.pmod(F.xxhash64(F.col(entity)),
                                                 F.ceil(F.col("_size") / F.lit(max_group)))))
-    w = Window.partitionBy("band", "bucket", "_part").orderBy("order", entity)
-    nexts = [F.lead(entity, i).over(w).alias(f"_n{i}") for i in range(1, window + 1)]
-    led = split.where(F.col("_size") > 1).select(F.col(entity).alias("a"), *nexts)
-    pairs = (led.select("a", F.explode(F.array(*[f"_n{i}" for i in range(1, window + 1)]))
-                             .alias("b"))
-                .where(F.col("b").isNotNull()))
+    following = (Window.partitionBy("band", "bucket", "_part").orderBy("order", entity)
+                       .rowsBetween(1, window))
+    led = split.where(F.col("_size") > 1).select(
+        F.col(entity).alias("a"), F.collect_list(entity).over(following).alias("_next"))
+    pairs = led.select("a", F.explode("_next").alias("b"))
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
