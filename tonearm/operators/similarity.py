@@ -8,8 +8,9 @@ share a bucket. Within a bucket only neighbouring entities are paired
 neighbours tend to agree on more of them), and a bucket with more than
 ``max_group`` entities is first split by a hash of the id. So each entity
 meets at most ``2 * bands * window`` candidates and no bucket, however
-popular, is gathered whole into one task. Every candidate pair is then scored exactly, as
-|A ∩ B| / |A ∪ B| over the two sorted sets.
+popular, is gathered whole into one task. Every candidate pair is then
+scored exactly, as |A ∩ B| / |A ∪ B|, with the overlap counted by a join on
+the items.
 
 All steps are built-in expressions, aggregations and joins.
 """
@@ -66,20 +67,23 @@ def jaccard_neighbours(pairs: DataFrame, entity: str, item: str, k: int = 5,
     """Each entity's k most similar other entities among LSH candidates.
 
     Returns (entity, position, other_<entity>, similarity), ties by
-    ascending other id; only positive similarities are kept.
+    ascending other id; only positive similarities are kept. A candidate
+    pair's overlap is counted by joining the first entity's items with the
+    second entity's items, so no entity's set is ever gathered in one place.
     """
-    sets = (pairs.select(entity, item).distinct().groupBy(entity)
-                 .agg(F.array_sort(F.collect_list(item)).alias("_set")))
-    signatures = minhash_signatures(pairs.select(entity, item).distinct(), entity, item,
-                                    bands * rows)
+    items = pairs.select(entity, item).distinct()
+    sizes = items.groupBy(entity).agg(F.count(F.lit(1)).alias("_size"))
+    signatures = minhash_signatures(items, entity, item, bands * rows)
     candidates = lsh_candidates(signatures, entity, bands, rows, window, max_group)
-    a = sets.select(F.col(entity).alias("a"), F.col("_set").alias("_sa"))
-    b = sets.select(F.col(entity).alias("b"), F.col("_set").alias("_sb"))
-    scored = (candidates.join(a, "a").join(b, "b")
-                        .select("a", "b",
-                                (F.size(F.array_intersect("_sa", "_sb"))
-                                 / F.size(F.array_union("_sa", "_sb"))).alias("similarity"))
-                        .where(F.col("similarity") > 0))
+    of_a = items.select(F.col(entity).alias("a"), F.col(item).alias("_item"))
+    of_b = items.select(F.col(entity).alias("b"), F.col(item).alias("_item"))
+    shared = (candidates.join(of_a, "a").join(of_b, ["b", "_item"])
+                        .groupBy("a", "b").agg(F.count(F.lit(1)).alias("_shared")))
+    size_a = sizes.select(F.col(entity).alias("a"), F.col("_size").alias("_na"))
+    size_b = sizes.select(F.col(entity).alias("b"), F.col("_size").alias("_nb"))
+    scored = (shared.join(size_a, "a").join(size_b, "b")
+                    .select("a", "b", (F.col("_shared") / (F.col("_na") + F.col("_nb")
+                                                           - F.col("_shared"))).alias("similarity")))
     other = f"other_{entity}"
     both = scored.select(F.col("a").alias(entity), F.col("b").alias(other), "similarity") \
         .unionByName(scored.select(F.col("b").alias(entity), F.col("a").alias(other),
