@@ -56,13 +56,14 @@ def invalid_measure_counts(raw: DataFrame) -> DataFrame:
     ])
 
 
-def usable_term(raw: DataFrame):
+def usable_term():
+    """True for a tag row with a present artist id and a non-empty term."""
     return present("artist_id") & present("term")
 
 
 def clean_terms(raw: DataFrame) -> DataFrame:
     """Usable tag rows, repeats kept, with frequency and weight as doubles."""
-    return raw.where(usable_term(raw)).select(
+    return raw.where(usable_term()).select(
         "artist_id", "term",
         measure("term_freq", "double").alias("term_freq"),
         measure("term_weight", "double").alias("term_weight"),
@@ -71,9 +72,9 @@ def clean_terms(raw: DataFrame) -> DataFrame:
 
 def quarantined_terms(raw: DataFrame) -> DataFrame:
     """Tag rows that cannot be used: missing artist id or empty term."""
-    return raw.where(~F.coalesce(usable_term(raw), F.lit(False)))
+    return raw.where(~F.coalesce(usable_term(), F.lit(False)))
 
 
 def term_pairs(raw: DataFrame) -> DataFrame:
     """(artist_id, term) of every usable tag row, repeats kept."""
-    return raw.where(usable_term(raw)).select("artist_id", "term")
+    return raw.where(usable_term()).select("artist_id", "term")
