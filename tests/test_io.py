@@ -134,3 +134,26 @@ def test_threshold_compares_in_the_column_type(spark):
     assert [r.x for r in above_threshold(df, "x", 0.7).collect()] == [
         pytest.approx(0.8), pytest.approx(0.81)]
     assert [r.x for r in above_threshold(df, "x", 0.8).collect()] == [pytest.approx(0.81)]
+
+
+def test_loading_jobs_write_tables_and_quarantine(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tests.conftest import sample
+    from tonearm.plans import jobs
+    folder = sample("odd")
+    out = os.path.join(scratch, "load")
+    typed = jobs.load_songs_typed(spark, folder, out_dir=out)
+    raw_rows = spark.read.parquet(os.path.join(folder, "song_info.parquet")).count()
+    assert spark.read.parquet(os.path.join(out, "songs_typed")).count() == raw_rows == typed.count()
+    invalid = spark.read.parquet(os.path.join(out, "invalid_measure_counts")).first()
+    raw = spark.read.parquet(os.path.join(folder, "song_info.parquet"))
+    for c in ("duration", "song_hotness"):
+        expected = raw.where((F.col(c) != "") & F.col(f"`{c}`").isNotNull()).count() \
+            - typed.where(F.col(c).isNotNull()).count()
+        assert invalid[c] == expected
+    jobs.load_terms_clean(spark, folder, out_dir=out)
+    clean = spark.read.parquet(os.path.join(out, "terms_clean")).count()
+    held = spark.read.parquet(os.path.join(out, "terms_quarantine")).count()
+    assert clean + held == spark.read.parquet(os.path.join(folder, "artist_terms.parquet")).count()
+    assert held > 0
