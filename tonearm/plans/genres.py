@@ -14,7 +14,7 @@ so the hot artist contributes a few rows per term instead of all its tracks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonearm.functions.text import STOP_WORDS
@@ -44,14 +44,11 @@ def genre_track_counts(songs: DataFrame, terms: DataFrame) -> DataFrame:
     joined row by row and de-duplicated per term.
     """
     pairs = (songs.where(present("artist_id") & present("track_id"))
-                  .select("artist_id", "track_id").distinct())
-    per_track = pairs.groupBy("track_id").agg(F.count(F.lit(1)).alias("_n"),
-                                              F.min("artist_id").alias("_a"))
-    single = (per_track.where(F.col("_n") == 1)
-                       .groupBy(F.col("_a").alias("artist_id"))
-                       .agg(F.count(F.lit(1)).alias("_c")))
-    multi = pairs.join(per_track.where(F.col("_n") > 1).select("track_id"),
-                       "track_id", "left_semi")
+                  .select("artist_id", "track_id").distinct()
+                  .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("track_id"))))
+    single = (pairs.where(F.col("_n") == 1).groupBy("artist_id")
+                   .agg(F.count(F.lit(1)).alias("_c")))
+    multi = pairs.where(F.col("_n") > 1).select("artist_id", "track_id")
     holders = term_holders(terms)
     from_single = (holders.join(single, "artist_id")
                           .groupBy("term").agg(F.sum("_c").alias("_c1")))
