@@ -432,3 +432,8 @@ def artist_name_variants(spark, folder):
 def yearly_hotness(spark, folder):
     """Mean song hotness of the distinct tracks of each known year."""
     return distributions.yearly_hotness(songs_of(spark, folder))
+
+
+def track_version_history(spark, folder):
+    """Each track's delivered versions and what changed between them."""
+    return quality.track_version_history(read_song_rows(spark, folder))

@@ -145,3 +145,37 @@ def delivery_merge_report(raw: DataFrame) -> DataFrame:
                           F.coalesce("n_replacing", zero).alias("n_replacing"),
                           F.coalesce("n_stale", zero).alias("n_stale"),
                           "n_without_track"))
+
+
+# Measures compared between consecutive versions of a track.
+VERSIONED_MEASURES = ("duration", "loudness", "tempo", "song_hotness", "artist_hotness")
+
+
+def track_version_history(raw: DataFrame) -> DataFrame:
+    """Every delivered version of every present track, in event-time order.
+
+    Versions are distinct (source_file, line_no) lines, ordered as the
+    catalogue orders them (updated_at, then source file, then line number).
+    ``changed`` lists the measures (and the title) whose value differs from
+    the previous version, comparing missing values as equal; it is empty for
+    a track's first version. The window is per track, so each group is one
+    track's few versions.
+    """
+    lines = (raw.where(present("track_id"))
+                .dropDuplicates(["source_file", "line_no"])
+                .select("track_id", "source_file", "line_no", "updated_at", "title",
+                        *[measure(c).alias(c) for c in VERSIONED_MEASURES]))
+    order = Window.partitionBy("track_id").orderBy("updated_at", "source_file", "line_no")
+    compared = ("title", *VERSIONED_MEASURES)
+    has_previous = F.lag(F.lit(1)).over(order).isNotNull()
+    versioned = lines.select(
+        "track_id", "source_file", "line_no", "updated_at",
+        F.row_number().over(order).cast("int").alias("version"),
+        *[(has_previous & ~F.lag(c).over(order).eqNullSafe(F.col(c))).alias(f"_d_{c}")
+          for c in compared])
+    changes = F.filter(
+        F.array(*[F.when(F.col(f"_d_{c}"), F.lit(c)) for c in compared]),
+        lambda x: x.isNotNull())
+    return versioned.select("track_id", "version", "source_file", "line_no", "updated_at",
+                            F.coalesce(changes, F.array().cast("array<string>"))
+                            .alias("changed"))
