@@ -62,12 +62,15 @@ def lsh_candidates(signatures: DataFrame, entity: str, bands: int, rows: int,
 
 
 def jaccard_neighbours(pairs: DataFrame, entity: str, item: str, k: int = 5,
-                       bands: int = 24, rows: int = 1, window: int = 10,
+                       bands: int = 32, rows: int = 1, window: int = 16,
                        max_group: int = 1000) -> DataFrame:
     """Each entity's k most similar other entities among LSH candidates.
 
     Returns (entity, position, other_<entity>, similarity), ties by
-    ascending other id; only positive similarities are kept. A candidate
+    ascending other id; only positive similarities are kept. More ``bands``
+    and a wider ``window`` find more of the true neighbours at a cost that
+    grows linearly with both (each entity meets at most
+    ``2 * bands * window`` candidates). A candidate
     pair's overlap is counted by joining the first entity's items with the
     second entity's items, so no entity's set is ever gathered in one place.
     """
