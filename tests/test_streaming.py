@@ -76,3 +76,30 @@ def test_ingest_appends_each_row_once(spark, scratch):
     running.start_ingest(read_song_stream(spark, src), table, ckpt).awaitTermination()
     running.start_ingest(read_song_stream(spark, src), table, ckpt).awaitTermination()
     assert spark.read.parquet(table).count() == raw.count()
+
+
+def test_daily_counts_and_top_words_equal_the_batch_results(spark, scratch):
+    raw = _deliveries(spark)
+    src = os.path.join(scratch, "src")
+    _land(raw, src, "d1")
+    _land(raw, src, "d2")
+    stream = read_song_stream(spark, src)
+    for q in running.start_daily_update_counts(stream, f"{scratch}/days", f"{scratch}/c1"):
+        q.awaitTermination()
+    days = {r.day: (r.n_rows, r.n_tracks) for r in
+            running.read_daily_counts(spark, f"{scratch}/days").collect()}
+    expected = {}
+    tracks: dict = {}
+    for r in raw.collect():
+        day = r.updated_at.date()
+        n_rows, _ = expected.get(day, (0, 0))
+        if r.track_id:
+            tracks.setdefault(day, set()).add(r.track_id)
+        expected[day] = (n_rows + 1, len(tracks.get(day, ())))
+    assert days == expected
+    running.start_top_title_words(stream, f"{scratch}/top", f"{scratch}/c2").awaitTermination()
+    top = [(r.position, r.word, r.n_occurrences) for r in
+           running.read_result(spark, f"{scratch}/top").orderBy("position").collect()]
+    batch = [(r.position, r.word, r.n_occurrences) for r in
+             catalogue.common_title_words(typed_songs(raw)).orderBy("position").collect()]
+    assert top == batch
