@@ -52,3 +52,13 @@ def test_per_delivery_merges_equal_one_merge_and_are_idempotent(spark, scratch):
     assert resumed.current_version() == version
     resumed.merge(typed, files[:1])  # re-applying a merged delivery changes nothing
     assert _rows(resumed.current()) == one_shot
+
+
+def test_rerunning_the_job_resumes_and_changes_nothing(spark, scratch):
+    from tonearm.plans import jobs
+    store = os.path.join(scratch, "store")
+    first = _rows(jobs.catalog_upsert(spark, sample("odd"), store_dir=store))
+    version = CatalogueStore(spark, store).current_version()
+    again = _rows(jobs.catalog_upsert(spark, sample("odd"), store_dir=store))
+    assert again == first
+    assert CatalogueStore(spark, store).current_version() == version
