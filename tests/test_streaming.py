@@ -103,3 +103,34 @@ def test_daily_counts_and_top_words_equal_the_batch_results(spark, scratch):
     batch = [(r.position, r.word, r.n_occurrences) for r in
              catalogue.common_title_words(typed_songs(raw)).orderBy("position").collect()]
     assert top == batch
+
+
+def test_late_row_alerts_add_up_to_the_batch_report(spark, scratch):
+    from tonearm.plans.quality import late_row_report
+    t = dt.datetime
+    # Invented deliveries: d1 reaches 2024-03-10; d2 holds a row one week
+    # older (late) and one only hours older (within a day); d3 arrives with
+    # d2 in one batch and is judged against both earlier files.
+    first = [("d1", 2, "T1", t(2024, 3, 1)), ("d1", 3, "T2", t(2024, 3, 10))]
+    second = [("d2", 2, "T3", t(2024, 3, 3)), ("d2", 3, "T4", t(2024, 3, 9, 12)),
+              ("d2", 4, "T5", t(2024, 3, 20)), ("d3", 2, "T6", t(2024, 3, 15))]
+    names = RAW_SONG_SCHEMA.fieldNames()
+
+    def rows(part):
+        out = []
+        for f, n, track, ts in part:
+            rec = dict.fromkeys(names)
+            rec.update(source_file=f, line_no=n, track_id=track, updated_at=ts)
+            out.append(tuple(rec[c] for c in names))
+        return spark.createDataFrame(out, RAW_SONG_SCHEMA)
+    src, alerts, ckpt = (os.path.join(scratch, p) for p in ("src", "alerts", "c"))
+    rows(first).coalesce(1).write.mode("append").parquet(src)
+    running.start_late_row_alerts(read_song_stream(spark, src), alerts, ckpt).awaitTermination()
+    rows(second).coalesce(1).write.mode("append").parquet(src)
+    running.start_late_row_alerts(read_song_stream(spark, src), alerts, ckpt).awaitTermination()
+    got = sorted((r.track_id, r.batch_id) for r in
+                 running.read_late_row_alerts(spark, alerts).collect())
+    assert got == [("T3", 1), ("T6", 1)]
+    batch = {r.source_file: r.n_late for r in
+             late_row_report(rows(first).unionByName(rows(second))).collect()}
+    assert sum(batch.values()) == len(got)

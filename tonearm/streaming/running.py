@@ -18,12 +18,14 @@ a query that keeps running.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from tonearm.functions.text import STOP_WORDS
 from tonearm.functions.values import present
+from tonearm.operators.joins import lookup_join
 from tonearm.operators.ranking import top_k
 from tonearm.plans import catalogue
 from tonearm.sinks.snapshots import SnapshotTable
@@ -183,3 +185,48 @@ def start_artist_latest_hotness(stream: DataFrame, table_path: str, checkpoint:
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         SnapshotTable(batch.sparkSession, table_path).upsert(batch, ["artist_id"], batch_id)
     return _start(latest, "update", checkpoint, on_batch, trigger, name)
+
+
+def start_late_row_alerts(stream: DataFrame, alerts_path: str, checkpoint: str,
+                          allowed_lateness: str = "1 day", trigger=None,
+                          name: str | None = None) -> StreamingQuery:
+    """Alert on arriving rows that are later than a one-day watermark allows.
+
+    A row's watermark is the newest ``updated_at`` of all delivered files
+    before its own (in file-name order) less ``allowed_lateness``; late rows
+    of each micro-batch are written to ``alerts_path/batch_id=<id>``
+    (source_file, line_no, track_id, updated_at, watermark). The newest
+    event time per file is kept as a committed snapshot (one row per file)
+    under ``alerts_path/_files``, so a retried micro-batch sees the same
+    state and rewrites the same alerts. With deliveries arriving in file
+    order, the alerts add up to the batch ``late_row_report``.
+    """
+    base = alerts_path.rstrip("/")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        files = SnapshotTable(spark, f"{base}/_files")
+        previous = files.latest(before=batch_id)
+        arrived = batch.groupBy("source_file").agg(F.max("updated_at").alias("newest"))
+        if previous is not None:
+            arrived = (arrived.unionByName(files.read(previous))
+                              .groupBy("source_file").agg(F.max("newest").alias("newest")))
+        earlier = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
+        marks = arrived.select(
+            "source_file",
+            (F.max("newest").over(earlier) - F.expr(f"INTERVAL {allowed_lateness}"))
+            .alias("watermark"))
+        rows = batch.select("source_file", "line_no", "track_id", "updated_at")
+        late = (lookup_join(rows, marks, "source_file")
+                .where(F.col("updated_at") < F.col("watermark")))
+        late.write.mode("overwrite").parquet(f"{base}/batch_id={batch_id}")
+        files.commit(arrived, batch_id)
+    return _start(stream, "append", checkpoint, on_batch, trigger, name)
+
+
+def read_late_row_alerts(spark: SparkSession, alerts_path: str) -> DataFrame | None:
+    """All alerts written so far, with the micro-batch that raised each."""
+    try:
+        return spark.read.parquet(alerts_path)
+    except AnalysisException:
+        return None
