@@ -4,8 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tonearm.session import fresh_work_dir
+
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write ``df`` as a Parquet table at ``path``; refuses to replace by default."""
     df.write.mode(mode).parquet(path)
     return path
+
+
+def settled(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the shared work folder and read back.
+
+    Cuts the lineage as ``checkpoint()`` does and survives lost executors.
+    The reread table also has true sizes: a checkpointed DataFrame keeps the
+    planner's estimate, and in an iterative job the estimates of one round's
+    joins multiply into those of the next.
+    """
+    spark = df.sparkSession
+    path = write_table(df, fresh_work_dir(spark, label))
+    return spark.read.schema(df.schema).parquet(path)
