@@ -7,15 +7,59 @@ operator's result in short form: ids, counts and digests instead of texts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tonearm.llm import shingle_join
+from tonearm.llm import line_dedup, mixing, quality, sharding, shingle_join, url_filter
+from tonearm.llm.tables import read_table
 
+URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
+             ("allow", "com/fr/"), ("block", "com/de/")]
+SOURCE_WEIGHTS = [5, 2, 1]
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's url judged by ``URL_RULES``: host, path, deciding rule and verdict."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose four-word shingles are at least 85% alike."""
-    return shingle_join.near_duplicate_groups(_table(spark, folder, "documents"),
+    return shingle_join.near_duplicate_groups(read_table(spark, folder, "documents"),
                                               width=4, percent=85)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that a mix of all sources takes from each document."""
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", "source", quality.n_words(F.col("text")).alias("size"))
+    docs = docs.withColumnRenamed("size", "words")
+    mix = mixing.mix_sources(docs, F.col("words"),
+                             lambda s: mixing.cycled_weights(s, SOURCE_WEIGHTS))
+    return mix.select("doc_id", "size", "source_size", "target",
+                      (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality measures and verdict."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return quality.measure_documents(docs).drop("text")
+
+
+def document_shards(spark: SparkSession, folder: str, n_shards: int = 8) -> DataFrame:
+    """Each document's shard and slot; the shards' row counts are nearly equal."""
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.encode("text", "UTF-8")).alias("text_crc32"))
+    return sharding.assign_shards(docs, n_shards).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def kept_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses with the lines found in ten documents or more."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.without_frequent_lines(docs).select(
+        "doc_id", "n_lines", "n_dropped",
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
