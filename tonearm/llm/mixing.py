@@ -6,8 +6,10 @@ as long as its expected copies; one random offset shifts the line, and a
 document is emitted once for every whole number that it covers. So each
 document gets its expected number of copies, rounded down or up, and a source
 as a whole is off by less than one document. The line runs from short to long
-documents, so that copies are spread evenly over all lengths and the words taken
-stay close to the target.
+documents, so that copies are spread evenly over all lengths. Of ``TRIALS``
+random offsets, each with a slightly different number of expected copies, a
+source takes the one that brings its words closest to the target; this matters
+for sources of a few documents.
 
 Running sums come in two steps, so that no task holds a whole source: documents
 fall into bands of similar size and, within a band, into slices; sums run inside
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from tonearm.sinks.tables import settled
 
 MAX_COPIES = 3
+TRIALS = 32
 # Documents in one slice, about, at most.
 SLICE_ROWS = 100_000
 
@@ -73,26 +76,60 @@ def mix_sources(docs: DataFrame, size: Column, weigh, source_col: str = "source"
     band = F.floor(8 * F.log2(F.col("size") + 1.0)).cast("int")
     place = F.xxhash64(F.lit(seed), F.col(f"`{id_col}`").cast("string"))
     sized = sized.withColumn("_band", band).withColumn("_place", place)
+    narrow = settled(sized.select("_source", "_band", "_place", "size"), "mix-sizes")
 
-    bands = settled(sized.groupBy("_source", "_band").agg(
-        F.count("*").alias("rows"), F.sum("size").alias("words")), "mix-bands")
+    bands = narrow.groupBy("_source", "_band").agg(F.count("*").alias("rows"),
+                                                   F.sum("size").alias("words"))
+    bands = settled(bands, "mix-bands")
     sources = bands.groupBy(F.col("_source").alias("source")).agg(
         F.sum("words").alias("source_size"))
     targets = settled(source_targets(settled(weigh(sources), "mix-weights"), max_copies),
                       "mix-targets")
-    # A few hundred bands for each source at most, however many its documents.
+    # A source has a few hundred bands at most, however many its documents.
     before = Window.partitionBy("_source").orderBy("_band").rowsBetween(
         Window.unboundedPreceding, -1)
-    lines = (bands.withColumn("_before", F.coalesce(F.sum("rows").over(before), F.lit(0)))
-                  .withColumn("_slices", F.ceil(F.col("rows") / SLICE_ROWS).cast("int"))
-                  .join(targets, F.col("_source").eqNullSafe(F.col("source")))
-                  .select(F.col("_source").alias("_s"), F.col("_band").alias("_b"), "_before",
-                          "_slices", "source_size", "target"))
-    lines = settled(lines, "mix-lines")
+    lines = settled(bands.select(
+        F.col("_source").alias("_s"), F.col("_band").alias("_b"),
+        F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("_before"),
+        F.ceil(F.col("rows") / SLICE_ROWS).cast("int").alias("_slices")), "mix-lines")
+    ranked = _ranked(narrow, lines, []).join(
+        targets, F.col("_source").eqNullSafe(F.col("source")))
+    trials = ranked.groupBy("_source").agg(
+        F.first("target").alias("target"), F.first("source_size").alias("source_size"),
+        *(F.sum(F.col("size") * _copies(*_trial(seed, i), max_copies)).alias(f"_{i}")
+          for i in range(TRIALS)))
+    closest = F.array_min(F.array(*(F.struct(
+        F.abs(F.col(f"_{i}") - F.col("target")).alias("off"), _trial(seed, i)[0].alias("offset"),
+        _trial(seed, i)[1].alias("rate")) for i in range(TRIALS))))
+    chosen = settled(trials.select(F.col("_source").alias("_s3"), "target", "source_size",
+                                   closest.alias("_trial")), "mix-offsets")
+    copied = _ranked(sized, lines, named.columns).join(
+        chosen, F.col("_source").eqNullSafe(F.col("_s3")))
+    return copied.select(*(F.col(f"`{c}`") for c in named.columns), "size", "source_size", "target",
+                         _copies(F.col("_trial.offset"), F.col("_trial.rate"), max_copies)
+                         .cast("int").alias("copies"))
+
+
+def _trial(seed: int, i: int) -> tuple[Column, Column]:
+    """A random offset of the line, and a factor of 0.9 to 1.1 for its length."""
+    offset = (F.pmod(F.xxhash64(F.lit(seed), F.lit(i), F.col("_source")), F.lit(998)) + 1) / 1000
+    return offset, F.lit(1 + (i % 9 - 4) / 40)
+
+
+def _copies(offset: Column, rate: Column, max_copies: int) -> Column:
+    """Whole numbers that the document covers on its source's shifted line."""
+    expected = F.when(F.col("source_size") > 0, F.least(
+        rate * F.col("target") / F.col("source_size"), F.lit(float(max_copies)))).otherwise(1.0)
+    return (F.floor((F.col("_rank") + 1) * expected + offset)
+            - F.floor(F.col("_rank") * expected + offset))
+
+
+def _ranked(sized: DataFrame, lines: DataFrame, ties: list[str]) -> DataFrame:
+    """``sized`` with ``_rank``, a document's place from 0 on its source's line."""
     placed = (sized.join(lines, F.col("_source").eqNullSafe(F.col("_s"))
                          & (F.col("_band") == F.col("_b")))
                    .withColumn("_slice", F.pmod("_place", "_slices").cast("int")))
-    # A band in one slice starts where the band does; only split bands need their slices' counts.
+    # Only split bands need their slices' counts.
     counts = (placed.where("_slices > 1").groupBy("_s", "_b", "_slice")
                     .agg(F.count("*").alias("rows")))
     earlier = Window.partitionBy("_s", "_b").orderBy("_slice").rowsBetween(
@@ -101,16 +138,10 @@ def mix_sources(docs: DataFrame, size: Column, weigh, source_col: str = "source"
                            F.col("_slice").alias("_slice2"),
                            F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("_start"))
     inside = Window.partitionBy("_s", "_b", "_slice").orderBy(
-        "size", "_place", *(f"`{c}`" for c in named.columns))
+        "size", "_place", *(f"`{c}`" for c in ties))
     rank = F.row_number().over(inside) - 1 + F.col("_before") + F.coalesce("_start", F.lit(0))
-    ranked = placed.join(starts, F.col("_s").eqNullSafe(F.col("_s2")) & (F.col("_b") == F.col("_b2"))
-                         & (F.col("_slice") == F.col("_slice2")), "left").withColumn("_rank", rank)
-    expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0)
-    offset = (F.pmod(F.xxhash64(F.lit(seed), F.lit("offset"), F.col("_source")), F.lit(998)) + 1) / 1000
-    copies = (F.floor((F.col("_rank") + 1) * expected + offset)
-              - F.floor(F.col("_rank") * expected + offset))
-    return ranked.select(*(F.col(f"`{c}`") for c in named.columns), "size", "source_size", "target",
-                         copies.cast("int").alias("copies"))
+    return placed.join(starts, F.col("_s").eqNullSafe(F.col("_s2")) & (F.col("_b") == F.col("_b2"))
+                       & (F.col("_slice") == F.col("_slice2")), "left").withColumn("_rank", rank)
 
 
 def repeated(mixed: DataFrame) -> DataFrame:

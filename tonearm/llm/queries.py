@@ -6,15 +6,21 @@ operator's result in short form: ids, counts and digests instead of texts.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonearm.llm import line_dedup, mixing, quality, sharding, shingle_join, url_filter
+from tonearm.llm import (bpe, licenses, line_dedup, mixing, quality, sharding, shingle_join,
+                         url_filter)
 from tonearm.llm.tables import read_table
+from tonearm.sinks.tables import settled
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/")]
 SOURCE_WEIGHTS = [5, 2, 1]
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,9 +39,8 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a mix of all sources takes from each document."""
     docs = read_table(spark, folder, "documents").select(
-        "doc_id", "source", quality.n_words(F.col("text")).alias("size"))
-    docs = docs.withColumnRenamed("size", "words")
-    mix = mixing.mix_sources(docs, F.col("words"),
+        "doc_id", "source", quality.n_words(F.col("text")).alias("words"))
+    mix = mixing.mix_sources(settled(docs, "document-words"), F.col("words"),
                              lambda s: mixing.cycled_weights(s, SOURCE_WEIGHTS))
     return mix.select("doc_id", "size", "source_size", "target",
                       (F.col("size") * F.col("copies")).alias("taken"))
@@ -63,3 +68,27 @@ def kept_lines(spark: SparkSession, folder: str) -> DataFrame:
     return line_dedup.without_frequent_lines(docs).select(
         "doc_id", "n_lines", "n_dropped",
         F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of BPE tokens, and digests of them and of their bytes.
+
+    ``tokenizer_dir`` (default: ``TOKENIZER_DIR``) holds the rank file.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
+    with open(path, "rb") as file:
+        ranks = file.read()
+
+    def digests(encoder, ids):
+        return (len(ids), hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(),
+                hashlib.sha256(encoder.decode(ids)).hexdigest())
+
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return bpe.map_tokens(docs, "text", ranks, digests,
+                          "n_tokens bigint, ids_sha256 string, decoded_sha256 string",
+                          keep=["doc_id"])
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence phrases and notices in each document."""
+    return licenses.find_licenses(read_table(spark, folder, "documents").select("doc_id", "text"))
