@@ -244,7 +244,7 @@ def map_tokens(docs: DataFrame, text_col: str, rank_file: bytes, result: Callabl
 
 
 def encoded(docs: DataFrame, rank_file: bytes, text_col: str = "text",
-            ids_col: str = "token_ids") -> DataFrame:
-    """``docs`` with the text's token ids as an array in ``ids_col``."""
-    return map_tokens(docs, text_col, rank_file, lambda _, ids: (ids.astype(np.int32).tolist(),),
-                      f"{ids_col} array<int>")
+            ids_col: str = "token_ids", keep: list[str] | None = None) -> DataFrame:
+    """``docs`` (its columns ``keep``, or all) with the text's token ids in ``ids_col``."""
+    return map_tokens(docs, text_col, rank_file, lambda _, ids: (ids.astype(np.int32),),
+                      f"{ids_col} array<int>", keep)

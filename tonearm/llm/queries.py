@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonearm.llm import (bpe, licenses, line_dedup, mixing, quality, sharding, shingle_join,
-                         url_filter)
+from tonearm.llm import (bpe, embeddings, language, licenses, line_dedup, mixing, quality, sharding,
+                         shingle_join, url_filter)
 from tonearm.llm.tables import read_table
 from tonearm.sinks.tables import settled
 
@@ -92,3 +92,16 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None =
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The licence phrases and notices in each document."""
     return licenses.find_licenses(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned from three quarters of the labelled ones."""
+    held_out = F.pmod(F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")), F.lit(4)) == 2
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang",
+                                                         held_out.alias("held_out"))
+    return language.identify_languages(docs, ~F.col("held_out"), keep=["doc_id", "held_out"])
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of equally labelled embeddings with a cosine of 0.93 or more."""
+    return embeddings.near_duplicate_vectors(read_table(spark, folder, "embeddings"), 0.93)

@@ -261,7 +261,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
         _linked(width, percent), "a long, b long")
 
 
-def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def groups_of_pairs(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """(id, group) with the smallest id reachable over ``links`` (a, b)."""
     spokes = links.select(F.col("a").alias("id"), F.col("b").alias("hub")).union(
         links.select(F.col("b"), F.col("b")))
@@ -296,7 +296,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                     .groupBy("a", "b").agg(F.max("left_over").alias("left_over")), "shingle-pairs")
     links = settled(_verified(first, texts, width, percent), "shingle-links")
     nodes = classes.select("id").distinct()
-    groups = settled(_groups(nodes, links), "shingle-groups")
+    groups = settled(groups_of_pairs(nodes, links), "shingle-groups")
 
     open_ids = first.where("left_over").select(F.explode(F.array("a", "b")).alias("id")).distinct()
     spread = (keyed.join(open_ids, "id", "left_semi").join(groups, "id"))
@@ -307,7 +307,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                      .join(first, ["a", "b"], "left_anti"), "shingle-pairs")
     if second.limit(1).count():
         more = _verified(second, texts, width, percent)
-        groups = settled(_groups(nodes, links.union(more)), "shingle-groups")
+        groups = settled(groups_of_pairs(nodes, links.union(more)), "shingle-groups")
 
     labelled = classes.join(groups, "id").select(*same, F.col("group").alias("component_id"))
     return (points.join(labelled, same, "left")
