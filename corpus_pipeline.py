@@ -28,7 +28,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def line_cleaning(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that stand in ten of them or more."""
-    return line_dedup.without_frequent_lines(docs).select(docs.columns)
+    kept = line_dedup.without_frequent_lines(docs).select(docs.columns)
+    return kept.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

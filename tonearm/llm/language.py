@@ -30,6 +30,7 @@ HIDDEN = 16
 MAX_BYTES = 24
 MEMORY = 500_000
 
+_BYTES = np.eye(256, dtype=np.float32)
 _LETTER = regex.compile(r"\p{L}").search
 
 
@@ -104,7 +105,7 @@ class ByteTagger:
                 d_new = later * (1 - update) * (1 - new ** 2)
                 d_update = later * (before - new) * update * (1 - update)
                 d_reset = d_new * recalled * reset * (1 - reset)
-                np.add.at(into, read[:, t], np.concatenate([d_update, d_reset, d_new], axis=1))
+                into += _BYTES[read[:, t]].T @ np.concatenate([d_update, d_reset, d_new], axis=1)
                 back = np.concatenate([d_update, d_reset, d_new * reset], axis=1)
                 over += before.T @ back
                 later = later * update + back @ u.T
@@ -129,14 +130,15 @@ def split_words(text: str) -> list[bytes]:
     return words
 
 
-def train(texts: list[str], labels: list[str], steps: int = 500, batch: int = 256,
+def train(texts: list[str], labels: list[str], steps: int = 800, batch: int = 256,
           rate: float = 0.01, seed: int = 0) -> ByteTagger:
     """A network for the languages in ``labels``, each weighing the same."""
     tagger = ByteTagger(sorted(set(labels)))
     counts = {label: Counter() for label in tagger.labels}
     for text, label in zip(texts, labels):
         counts[label].update(split_words(text))
-    examples = [(word, i, n / max(1, counts[label].total()))
+    totals = {label: max(1, counts[label].total()) for label in tagger.labels}
+    examples = [(word, i, n / totals[label])
                 for i, label in enumerate(tagger.labels) for word, n in sorted(counts[label].items())]
     if not examples or len(tagger.labels) < 2:
         return tagger
