@@ -17,11 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.llm.tables import WHITE_SPACE, let, words_of
-from tonearm.sinks.tables import settled
 
 SYMBOLS = "#*$%&|<>"
 # Rows on which costs and rejections are estimated.
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 500
 
 Rule = Callable[[Column], Column]
 
@@ -112,13 +111,18 @@ ALL_RULES: dict[str, Rule] = {
 
 
 def ordered_rules(docs: DataFrame, rules: dict[str, Rule], text_col: str) -> list[Rule]:
-    """The rules by rejections per second on the first ``SAMPLE_ROWS`` rows."""
-    sample = settled(docs.select(F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
-                         .limit(SAMPLE_ROWS), "rule-sample")
+    """The rules by rejections per second on the first ``SAMPLE_ROWS`` rows.
+
+    Taking the rows stops at the first partitions that hold enough of them.
+    """
+    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
+    taken = [(r[0],) for r in docs.select(text).take(SAMPLE_ROWS)]
+    sample = docs.sparkSession.createDataFrame(taken, "text string").coalesce(1)
     worth = {}
     for name, rule in rules.items():
-        began = time.perf_counter()
-        rejected = sample.where(rule(F.col("text"))).count()
+        for _ in range(2):  # the first run also compiles the rule
+            began = time.perf_counter()
+            rejected = sample.where(rule(F.col("text"))).count()
         worth[name] = (rejected + 1) / (time.perf_counter() - began)
     return [rules[name] for name in sorted(rules, key=worth.get, reverse=True)]
 
