@@ -7,7 +7,6 @@ import bisect
 import pytest
 
 from tests.conftest import sample
-from tonearm.operators.sketches import heavy_hitters
 from tonearm.plans import approx, catalogue, distributions
 from tonearm.sources.tables import read_song_rows
 from tonearm.sources.typed import typed_songs
@@ -41,21 +40,6 @@ def test_common_words_estimates_within_bound(songs):
         assert abs(r.n_occurrences - exact[r.word]) <= 0.001 * total
 
 
-def test_heavy_hitters_bound_on_skewed_input(spark):
-    # Invented values: one holds a third of the rows, the rest are spread thin.
-    rows = [("hot",)] * 3000 + [(f"v{i % 700}",) for i in range(6000)] + [(None,)] * 10
-    df = spark.createDataFrame(rows, "w string").repartition(5)
-    capacity = 50
-    got = {r.w: r.estimate for r in heavy_hitters(df, "w", capacity).collect()}
-    total = 9000
-    exact = {"hot": 3000}
-    for i in range(6000):
-        exact[f"v{i % 700}"] = exact.get(f"v{i % 700}", 0) + 1
-    assert got["hot"] <= 3000 and got["hot"] >= 3000 - total / (capacity + 1)
-    for word, estimate in got.items():
-        assert exact[word] - total / (capacity + 1) <= estimate <= exact[word]
-
-
 def test_duration_quantile_ranks(songs):
     triples = (songs.where("track_id <> '' AND key <> '' AND duration IS NOT NULL")
                     .select("track_id", "key", "duration").distinct().collect())

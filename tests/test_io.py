@@ -12,7 +12,9 @@ from tests import fixture
 from tonearm.plans import report
 from tonearm.sinks.results import RESULT_FOLDERS
 from tonearm.sources import delimited
-from tonearm.sources.delimited import SONG_FILE_FIELDS, SONG_FILE_HEADER, USED_SONG_FIELDS
+from tonearm.sources.delimited import SONG_FILE_FIELDS, USED_SONG_FIELDS
+
+SONG_FILE_HEADER = ";".join(SONG_FILE_FIELDS)
 
 
 def _song_file_line(values: tuple) -> str:
@@ -157,3 +159,42 @@ def test_loading_jobs_write_tables_and_quarantine(spark, scratch):
     held = spark.read.parquet(os.path.join(out, "terms_quarantine")).count()
     assert clean + held == spark.read.parquet(os.path.join(folder, "artist_terms.parquet")).count()
     assert held > 0
+
+
+def test_any_first_line_is_a_header_and_gives_the_delimiter(spark, scratch):
+    # File names, headers and rows are made up for the test.
+    os.makedirs(os.path.join(scratch, "terms"))
+    _write(os.path.join(scratch, "terms", "a.txt"), "artist;term\nA1;rock, hard\nA2;jazz\n")
+    _write(os.path.join(scratch, "terms", "b.txt.gz"), "artist,term\nA3,folk\n\nartist,term\n",
+           compress=True)
+    got = delimited.read_term_files(spark, os.path.join(scratch, "terms"))
+    assert sorted((r.artist_id, r.term) for r in got.collect()) == [
+        ("A1", "rock, hard"), ("A2", "jazz"), ("A3", "folk")]
+    os.makedirs(os.path.join(scratch, "songs"))
+    rows = fixture.song_rows()
+    _write(os.path.join(scratch, "songs", "a.csv"),
+           "\n".join(["other;names"] + [_song_file_line(r) for r in rows]))
+    got = delimited.read_song_files(spark, os.path.join(scratch, "songs"))
+    assert sorted(tuple(r) for r in got.select(*USED_SONG_FIELDS).collect()) == sorted(rows)
+
+
+def test_delivered_text_files_give_the_same_results_as_tables(spark, scratch):
+    from tonearm.plans import jobs
+    songs, terms, out = (os.path.join(scratch, x) for x in ("songs", "terms", "out"))
+    os.makedirs(songs)
+    os.makedirs(terms)
+    lines = [_song_file_line(r) for r in fixture.song_rows()]
+    _write(os.path.join(songs, "a.csv"), "\n".join([SONG_FILE_HEADER] + lines[:5]))
+    _write(os.path.join(songs, "b.csv.gz"), "\n".join([SONG_FILE_HEADER] + lines[5:]), compress=True)
+    tags = [r[:2] for r in fixture.term_rows()]
+    _write(os.path.join(terms, "t.csv"),
+           "\n".join(["artist_id;term"] + [f"{a or ''};{t or ''}" for a, t in tags]))
+    got = jobs.report_deliveries(spark, songs, terms, out)
+    song_table = spark.createDataFrame(fixture.song_rows(), ", ".join(
+        f"{c} string" for c in fixture.SONG_FIELDS))
+    term_table = spark.createDataFrame(tags, "artist_id string, term string")
+    expected = report.run_catalogue_report(song_table, term_table, os.path.join(scratch, "tables"))
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+    for folder in RESULT_FOLDERS.values():
+        text = spark.read.text(os.path.join(out, folder)).collect()
+        assert text and text == spark.read.text(os.path.join(scratch, "tables", folder)).collect()

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
+
+import pytest
 
 from tonearm import cli
 from tonearm.operators.components import connected_components
@@ -53,10 +56,10 @@ def test_lookup_join_broadcasts_or_falls_back(spark):
                                   "f string, v int")
     lookup = spark.createDataFrame([("f1", 10), ("f2", 20)], "f string, w int")
     small = sorted(tuple(r) for r in lookup_join(large, lookup, "f").collect())
-    fallback = sorted(tuple(r) for r in lookup_join(large, lookup, "f", max_rows=1).collect())
+    fallback = sorted(tuple(r) for r in lookup_join(large, lookup, "f", max_bytes=1).collect())
     plain = sorted(tuple(r) for r in large.join(lookup, "f").collect())
     assert small == fallback == plain
-    left = lookup_join(large, lookup, "f", "left", max_rows=1)
+    left = lookup_join(large, lookup, "f", "left", max_bytes=1)
     assert left.where("w IS NULL").count() == 1
 
 
@@ -68,3 +71,13 @@ def test_command_line_lists_and_runs_jobs(spark, scratch, capsys):
     out = os.path.join(scratch, "hg")
     assert cli.main(["query", "hottest_genres", "--tables", sample("sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).count() == 5
+
+
+@pytest.mark.parametrize("n", [200, 2000])
+def test_components_of_a_chain_in_random_order(spark, n):
+    ids = list(range(n))
+    random.Random(n).shuffle(ids)
+    links = [(ids[i], i) for i in range(n)] + [(ids[i + 1], i) for i in range(n - 1)]
+    nodes = spark.range(n).withColumnRenamed("id", "n")
+    got = connected_components(nodes, spark.createDataFrame(links, "n long, h long"), "n", "h")
+    assert [tuple(r) for r in got.groupBy("component").count().collect()] == [(0, n)]

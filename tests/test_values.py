@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tonearm.functions.values import known_year, measure, present, year_value
 
@@ -39,3 +40,10 @@ def test_years(spark):
     rows = df.select(year_value("y").alias("a"), known_year("y").alias("b")).collect()
     assert [(r.a, r.b) for r in rows] == [(1999, 1999), (0, None), (None, None),
                                           (None, None), (None, None)]
+
+
+def test_a_trailing_line_break_makes_a_number_invalid(spark):
+    row = spark.createDataFrame([("2001\n", "1.5\n", " 1.5 ")], "y string, m string, s string").select(
+        year_value("y").alias("y"), measure("m").alias("m"), measure(F.col("m")).alias("c"),
+        measure("s").alias("s")).first()
+    assert tuple(row) == (None, None, None, 1.5)

@@ -19,7 +19,7 @@ from tonearm.session import build_session
 
 
 def job_names() -> list[str]:
-    skip = {"songs_of", "terms_of"}
+    skip = {"songs_of", "terms_of", "report_deliveries"}
     return sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
                   if fn.__module__ == jobs.__name__ and not name.startswith("_")
                   and name not in skip)
@@ -32,10 +32,16 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("--tables", required=True, help="folder with song_info/artist_terms")
     rep.add_argument("--out", required=True, help="folder for the result folders")
     rep.add_argument("--overwrite", action="store_true")
+    text = sub.add_parser("deliveries", help="the same from folders of delivered text files")
+    text.add_argument("--songs", required=True, help="folder of song files")
+    text.add_argument("--terms", required=True, help="folder of artist tag files")
+    text.add_argument("--out", required=True, help="folder for the result folders")
+    text.add_argument("--overwrite", action="store_true")
     one = sub.add_parser("query", help="run one job and write its result as Parquet")
     one.add_argument("name", choices=job_names())
     one.add_argument("--tables", required=True)
     one.add_argument("--out", required=True)
+    one.add_argument("--files", help="folder for the files that the job itself writes")
     one.add_argument("--overwrite", action="store_true")
     sub.add_parser("list", help="print the job names")
     args = parser.parse_args(argv)
@@ -47,8 +53,14 @@ def main(argv: list[str] | None = None) -> int:
     mode = "overwrite" if args.overwrite else "errorifexists"
     if args.command == "report":
         jobs.catalog_report_run(spark, args.tables, out_dir=args.out, mode=mode).show(100, False)
+    elif args.command == "deliveries":
+        jobs.report_deliveries(spark, args.songs, args.terms, args.out, mode).show(100, False)
     else:
-        getattr(jobs, args.name)(spark, args.tables).write.mode(mode).parquet(args.out)
+        job = getattr(jobs, args.name)
+        if args.files and "out_dir" not in inspect.signature(job).parameters:
+            parser.error(f"{args.name} writes no files of its own")
+        own = {"out_dir": args.files, "mode": mode} if args.files else {}
+        job(spark, args.tables, **own).write.mode(mode).parquet(args.out)
     return 0
 
 

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 # A plain decimal number with an optional exponent: what "a decimal number"
 # means for the measure columns. Spark's own float cast would also accept
 # "1.5f", "0x1p3", "nan" and "Infinity", which are not valid measures.
-DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# "(?!.)" is the end of the text; "$" would also fit before a last line break.
+DECIMAL_TEXT = r"(?s)^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?(?!.)"
 
 # Years are kept only when the text is all digits.
-DIGITS_TEXT = r"^[0-9]+$"
+DIGITS_TEXT = r"(?s)^[0-9]+(?!.)"
 
 # The seven measure columns of a song row.
 SONG_MEASURES = (

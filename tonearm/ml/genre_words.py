@@ -40,7 +40,6 @@ from tonearm.plans.genres import term_holders
 
 SMOOTHING = 2.0
 Z_SCORE = 3.0
-MIN_SUPPORT = 2
 
 
 def artist_words(typed: DataFrame) -> DataFrame:
@@ -66,8 +65,7 @@ def most_common_terms(shares: DataFrame, k: int) -> list[str]:
 
 
 def fit_word_gains(words: DataFrame, holders: DataFrame, shares: DataFrame,
-                   alpha: float = SMOOTHING, z: float = Z_SCORE,
-                   min_support: int = MIN_SUPPORT) -> DataFrame:
+                   alpha: float = SMOOTHING, z: float = Z_SCORE) -> DataFrame:
     """(word, term, gain) for the significant word-term associations among
     labelled training artists."""
     labelled = words.join(holders.select("artist_id").distinct(), "artist_id", "left_semi")
@@ -79,8 +77,7 @@ def fit_word_gains(words: DataFrame, holders: DataFrame, shares: DataFrame,
                            (F.col("_cwt") - F.col("share") * F.col("_cw")).alias("_d"),
                            F.sqrt(F.col("_cw") * F.col("share") * (F.lit(1.0) - F.col("share")))
                            .alias("_sd")))
-    significant = scored.where((F.col("_cwt") >= min_support)
-                               & (F.col("_d") > F.lit(z) * F.col("_sd")))
+    significant = scored.where(F.col("_d") > F.lit(z) * F.col("_sd"))
     return significant.select("word", "term",
                               (F.col("_d") / (F.col("_cw") + F.lit(alpha))).alias("gain"))
 

@@ -4,9 +4,9 @@
   artists and albums, with a relative standard deviation of 1% each. The
   sketches are merged partially per task, so memory is fixed whatever the
   data size, and repeated rows never raise an estimate.
-- ``approx_common_title_words``: the most frequent title words from merged
-  Misra-Gries summaries (see ``operators.sketches``); each estimate is
-  within N / (capacity + 1) of the true count for N word occurrences.
+- ``approx_common_title_words``: the most frequent title words from Spark's
+  mergeable frequent-items sketch, which tracks a fixed number of words; each
+  estimate is well within a thousandth of all word occurrences.
 """
 
 from __future__ import annotations
@@ -16,16 +16,13 @@ from pyspark.sql import functions as F
 
 from tonearm.functions.text import STOP_WORDS
 from tonearm.functions.values import present
-from tonearm.operators.ranking import top_k
-from tonearm.operators.sketches import heavy_hitters
 from tonearm.plans.catalogue import DEFAULT_K, title_word_rows
 
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.01
 
-# Counters kept per task by the word summaries: estimates are within 1/2001
-# of the total number of word occurrences.
-WORD_CAPACITY = 2000
+# Words that the frequent-items sketch tracks at once.
+TRACKED_WORDS = 20_000
 
 
 def approx_distinct_counts(songs: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -40,9 +37,13 @@ def approx_distinct_counts(songs: DataFrame, rsd: float = DISTINCT_RSD) -> DataF
 
 
 def approx_common_title_words(songs: DataFrame, k: int = DEFAULT_K,
-                              capacity: int = WORD_CAPACITY,
+                              tracked: int = TRACKED_WORDS,
                               stop_words=STOP_WORDS) -> DataFrame:
     """The k words with the highest estimated counts, ties by word."""
-    estimates = heavy_hitters(title_word_rows(songs, stop_words), "word", capacity)
-    ranked = top_k(estimates, "estimate", "word", k)
-    return ranked.select("position", "word", F.col("estimate").alias("n_occurrences"))
+    top = title_word_rows(songs, stop_words).agg(
+        F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("top"))
+    ranked = F.array_sort(F.transform("top", lambda t: F.struct(
+        (-t["count"]).alias("less"), t["item"].alias("word"))))
+    return (top.select(F.posexplode(ranked).alias("at", "t"))
+               .select((F.col("at") + 1).alias("position"), "t.word",
+                       (-F.col("t.less")).cast("double").alias("n_occurrences")))

@@ -25,10 +25,9 @@ def _track_values(songs: DataFrame, value: str, *extra: str) -> DataFrame:
 
 
 def _histogram(pairs: DataFrame, value: str, width: float, name: str) -> DataFrame:
-    bucket = F.floor(F.col(value).cast("double") / F.lit(width))
-    if width != 1:
-        bucket = bucket * F.lit(int(width))
-    return (pairs.select(bucket.cast("int").alias(name))
+    # Values whose bucket does not fit an int are counted under NULL.
+    step = F.floor(F.col(value).cast("double") / F.lit(width)).try_cast("int")
+    return (pairs.select(F.try_multiply(step, F.lit(int(width))).alias(name))
                  .groupBy(name).agg(F.count(F.lit(1)).alias("n_tracks")))
 
 
@@ -40,7 +39,7 @@ def tempo_histogram(songs: DataFrame, width: int = 10) -> DataFrame:
 def duration_histogram(songs: DataFrame) -> DataFrame:
     """Distinct (track, duration) pairs per whole minute (rounded down)."""
     pairs = _track_values(songs, "duration")
-    minute = F.floor(F.col("duration").cast("double") / F.lit(60.0)).cast("int")
+    minute = F.floor(F.col("duration").cast("double") / F.lit(60.0)).try_cast("int")
     return pairs.groupBy(minute.alias("minute")).agg(F.count(F.lit(1)).alias("n_tracks"))
 
 

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tonearm.functions.text import STOP_WORDS
 from tonearm.functions.values import present
 from tonearm.operators.ranking import top_k_per_group
-from tonearm.operators.similarity import jaccard_neighbours
 from tonearm.plans.catalogue import title_word_rows
 from tonearm.sources.typed import term_pairs
 
@@ -92,8 +91,14 @@ def title_words_per_genre(songs: DataFrame, terms: DataFrame, k: int = 3,
 
 
 def term_variant_report(terms: DataFrame) -> DataFrame:
-    """Tags spelled several ways that differ only by case or outer spaces."""
-    canonical = F.lower(F.regexp_replace("term", r"^\s+|\s+$", ""))
+    """Tags spelled several ways that differ only by case or outer white space.
+
+    Case is mapped one character at a time: whole strings would map a final
+    sigma differently, and a dotted capital I to two characters.
+    """
+    bare = F.regexp_replace("term", r"(?U)^\s+|\s+$", "")
+    letters = F.split(F.replace(bare, F.lit("\u0130"), F.lit("i")), "")
+    canonical = F.array_join(F.transform(letters, F.lower), "")
     return (terms.where(F.col("term").isNotNull())
                  .select(canonical.alias("canonical"), "term")
                  .where(F.col("canonical") != "")
@@ -121,9 +126,3 @@ def artist_term_lists(terms: DataFrame) -> DataFrame:
     """Each artist's distinct terms as one sorted list (binary order)."""
     return (term_holders(terms).groupBy("artist_id")
                                .agg(F.array_sort(F.collect_list("term")).alias("terms")))
-
-
-def approx_similar_artists(terms: DataFrame, k: int = 5) -> DataFrame:
-    """Each artist's k most similar artists by Jaccard overlap of term sets,
-    among candidates found by MinHash LSH (exact scores, approximate recall)."""
-    return jaccard_neighbours(term_holders(terms), "artist_id", "term", k)

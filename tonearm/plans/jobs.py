@@ -37,8 +37,10 @@ def terms_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _finish(query: str, result: DataFrame, out_dir: str | None, mode: str) -> DataFrame:
-    if out_dir is not None:
-        write_result(query, result, out_dir, mode)
+    """Write the result's folder of text lines under ``out_dir``, or a fresh
+    shared folder, and return the few rows that were written."""
+    result = result.persist()
+    write_result(query, result, out_dir or fresh_work_dir(result.sparkSession, query), mode)
     return result
 
 
@@ -315,30 +317,29 @@ def read_term_files(spark, folder):
 
 
 def load_songs_typed(spark, folder, out_dir=None, mode="errorifexists"):
-    """Every song row typed; with ``out_dir``, also writes the typed table
-    and the per-measure counts of invalid texts."""
+    """Write every song row typed, and the per-measure counts of invalid
+    texts, under ``out_dir`` or a fresh shared folder; returns the typed table."""
+    out_dir = (out_dir or fresh_work_dir(spark, "songs")).rstrip("/")
     raw = read_song_rows(spark, folder)
-    result = typed.load_songs_typed(raw)
-    if out_dir is not None:
-        write_table(result, f"{out_dir.rstrip('/')}/songs_typed", mode)
-        write_table(typed.invalid_measure_counts(raw).coalesce(1),
-                    f"{out_dir.rstrip('/')}/invalid_measure_counts", mode)
-    return result
+    path = write_table(typed.load_songs_typed(raw), f"{out_dir}/songs_typed", mode)
+    write_table(typed.invalid_measure_counts(raw).coalesce(1),
+                f"{out_dir}/invalid_measure_counts", mode)
+    return spark.read.parquet(path)
 
 
 def load_terms_clean(spark, folder, out_dir=None, mode="errorifexists"):
-    """Usable tag rows typed; with ``out_dir``, also writes the typed tag
-    table and a quarantine table of the unusable rows."""
+    """Write the usable tag rows typed, and a quarantine table of the others,
+    under ``out_dir`` or a fresh shared folder; returns the usable ones."""
+    out_dir = (out_dir or fresh_work_dir(spark, "terms")).rstrip("/")
     raw = terms_of(spark, folder)
-    result = typed.clean_terms(raw)
-    if out_dir is not None:
-        write_table(result, f"{out_dir.rstrip('/')}/terms_clean", mode)
-        write_table(typed.quarantined_terms(raw), f"{out_dir.rstrip('/')}/terms_quarantine", mode)
-    return result
+    path = write_table(typed.clean_terms(raw), f"{out_dir}/terms_clean", mode)
+    write_table(typed.quarantined_terms(raw), f"{out_dir}/terms_quarantine", mode)
+    return spark.read.parquet(path)
 
 
-def catalog_upsert(spark, folder, store_dir=None, per_merge=1):
-    """Merge the song deliveries, in order, into a stored current catalogue.
+def catalog_upsert(spark, folder, store_dir=None, per_merge=None):
+    """Merge the song deliveries into a stored current catalogue, all pending
+    ones in one pass unless ``per_merge`` limits their number.
 
     The store lives at ``store_dir`` (a fresh folder under the shared
     checkpoint root when not given); deliveries already merged there are
@@ -358,14 +359,28 @@ def catalog_report_run(spark, folder, out_dir=None, mode="errorifexists"):
                                        out_dir, mode=mode)
 
 
+def report_deliveries(spark, songs_dir, terms_dir, out_dir, mode="errorifexists"):
+    """The whole run over two folders of delivered text files, plain or gzip."""
+    return report.run_catalogue_report(
+        delimited.read_song_files(spark, songs_dir), delimited.read_term_files(spark, terms_dir),
+        out_dir, mode=mode)
+
+
+def delivered_files_report(spark, folder, out_dir=None, mode="errorifexists"):
+    """The whole run over the staged lines of delivered song and tag files."""
+    out_dir = out_dir or fresh_work_dir(spark, "delivered-report")
+    return report.run_catalogue_report(read_song_files(spark, folder), read_term_files(spark, folder),
+                                       out_dir, mode=mode)
+
+
 def result_text_export(spark, folder, out_dir=None, mode="errorifexists"):
-    """The text lines of all thirteen result folders; with ``out_dir``, each
-    folder is also written as one text file."""
-    results = report.catalogue_results(songs_of(spark, folder), terms_of(spark, folder))
-    if out_dir is not None:
-        for name, result in results.items():
-            write_result(name, result, out_dir, mode)
-    return report.text_export(results)
+    """Write all thirteen result folders under ``out_dir`` or a fresh shared
+    folder; returns the text lines that they hold."""
+    out_dir = out_dir or fresh_work_dir(spark, "catalogue-text")
+    songs = songs_of(spark, folder).select(*report.RUN_COLUMNS).persist()
+    results = report.catalogue_results(songs, terms_of(spark, folder))
+    return report.text_export({name: _finish(name, result, out_dir, mode)
+                               for name, result in results.items()})
 
 
 # ---- estimates and graphs --------------------------------------------------
@@ -380,11 +395,6 @@ def approx_common_title_words(spark, folder):
     return approx.approx_common_title_words(songs_of(spark, folder))
 
 
-def approx_similar_artists(spark, folder):
-    """Approximate five most similar artists by genre term overlap."""
-    return genres.approx_similar_artists(terms_of(spark, folder))
-
-
 def artist_album_components(spark, folder):
     """Groups of artists linked through shared album names."""
     return artists.artist_album_components(songs_of(spark, folder))

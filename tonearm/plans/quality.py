@@ -69,34 +69,23 @@ def duplicate_row_report(raw: DataFrame) -> DataFrame:
     """Per source file: rows, distinct rows, repeated rows, and rows whose
     track already arrived in an earlier file.
 
-    Distinct rows are counted without shuffling whole rows: each row gets a
-    96-bit fingerprint of all its columns and only (file, fingerprint)
-    counts are shuffled. A fingerprint seen once is one distinct row. Rows
-    whose fingerprint is seen more than once (repeats, or the rare
-    collision) are then compared column by column, so the count is exact;
-    they are selected with a size-checked broadcast of those fingerprints.
+    Rows of the same line of a file are copies of each other, so a file has as
+    many distinct rows as line numbers. Both counts only shuffle what one
+    grouping leaves of the narrow key columns.
     """
-    cols = raw.columns
-    keyed = raw.select(*cols, F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2"))
-    prints = keyed.groupBy("source_file", "_h1", "_h2").agg(F.count(F.lit(1)).alias("_c"))
-    per_file = prints.groupBy("source_file").agg(
-        F.sum("_c").alias("n_rows"), F.count_if(F.col("_c") == 1).alias("_once"))
-    shared = prints.where(F.col("_c") > 1).select("source_file", "_h1", "_h2")
-    repeated = (lookup_join(keyed, shared, ["source_file", "_h1", "_h2"], "left_semi")
-                .select(*cols).distinct()
-                .groupBy("source_file").agg(F.count(F.lit(1)).alias("_rep")))
-    first_file = (raw.where(present("track_id")).groupBy("track_id")
-                     .agg(F.min("source_file").alias("_first")))
-    known = (raw.where(present("track_id")).select("track_id", "source_file")
-                .join(first_file, "track_id")
-                .groupBy("source_file")
-                .agg(F.count_if(F.col("_first") < F.col("source_file")).alias("n_known_tracks")))
-    n_distinct = (F.col("_once") + F.coalesce("_rep", F.lit(0))).cast("bigint")
-    return (per_file.join(repeated, "source_file", "left").join(known, "source_file", "left")
-                    .select("source_file", "n_rows", n_distinct.alias("n_distinct"),
-                            (F.col("n_rows") - n_distinct).alias("n_repeated"),
-                            F.coalesce("n_known_tracks", F.lit(0)).cast("bigint")
-                            .alias("n_known_tracks")))
+    lines = raw.groupBy("source_file", "line_no").agg(F.count(F.lit(1)).alias("_rows"))
+    per_file = lines.groupBy("source_file").agg(
+        F.sum("_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
+    tracks = (raw.where(present("track_id")).groupBy("track_id", "source_file")
+                 .agg(F.count(F.lit(1)).alias("_rows")))
+    first = F.min("source_file").over(Window.partitionBy("track_id"))
+    known = (tracks.select("source_file", "_rows", first.alias("_first"))
+                   .where(F.col("_first") < F.col("source_file"))
+                   .groupBy("source_file").agg(F.sum("_rows").alias("n_known_tracks")))
+    return per_file.join(known, "source_file", "left").select(
+        "source_file", "n_rows", "n_distinct",
+        (F.col("n_rows") - F.col("n_distinct")).alias("n_repeated"),
+        F.coalesce("n_known_tracks", F.lit(0)).cast("bigint").alias("n_known_tracks"))
 
 
 def delivery_load_stats(raw: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from tonearm.sources.delimited import NoUsableTagRows
 from tonearm.sources.typed import typed_songs
 
 # Song columns the thirteen results read.
-_RUN_COLUMNS = (
+RUN_COLUMNS = (
     "track_id", "artist_id", "album", "title", "key", "duration", "loudness",
     "tempo", "key_confidence", "artist_familiarity", "artist_hotness", "song_hotness",
 )
@@ -110,8 +110,10 @@ def run_catalogue_report(songs_raw: DataFrame, terms: DataFrame, out_dir: str,
     except NoUsableTagRows:
         terms.unpersist()
         raise
-    songs = typed_songs(songs_raw).select(*_RUN_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    songs = typed_songs(songs_raw).select(*RUN_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     pairs = q.artist_hotness_pairs(songs).persist(StorageLevel.MEMORY_AND_DISK)
+    # Fill the caches once, before jobs that run side by side read them.
+    pairs.count()
     results = catalogue_results(songs, terms, k, bound, stop_words, pairs)
     kept = {name: result.persist(StorageLevel.MEMORY_AND_DISK)
             for name, result in results.items()}

@@ -35,8 +35,6 @@ USED_SONG_FIELDS = (
     "song_hotness",
 )
 
-SONG_FILE_HEADER = ";".join(SONG_FILE_FIELDS)
-
 
 class NoUsableTagRows(ValueError):
     """A non-empty tag delivery produced no row with an artist id and a term."""
@@ -106,44 +104,45 @@ def check_term_files(rows: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Physical lines of every file under ``path``, plain or compressed.
+    """(file_name, line_no, line) of the files under ``path``, plain or compressed.
 
-    Line numbers are not known when reading files directly, so ``line_no``
-    is NULL and headers are recognized by their content.
+    The first line of each file is its header, whatever it says, and has
+    ``line_no`` 1. The others, without empty lines, have no number: Spark
+    reads parts of a file side by side.
     """
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.lit(None).cast("bigint").alias("line_no"),
-        F.col("value").alias("line"))
+    name = F.col("_metadata.file_path").alias("file_name")
+    # A file's first part is read in order by one task, so its first line has
+    # the smallest row id there.
+    headers = (spark.read.text(path)
+                    .select(name, F.col("_metadata.file_block_start").alias("_start"), "value",
+                            F.monotonically_increasing_id().alias("_row"))
+                    .where("_start = 0").groupBy("file_name").agg(F.min_by("value", "_row").alias("line"))
+                    .select("file_name", F.lit(1).cast("bigint").alias("line_no"), "line"))
+    # The CSV reader skips each file's first line. Lines stay whole, as no
+    # text holds the separator.
+    body = (spark.read.schema("line string")
+                 .options(header=True, enforceSchema=True, sep="\u0001", quote="",
+                          maxCharsPerColumn=-1)
+                 .csv(path).select(name, F.lit(None).cast("bigint").alias("line_no"), "line")
+                 .where(F.col("line") != ""))
+    return headers.unionByName(body)
 
 
 def read_song_files(spark: SparkSession, path: str) -> DataFrame:
-    """Song rows of every delivered song file under ``path``.
-
-    The header line (the 26 field names) is skipped in each file.
-    """
-    lines = read_lines(spark, path)
-    text = _strip_cr(F.col("line"))
-    lines = (lines.where(text != F.lit(SONG_FILE_HEADER))
-                  .withColumn("line_no", F.lit(2).cast("bigint")))
-    return parse_song_lines(lines).withColumn("line_no", F.lit(None).cast("bigint"))
+    """Song rows of every delivered song file under ``path``."""
+    lines = read_lines(spark, path).where("line_no IS NULL")
+    return (parse_song_lines(lines.withColumn("line_no", F.lit(2).cast("bigint")))
+            .withColumn("line_no", F.lit(None).cast("bigint")))
 
 
 def read_term_files(spark: SparkSession, path: str, check: bool = True,
                     sep: str | None = None) -> DataFrame:
     """Tag rows of every delivered tag file under ``path``.
 
-    A file's header is its line starting with ``artist_id`` and a delimiter;
-    its delimiter is taken from there (or forced with ``sep``), and every
-    copy of the header is skipped.
+    A file's delimiter is the first ``,`` or ``;`` of its first line, or
+    ``sep``; later copies of that line are skipped.
     """
-    lines = read_lines(spark, path)
-    header_sep = "[,;]" if sep is None else _quote_regex(sep)
-    is_header = F.col("line").rlike(f"^artist_id{header_sep}")
-    headers = (lines.where(is_header).groupBy("file_name")
-                    .agg(F.min("line").alias("line"))
-                    .select("file_name", F.lit(1).cast("bigint").alias("line_no"), "line"))
-    body = lines.where(~is_header).withColumn("line_no", F.lit(2).cast("bigint"))
-    rows = parse_term_lines(headers.unionByName(body), sep).withColumn(
-        "line_no", F.lit(None).cast("bigint"))
+    lines = read_lines(spark, path).withColumn(
+        "line_no", F.coalesce("line_no", F.lit(2).cast("bigint")))
+    rows = parse_term_lines(lines, sep).withColumn("line_no", F.lit(None).cast("bigint"))
     return check_term_files(rows) if check else rows
