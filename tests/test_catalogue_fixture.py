@@ -106,13 +106,14 @@ def test_artist_name_variants(spark):
     assert got == [("A1", 2, ["Band, The", "The Band"])]
 
 
-def test_distinct_rows_survive_fingerprint_ties(spark):
+def test_distinct_rows_are_told_apart_by_line(spark):
     from tonearm.plans.quality import duplicate_row_report
-    # Invented rows: two rows that differ only by which column is null hash
-    # alike, and must still count as two; the third row is a copy.
-    rows = [("f1", "T1", None, "x"), ("f1", "T1", "x", None), ("f1", "T1", "x", None),
-            ("f2", "T1", "y", "z"), ("f2", "T2", "y", "z")]
-    raw = spark.createDataFrame(rows, "source_file string, track_id string, a string, b string")
+    # Invented rows: two rows differ only by which column is null and must
+    # count as two; the third row is a copy.
+    rows = [("f1", 2, "T1", None, "x"), ("f1", 3, "T1", "x", None), ("f1", 3, "T1", "x", None),
+            ("f2", 2, "T1", "y", "z"), ("f2", 3, "T2", "y", "z")]
+    raw = spark.createDataFrame(
+        rows, "source_file string, line_no long, track_id string, a string, b string")
     got = {r.source_file: (r.n_rows, r.n_distinct, r.n_repeated, r.n_known_tracks)
            for r in duplicate_row_report(raw).collect()}
     assert got == {"f1": (3, 2, 1, 0), "f2": (2, 2, 0, 1)}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 
@@ -19,11 +20,13 @@ BATCH = RANKINGS + PER_GROUP + ["prolific_artists_with_ties",
     "genre_mean_hotness", "artist_profile", "genre_track_counts", "song_quality_report",
     "conflicting_track_values", "duplicate_row_report", "late_row_report",
     "delivery_merge_report", "term_cooccurrence", "approx_distinct_counts",
-    "duration_quantiles_by_key", "approx_similar_artists", "genre_from_title_model"]
+    "duration_quantiles_by_key", "duplicate_recordings", "genre_from_title_model"]
 
 
 def _plan(spark, name: str) -> str:
-    df = getattr(jobs, name)(spark, sample("sf0.001"))
+    # The jobs return what they have written; the plan of interest is before that.
+    with mock.patch.object(jobs, "_finish", lambda query, result, *_: result):
+        df = getattr(jobs, name)(spark, sample("sf0.001"))
     return df._jdf.queryExecution().executedPlan().toString()
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonearm.ml import clusters, genre_words, hotness
 from tonearm.plans import (
-    approx, artists, catalogue, distributions, genres, quality, report, titles,
+    approx, artists, catalogue, distributions, genres, intake, quality, report, titles,
 )
-from tonearm.plans.upsert import CatalogueStore
+from tonearm.plans.upsert import CatalogueStore, latest_per_track
 from tonearm.session import fresh_work_dir
 from tonearm.sinks.results import write_result
 from tonearm.sinks.tables import write_table
@@ -38,10 +38,12 @@ def terms_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def _finish(query: str, result: DataFrame, out_dir: str | None, mode: str) -> DataFrame:
     """Write the result's folder of text lines under ``out_dir``, or a fresh
-    shared folder, and return the few rows that were written."""
-    result = result.persist()
-    write_result(query, result, out_dir or fresh_work_dir(result.sparkSession, query), mode)
-    return result
+    shared folder, and return what was written: one count, or the top few rows,
+    computed once."""
+    spark = result.sparkSession
+    found = spark.createDataFrame(result.collect(), result.schema)
+    write_result(query, found, out_dir or fresh_work_dir(spark, query), mode)
+    return found
 
 
 # ---- the thirteen catalogue results ----------------------------------------
@@ -316,6 +318,23 @@ def read_term_files(spark, folder):
     return delimited.check_term_files(delimited.parse_term_lines(read_term_lines(spark, folder)))
 
 
+def song_file_intake(spark, folder, out_dir=None, mode="errorifexists"):
+    """Write the good lines of delivered song files as typed rows, and the bad
+    ones with a reason, under ``out_dir`` or a fresh shared folder; returns the
+    number of lines of each fate per file."""
+    out_dir = (out_dir or fresh_work_dir(spark, "intake")).rstrip("/")
+    judged = intake.judged_lines(read_song_lines(spark, folder))
+    write_table(intake.loaded_songs(judged), f"{out_dir}/songs", mode)
+    write_table(intake.quarantined_lines(judged), f"{out_dir}/quarantine", mode)
+    return intake.intake_counts(judged)
+
+
+def duplicate_recordings(spark, folder):
+    """Recordings filed under several track ids of an artist."""
+    songs = typed.load_songs_typed(read_song_rows(spark, folder))
+    return intake.duplicate_recordings(latest_per_track(songs))
+
+
 def load_songs_typed(spark, folder, out_dir=None, mode="errorifexists"):
     """Write every song row typed, and the per-measure counts of invalid
     texts, under ``out_dir`` or a fresh shared folder; returns the typed table."""
@@ -379,8 +398,9 @@ def result_text_export(spark, folder, out_dir=None, mode="errorifexists"):
     out_dir = out_dir or fresh_work_dir(spark, "catalogue-text")
     songs = songs_of(spark, folder).select(*report.RUN_COLUMNS).persist()
     results = report.catalogue_results(songs, terms_of(spark, folder))
-    return report.text_export({name: _finish(name, result, out_dir, mode)
-                               for name, result in results.items()})
+    written = {name: _finish(name, result, out_dir, mode) for name, result in results.items()}
+    songs.unpersist()
+    return report.text_export(written)
 
 
 # ---- estimates and graphs --------------------------------------------------

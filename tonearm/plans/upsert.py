@@ -29,8 +29,8 @@ _ORDER = ("updated_at", "source_file", "line_no")
 def latest_per_track(typed: DataFrame, columns=TYPED_SONG_COLUMNS) -> DataFrame:
     """The newest version of each present track id among ``typed`` rows.
 
-    A hash aggregate with a partial phase keyed by track id; each task keeps
-    one candidate per track before the shuffle.
+    An aggregation with a partial phase: each task sorts its rows by track id
+    and keeps one candidate per track before the shuffle.
     """
     cols = list(columns)
     best = F.max_by(F.struct(*cols), F.struct(*[F.col(c) for c in _ORDER]))
