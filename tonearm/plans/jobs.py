@@ -41,7 +41,7 @@ def _finish(query: str, result: DataFrame, out_dir: str | None, mode: str) -> Da
     shared folder, and return what was written: one count, or the top few rows,
     computed once."""
     spark = result.sparkSession
-    found = spark.createDataFrame(result.collect(), result.schema)
+    found = spark.createDataFrame(result.toArrow(), result.schema)
     write_result(query, found, out_dir or fresh_work_dir(spark, query), mode)
     return found
 

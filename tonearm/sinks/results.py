@@ -67,7 +67,7 @@ def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> Non
 
     Result folders hold at most a handful of lines, so one task writes them.
     """
-    (lines.repartition(1).sortWithinPartitions("line_no").select("text")
+    (lines.coalesce(1).sortWithinPartitions("line_no").select("text")
           .write.mode(mode).text(path))
 
 
