@@ -2,12 +2,13 @@
 
 Jobs that write intermediate tables or results without an explicit output
 path put them under the cluster's shared checkpoint folder
-(``spark.checkpoint.dir``), which every executor can reach. Nothing is ever
-written to a machine-local temporary folder.
+(``spark.checkpoint.dir``), which every executor can reach. A machine-local
+temporary folder only serves sessions that run in one process.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,12 +54,17 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and work tables.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder
-    when that was set programmatically). Raises when neither is set, since a
-    local fallback would break on a cluster.
+    when that was set programmatically). When neither is set, a session that
+    runs in one process gets a new temporary folder; on a cluster that would
+    break, so there an error is raised.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    master = spark.sparkContext.master
+    if not root and (master == "local" or master.startswith("local[")):
+        root = tempfile.mkdtemp(prefix="tonearm-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by "
