@@ -14,14 +14,19 @@ threshold; documents joined by links, directly or over others, form a group.
    sets of up to about 170 shingles always meet. For larger sets a band agrees
    with a chance of at least similarity ** ROWS, so that at 0.8 a link is
    missed less than once in 10**8 and at 0.85 less than once in 10**11.
-3. Each cell is packed into an R-tree of its points. Pairs of boxes, then of
+3. A point is first compared with one other only: the smallest id that it
+   shares most of its cells with. This joins large families of copies at a cost
+   that grows with their size, not its square. From here on, cells and pairs
+   within one group are left out.
+4. Each cell is packed into an R-tree of its points. Pairs of boxes, then of
    points, whose bound on the overlap is too low for a link are dropped.
-   Cells over ``CELL_ROWS`` points are cut into blocks, and each pair of
-   blocks is a cell of its own, so no task holds an unbounded group.
-4. Surviving pairs are verified on the whole texts. At first each point is
-   only paired with its cell's best-connected survivor: within a family of
-   copies these few links do. Then all surviving pairs between points that are
-   still in different groups are verified, so no link between groups is lost.
+   Cells over ``CELL_ROWS`` points are cut into blocks, and pairs of blocks are
+   cells of their own, so no task holds an unbounded group. Blocks of the
+   cell's largest group are not paired with each other.
+5. Surviving pairs are verified on the whole texts. At first each point is
+   only paired with its cell's best-connected survivor. Then all surviving
+   pairs between points that are still in different groups are verified, so no
+   link between groups is lost.
 
 A tree over the whole corpus can't prune on its own: two unrelated documents
 differ by a little in every group, so the boxes overlap everywhere. The cells
@@ -213,11 +218,28 @@ def _cell_pairs(percent: int, every: bool):
 
 
 def _candidates(keyed: DataFrame, points: DataFrame, percent: int, every: bool) -> DataFrame:
-    """Pairs (a, b, left_over) from the cells; ``keyed``: key, id, group, key_rows."""
-    n_blocks = F.ceil(F.col("key_rows") / F.lit(CELL_ROWS)).cast("int")
-    blocked = (keyed.withColumn("blocks", n_blocks)
-                    .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-                    .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    """Pairs (a, b, left_over) of different groups from the cells; ``keyed``: key, id, group."""
+    counts = keyed.groupBy("key", "group").agg(F.count("*").alias("rows"))
+    sizes = counts.groupBy("key").agg(
+        F.sum("rows").alias("key_rows"), F.max(F.struct("rows", "group")).alias("main"))
+    sizes = sizes.where("key_rows > main.rows")  # cells of one group have no such pairs
+
+    def n_blocks(rows):
+        return F.ceil(rows / F.lit(CELL_ROWS)).cast("int")
+
+    # In a large cell, the first blocks hold the smaller groups and meet all
+    # blocks; those of the largest group only meet the first ones.
+    whole = F.col("key_rows") <= CELL_ROWS
+    in_main = ~whole & (F.col("group") == F.col("main.group"))
+    rest = F.when(whole, 1).otherwise(n_blocks(F.col("key_rows") - F.col("main.rows")))
+    both = F.when(whole, 1).otherwise(F.col("rest") + n_blocks(F.col("main.rows")))
+    place = F.xxhash64("id")
+    blocked = (keyed.join(sizes, "key").withColumn("rest", rest).withColumn("blocks", both)
+                    .withColumn("block", F.when(in_main, F.col("rest") + F.pmod(
+                        place, F.col("blocks") - F.col("rest"))).otherwise(
+                        F.pmod(place, F.col("rest"))).cast("int"))
+                    .withColumn("other", F.explode(F.sequence(
+                        F.lit(0), F.when(in_main, F.col("rest")).otherwise(F.col("blocks")) - 1))))
     low, high = F.least("block", "other"), F.greatest("block", "other")
     cells = (blocked.withColumn("cell", F.xxhash64("key", low, high))
                     .withColumn("crossed", low != high)
@@ -227,6 +249,20 @@ def _candidates(keyed: DataFrame, points: DataFrame, percent: int, every: bool)
     return dealt.mapInArrow(_cell_pairs(percent, every), _PAIRS)
 
 
+def _closest_hubs(keyed: DataFrame) -> DataFrame:
+    """Pairs (a, b): each point and the smallest id of most of its cells.
+
+    Points that share less than a quarter of their ``n_keys`` cells with it
+    hardly ever link and are left to the trees.
+    """
+    hubs = keyed.groupBy("key").agg(F.min("id").alias("hub"))
+    shared = (keyed.join(hubs, "key").where("hub < id").groupBy("id", "hub")
+                   .agg(F.count("*").alias("cells"), F.first("n_keys").alias("n_keys"))
+                   .where("4 * cells >= n_keys"))
+    best = F.max_by("hub", F.struct("cells", -F.col("hub")))
+    return shared.groupBy("id").agg(best.alias("a")).select("a", F.col("id").alias("b"))
+
+
 def _linked(width: int, percent: int):
     """Batches of (a, b, text_a, text_b) to the pairs that link."""
 
@@ -287,23 +323,26 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     classes = settled(filled.groupBy(*same).agg(F.min("row_id").alias("id")), "shingle-classes")
     chosen = (filled.withColumnRenamed("row_id", "id").join(classes, [*same, "id"], "left_semi")
                     .dropDuplicates(["id"]))
-    keyed = chosen.select("id", F.explode("keys").alias("key"))
+    keyed = chosen.select("id", F.size("keys").alias("n_keys"), F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("key_rows")).where("key_rows > 1")
-    keyed = settled(keyed.join(shared, "key"), "shingle-keys")
+    keyed = settled(keyed.join(shared.select("key"), "key"), "shingle-keys")
     texts = rows.where("row_id IS NOT NULL").withColumnRenamed("row_id", "id")
-
-    first = settled(_candidates(keyed.withColumn("group", F.col("id")), chosen, percent, False)
-                    .groupBy("a", "b").agg(F.max("left_over").alias("left_over")), "shingle-pairs")
-    links = settled(_verified(first, texts, width, percent), "shingle-links")
     nodes = classes.select("id").distinct()
+
+    near = settled(_closest_hubs(keyed), "shingle-pairs")
+    links = settled(_verified(near, texts, width, percent), "shingle-links")
     groups = settled(groups_of_pairs(nodes, links), "shingle-groups")
 
+    cells = keyed.select("key", "id").join(groups, "id")
+    first = settled(_candidates(cells, chosen, percent, False)
+                    .groupBy("a", "b").agg(F.max("left_over").alias("left_over")), "shingle-pairs")
+    if first.limit(1).count():
+        links = links.union(settled(_verified(first, texts, width, percent), "shingle-links"))
+        groups = settled(groups_of_pairs(nodes, links), "shingle-groups")
+
     open_ids = first.where("left_over").select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    spread = (keyed.join(open_ids, "id", "left_semi").join(groups, "id"))
-    mixed_keys = (spread.groupBy("key").agg(F.min("group").alias("lo"), F.max("group").alias("hi"))
-                        .where("lo < hi").select("key"))
-    again = spread.join(mixed_keys, "key", "left_semi")
-    second = settled(_candidates(again, chosen, percent, True).select("a", "b").distinct()
+    spread = keyed.select("key", "id").join(open_ids, "id", "left_semi").join(groups, "id")
+    second = settled(_candidates(spread, chosen, percent, True).select("a", "b").distinct()
                      .join(first, ["a", "b"], "left_anti"), "shingle-pairs")
     if second.limit(1).count():
         more = _verified(second, texts, width, percent)
