@@ -39,6 +39,7 @@ def count_distinct_by(df: DataFrame, key: str | list[str], value: str,
               .groupBy(*keys).agg(F.count(F.lit(1)).alias(name)))
 
 
-def mean_by(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    """Double-precision mean of ``value`` per key."""
-    return df.groupBy(key).agg(F.avg(F.col(value).cast("double")).alias(name))
+def mean_by(df: DataFrame, key: str, value: str, rows_name: str, name: str) -> DataFrame:
+    """Rows and double-precision mean of ``value`` per key."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias(rows_name),
+                               F.avg(F.col(value).cast("double")).alias(name))

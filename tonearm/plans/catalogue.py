@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from tonearm.functions.text import STOP_WORDS, title_words
 from tonearm.functions.values import present
-from tonearm.operators.aggregates import count_by, count_distinct, count_distinct_by
+from tonearm.operators.aggregates import (count_by, count_distinct, count_distinct_by,
+                                           distinct_pairs)
 from tonearm.operators.filters import above_threshold
 from tonearm.operators.ranking import top_k
 from tonearm.operators.weighted_join import weighted_group_mean
@@ -56,8 +57,7 @@ def distinct_albums(songs: DataFrame) -> DataFrame:
 
 def measure_pairs(songs: DataFrame, key: str, value: str) -> DataFrame:
     """Distinct (key, value) pairs with a present key and a valid value."""
-    return (songs.where(present(key) & F.col(value).isNotNull())
-                 .select(key, value).distinct())
+    return distinct_pairs(songs.where(present(key) & F.col(value).isNotNull()), key, value)
 
 
 def rank_measure(songs: DataFrame, key: str, value: str, k: int = DEFAULT_K) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.functions.values import known_year, present
-from tonearm.operators.aggregates import count_distinct_by
+from tonearm.operators.aggregates import count_distinct_by, mean_by
 
 # Rank accuracy of the approximate quantiles: a returned value's rank lies
 # within about n / QUANTILE_ACCURACY of the requested rank.
@@ -46,9 +46,7 @@ def duration_histogram(songs: DataFrame) -> DataFrame:
 def loudness_by_key(songs: DataFrame) -> DataFrame:
     """Per key text: distinct (track, key, loudness) triples and mean loudness."""
     triples = _track_values(songs.where(present("key")), "loudness", "key")
-    return triples.groupBy("key").agg(
-        F.count(F.lit(1)).alias("n_tracks"),
-        F.avg(F.col("loudness").cast("double")).alias("mean_loudness"))
+    return mean_by(triples, "key", "loudness", "n_tracks", "mean_loudness")
 
 
 def mode_key_counts(songs: DataFrame) -> DataFrame:
@@ -80,6 +78,4 @@ def yearly_hotness(songs: DataFrame) -> DataFrame:
     pairs = (songs.where(present("track_id") & F.col("song_hotness").isNotNull())
                   .select(known_year("year").alias("year"), "track_id", "song_hotness")
                   .where(F.col("year").isNotNull()).distinct())
-    return pairs.groupBy("year").agg(
-        F.count(F.lit(1)).alias("n_tracks"),
-        F.avg(F.col("song_hotness").cast("double")).alias("mean_song_hotness"))
+    return mean_by(pairs, "year", "song_hotness", "n_tracks", "mean_song_hotness")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tonearm.functions.text import STOP_WORDS
 from tonearm.functions.values import present
+from tonearm.operators.aggregates import distinct_pairs
 from tonearm.operators.ranking import top_k_per_group
 from tonearm.plans.catalogue import title_word_rows
 from tonearm.sources.typed import term_pairs
@@ -26,7 +27,7 @@ from tonearm.sources.typed import term_pairs
 
 def term_holders(terms: DataFrame) -> DataFrame:
     """Distinct (artist_id, term) pairs of usable tag rows."""
-    return term_pairs(terms).distinct()
+    return distinct_pairs(term_pairs(terms), "artist_id", "term")
 
 
 def genre_artist_counts(terms: DataFrame) -> DataFrame:
