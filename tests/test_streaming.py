@@ -62,11 +62,22 @@ def test_distinct_counts_and_latest_hotness(spark, scratch):
         catalogue.distinct_albums(songs).first()[0])
     running.start_artist_latest_hotness(stream, f"{scratch}/ah", f"{scratch}/c2").awaitTermination()
     latest = {r.artist_id: r.artist_hotness for r in
-              running.read_result(spark, f"{scratch}/ah").collect()}
+              running.read_keyed_result(spark, f"{scratch}/ah").collect()}
     assert latest["A1"] == 1.0  # the late 0.01 row never replaces the newer value
     assert set(latest) == {"A1", "A2", "A3", "A5", "A6", "A7"}
 
 
+def test_word_counts_replace_only_changed_words_over_a_restart(spark, scratch):
+    raw = _deliveries(spark)
+    src, out, ckpt = (os.path.join(scratch, p) for p in ("src", "words", "ckpt"))
+    for delivery in ("d1", "d2"):
+        _land(raw, src, delivery)
+        running.start_title_word_counts(read_song_stream(spark, src), out, ckpt).awaitTermination()
+    got = {r.word: r.n_occurrences for r in running.read_keyed_result(spark, out).collect()}
+    batch = catalogue.title_word_counts(typed_songs(raw)).collect()
+    assert got and got == {r.word: r.n_occurrences for r in batch}
+
+
 def test_ingest_appends_each_row_once(spark, scratch):
     raw = _deliveries(spark)
     src, table, ckpt = (os.path.join(scratch, p) for p in ("src", "t", "c"))

@@ -5,8 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.conftest import sample
 from tonearm.plans.upsert import CatalogueStore, latest_per_track
+from tonearm.sinks.keyed import KeyedTable
 from tonearm.sources.tables import read_song_rows
 from tonearm.sources.typed import load_songs_typed
 
@@ -42,15 +46,16 @@ def test_per_delivery_merges_equal_one_merge_and_are_idempotent(spark, scratch):
     typed = load_songs_typed(read_song_rows(spark, sample("sf0.01")))
     one_shot = _rows(latest_per_track(typed))
     store = CatalogueStore(spark, os.path.join(scratch, "store"))
-    files = sorted(r.source_file for r in typed.select("source_file").distinct().collect())
-    store.merge(typed, files[:1])  # a run that stopped after the first delivery
+    files = typed.select(F.col("source_file").alias("_delivery")).distinct()
+    first = files.orderBy("_delivery").limit(1)
+    store.merge(typed, first)  # a run that stopped after the first delivery
     resumed = CatalogueStore(spark, os.path.join(scratch, "store"))
-    assert resumed.merged_deliveries() == {files[0]}
+    assert resumed.merged_deliveries().collect() == first.collect()
     assert _rows(resumed.apply(typed)) == one_shot
     version = resumed.current_version()
     assert _rows(resumed.apply(typed)) == one_shot
     assert resumed.current_version() == version
-    resumed.merge(typed, files[:1])  # re-applying a merged delivery changes nothing
+    resumed.merge(typed, first)  # re-applying a merged delivery changes nothing
     assert _rows(resumed.current()) == one_shot
 
 
@@ -62,3 +67,33 @@ def test_rerunning_the_job_resumes_and_changes_nothing(spark, scratch):
     again = _rows(jobs.catalog_upsert(spark, sample("odd"), store_dir=store))
     assert again == first
     assert CatalogueStore(spark, store).current_version() == version
+
+
+def test_a_merge_rewrites_only_the_parts_of_its_keys(spark, scratch):
+    table = KeyedTable(spark, os.path.join(scratch, "table"), ["k"], n_parts=16)
+    assert table.read() is None and table.version() is None
+    table.merge(spark.range(100).selectExpr("id AS k", "'old' AS v"), 1)
+    change = spark.createDataFrame([(7, "new"), (200, "new")], "k long, v string")
+    table.merge(change, 2)
+    table.merge(change, 2)  # a retry
+    expected = {i: "old" for i in range(100)} | {7: "new", 200: "new"}
+    assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
+    assert table.read(before=2).where("v = 'new'").count() == 0
+    assert all(len(r.parts) <= 2 for r in table.commits().where("version = 2").collect())
+    table.merge(change.limit(0), 3)
+    assert table.version() == 3 and table.read().count() == 101
+
+
+def test_a_merge_that_stopped_before_its_commit_is_done_again(spark, scratch, monkeypatch):
+    typed = load_songs_typed(read_song_rows(spark, sample("odd")))
+    store = CatalogueStore(spark, os.path.join(scratch, "store"))
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(store.table, "merge", stop)
+        with pytest.raises(RuntimeError):
+            store.apply(typed, None)
+    assert store.merged_deliveries().count() == 0
+    assert _rows(store.apply(typed, None)) == _rows(latest_per_track(typed))

@@ -6,21 +6,22 @@ greater line number. A late row (older event time in a later delivery)
 never replaces a newer one, so merging is order-independent and merging a
 delivery twice changes nothing.
 
-Storage: each merge writes a complete new version of the catalogue under
-``<root>/versions/<n>`` and then appends the merged delivery names to
-``<root>/merged`` (one small row per delivery). The current version is the
-highest one recorded there, so a merge interrupted before its log entry is
-simply redone on the next run, and a restart resumes with the first
-delivery not yet recorded.
+Storage: a table keyed by track id (``sinks.keyed.KeyedTable``), of which a
+merge rewrites only the parts that its tracks fall in. The names of the merged
+deliveries are kept beside it under ``<root>/merged`` and count once the merge
+is committed, so a merge interrupted before that is simply redone on the next
+run, and a restart resumes with the first delivery not yet merged.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tonearm.functions.values import present
+from tonearm.operators.joins import lookup_join
+from tonearm.sinks.keyed import KeyedTable, new_folder
+from tonearm.sinks.tables import settled
 from tonearm.sources.typed import TYPED_SONG_COLUMNS
 
 _ORDER = ("updated_at", "source_file", "line_no")
@@ -38,69 +39,60 @@ def latest_per_track(typed: DataFrame, columns=TYPED_SONG_COLUMNS) -> DataFrame:
                  .agg(best.alias("_row")).select(*[F.col("_row")[c].alias(c) for c in cols]))
 
 
+def _delivery(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``_delivery``, the file they came in; rows without one are a delivery too."""
+    return rows.withColumn("_delivery", F.coalesce("source_file", F.lit("")))
+
+
 class CatalogueStore:
     """The stored catalogue at ``root`` and its log of merged deliveries."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    @property
-    def _log_path(self) -> str:
-        return f"{self.root}/merged"
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/versions/{version:08d}"
-
-    def merged_log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self._log_path)
-        except AnalysisException:
-            return None
+        self.table = KeyedTable(spark, f"{self.root}/tracks", ["track_id"])
 
     def current_version(self) -> int:
-        log = self.merged_log()
-        if log is None:
-            return 0
-        top = log.agg(F.max("version")).first()[0]
-        return int(top or 0)
+        return self.table.version() or 0
 
-    def merged_deliveries(self) -> set[str]:
-        """Names of the deliveries already merged (one row per delivery)."""
-        log = self.merged_log()
-        return set() if log is None else {r.source_file for r in log.select("source_file").collect()}
+    def merged_deliveries(self) -> DataFrame:
+        """``_delivery``, the names of the deliveries already merged."""
+        commits = self.table.commits()
+        if commits is None:
+            return self.spark.createDataFrame([], "_delivery string")
+        log = self.spark.read.parquet(f"{self.root}/merged")
+        return log.join(commits, "folder", "left_semi").select("_delivery").distinct()
 
     def current(self) -> DataFrame | None:
-        version = self.current_version()
-        if version == 0:
-            return None
-        return self.spark.read.parquet(self._version_path(version))
+        return self.table.read()
 
-    def merge(self, deliveries: DataFrame, names: list[str]) -> int:
-        """Merge the typed rows of the deliveries ``names`` as one new version."""
+    def merge(self, deliveries: DataFrame, names: DataFrame) -> int:
+        """Merge the typed rows of the deliveries in ``names`` (``_delivery``) as one new version."""
         version = self.current_version() + 1
-        incoming = deliveries.where(F.col("source_file").isin(names))
-        current = self.current()
-        pool = incoming if current is None else current.unionByName(incoming)
-        latest_per_track(pool).write.mode("overwrite").parquet(self._version_path(version))
-        entries = self.spark.createDataFrame(
-            [(n, version) for n in names], "source_file string, version int")
-        entries.write.mode("append").parquet(self._log_path)
+        folder = new_folder(version)
+        names.select("_delivery", F.lit(folder).alias("folder")).write.mode("append").parquet(
+            f"{self.root}/merged")
+        incoming = lookup_join(_delivery(deliveries), names, "_delivery", "left_semi")
+        self.table.merge(latest_per_track(incoming), version, folder,
+                         lambda stored, arriving: latest_per_track(stored.unionByName(arriving)))
         return version
 
     def apply(self, deliveries: DataFrame, per_merge: int | None = 1) -> DataFrame:
         """Merge every delivery of ``deliveries`` not merged yet, in order.
 
         ``per_merge`` deliveries go into each new version (all pending ones
-        when None). Returns the current catalogue.
+        when None). Each merge reads ``deliveries`` once. Returns the current
+        catalogue.
         """
-        done = self.merged_deliveries()
-        names = sorted(r.source_file for r in
-                       deliveries.select("source_file").distinct().collect()
-                       if r.source_file not in done)
-        step = per_merge or max(len(names), 1)
-        for start in range(0, len(names), step):
-            self.merge(deliveries, names[start:start + step])
+        names = settled(_delivery(deliveries).select("_delivery").distinct(), "delivery-names")
+        while True:
+            pending = names.join(self.merged_deliveries(), "_delivery", "left_anti")
+            if per_merge:
+                pending = pending.orderBy("_delivery").limit(per_merge)
+            pending = settled(pending, "pending-deliveries")
+            if not pending.limit(1).count():
+                break
+            self.merge(deliveries, pending)
         current = self.current()
         if current is None:
             return deliveries.limit(0).select(*TYPED_SONG_COLUMNS)

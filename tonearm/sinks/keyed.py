@@ -1,0 +1,104 @@
+"""Tables with one row per key, of which a merge rewrites only the touched parts.
+
+Rows are dealt to parts by a hash of their key. A merge reads the parts that
+the arriving keys fall in, and writes them to a folder of its own. One row
+added to ``<root>/_commits`` then makes these parts the current ones; the
+others stay where they are. Readers never see a half-written merge, and one
+that stopped before its commit leaves no trace in the table. Merging a version
+again (a retried micro-batch) starts from the versions before it. Folders that
+no current part lies in are kept; they are the table's history.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
+
+from tonearm.sinks.tables import settled
+
+_PART = "_part"
+_COMMIT = "version long, folder string, parts array<int>, n_parts int, columns string"
+
+
+class KeyedTable:
+    """The table at ``root`` with the key columns ``keys``.
+
+    ``n_parts`` counts for a new table only; a stored one keeps its own.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], n_parts: int = 16):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = keys
+        self.n_parts = n_parts
+
+    def commits(self, before: int | None = None) -> DataFrame | None:
+        """One row per merge (below version ``before`` when given)."""
+        try:
+            found = self.spark.read.parquet(f"{self.root}/_commits")
+        except AnalysisException:
+            return None
+        return found if before is None else found.where(F.col("version") < before)
+
+    def _newest(self, before: int | None = None):
+        commits = self.commits(before)
+        return commits and commits.orderBy(F.desc("version"), F.desc("folder")).first()
+
+    def version(self) -> int | None:
+        """The newest committed version, or None for a new table."""
+        newest = self._newest()
+        return newest and newest["version"]
+
+    def read(self, before: int | None = None, parts: list[int] | None = None) -> DataFrame | None:
+        """The table, or some ``parts`` of it, as of the versions below ``before``."""
+        newest = self._newest(before)
+        if newest is None:
+            return None
+        columns = T.StructType.fromJson(json.loads(newest["columns"]))
+        places = (self.commits(before).select("version", "folder", F.explode("parts").alias("part"))
+                      .groupBy("part").agg(F.max(F.struct("version", "folder")).alias("at")))
+        if parts is not None:
+            places = places.where(F.col("part").isin(parts))
+        # One path per part, so ``n_parts`` rows at most.
+        paths = [f"{self.root}/{r['at']['folder']}/{_PART}={r['part']}" for r in places.collect()]
+        if not paths:
+            return self.spark.createDataFrame([], columns)
+        return self.spark.read.schema(columns).parquet(*paths)
+
+    def merge(self, rows: DataFrame, version: int, folder: str | None = None,
+              combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> None:
+        """Commit ``rows``, one per key, as ``version``.
+
+        They replace stored rows with their keys, unless ``combine`` makes one
+        row per key of the stored and the arriving ones. ``folder`` names the
+        merge's folder under ``root``; it must be new.
+        """
+        newest = self._newest(before=version)
+        n_parts = newest["n_parts"] if newest else self.n_parts
+        folder = folder or new_folder(version)
+        part = F.pmod(F.xxhash64(*self.keys), F.lit(n_parts)).cast("int").alias(_PART)
+        columns = rows.schema.json()
+        arriving = settled(rows.select("*", part), "arriving-rows")
+        touched = sorted(r[0] for r in arriving.select(_PART).distinct().collect())
+        arriving = arriving.drop(_PART)
+        if touched:
+            stored = self.read(before=version, parts=touched)
+            merged = arriving if stored is None else (combine or self._replaced)(stored, arriving)
+            (merged.select("*", part).hint("rebalance", _PART)
+                   .write.partitionBy(_PART).parquet(f"{self.root}/{folder}"))
+        entry = self.spark.createDataFrame([(version, folder, touched, n_parts, columns)], _COMMIT)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+
+    def _replaced(self, stored: DataFrame, arriving: DataFrame) -> DataFrame:
+        return stored.join(arriving.select(*self.keys), self.keys, "left_anti").unionByName(arriving)
+
+
+def new_folder(version: int) -> str:
+    """A folder name for one merge that no other merge has."""
+    return f"v{version:012d}-{uuid.uuid4().hex[:12]}"

@@ -48,13 +48,3 @@ class SnapshotTable:
         """A committed version (the newest by default), or None if none."""
         version = self.latest() if version is None else version
         return None if version is None else self.spark.read.parquet(self._path(version))
-
-    def upsert(self, changes: DataFrame, keys: list[str], version: int) -> None:
-        """Commit the previous version with ``changes`` replacing rows by key."""
-        previous = self.latest(before=version)
-        if previous is None:
-            merged = changes
-        else:
-            kept = self.read(previous).join(changes.select(*keys), keys, "left_anti")
-            merged = kept.unionByName(changes)
-        self.commit(merged, version)

@@ -7,8 +7,10 @@ state live in the checkpoint folder, so a query restarted after a stop
 resumes after the last committed micro-batch: no row is lost or counted
 twice. After each micro-batch the result folder gets a new committed
 version (``sinks.snapshots.SnapshotTable``); ``read_result`` returns the
-newest. Once every row has arrived, each result equals its batch query over
-the whole table.
+newest. Results that grow with the input, such as word counts, are keyed
+tables (``sinks.keyed.KeyedTable``) in which a micro-batch only replaces the
+rows that changed; ``read_keyed_result`` returns those. Once every row has
+arrived, each result equals its batch query over the whole table.
 
 State is kept by Spark's own stateful operators: counts per key, and the
 keys already seen for distinct counts. ``trigger`` defaults to processing
@@ -28,6 +30,7 @@ from tonearm.functions.values import present
 from tonearm.operators.joins import lookup_join
 from tonearm.operators.ranking import top_k
 from tonearm.plans import catalogue
+from tonearm.sinks.keyed import KeyedTable
 from tonearm.sinks.snapshots import SnapshotTable
 from tonearm.sources.typed import load_songs_typed, typed_songs
 
@@ -51,6 +54,18 @@ def _publish(result_path: str, shape=None):
     return on_batch
 
 
+def _upsert(table_path: str, key: str):
+    """A micro-batch handler that replaces the rows of the batch's keys."""
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        KeyedTable(batch.sparkSession, table_path, [key]).merge(batch, batch_id)
+    return on_batch
+
+
+def read_keyed_result(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """All rows of a running result that is kept by key."""
+    return KeyedTable(spark, table_path, []).read()
+
+
 def read_result(spark: SparkSession, result_path: str) -> DataFrame | None:
     """The newest committed version of a running result."""
     return SnapshotTable(spark, result_path).read()
@@ -80,9 +95,9 @@ def start_key_counts(stream: DataFrame, result_path: str, checkpoint: str,
 def start_title_word_counts(stream: DataFrame, result_path: str, checkpoint: str,
                             stop_words=STOP_WORDS, trigger=None,
                             name: str | None = None) -> StreamingQuery:
-    """Running occurrences of every title word outside the stop list."""
+    """Running occurrences of every title word outside the stop list, by word."""
     counts = catalogue.title_word_counts(typed_songs(stream), stop_words)
-    return _start(counts, "complete", checkpoint, _publish(result_path), trigger, name)
+    return _start(counts, "update", checkpoint, _upsert(result_path, "word"), trigger, name)
 
 
 def start_top_title_words(stream: DataFrame, result_path: str, checkpoint: str,
@@ -181,10 +196,7 @@ def start_artist_latest_hotness(stream: DataFrame, table_path: str, checkpoint:
     latest = (songs.groupBy("artist_id")
                    .agg(F.max_by(F.struct("artist_hotness", "updated_at"), order).alias("_v"))
                    .select("artist_id", "_v.artist_hotness", "_v.updated_at"))
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        SnapshotTable(batch.sparkSession, table_path).upsert(batch, ["artist_id"], batch_id)
-    return _start(latest, "update", checkpoint, on_batch, trigger, name)
+    return _start(latest, "update", checkpoint, _upsert(table_path, "artist_id"), trigger, name)
 
 
 def start_late_row_alerts(stream: DataFrame, alerts_path: str, checkpoint: str,
