@@ -33,7 +33,11 @@ def line_cleaning(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group with five-word shingles at least 80% alike."""
+    """One document of each group with five-word shingles at least 80% alike.
+
+    The smallest id stays. Rows that share an id are one document and stay or go
+    together; documents without an id or without words stay.
+    """
     groups = shingle_join.near_duplicate_groups(docs, width=5, percent=80)
     copies = groups.where("component_id <> doc_id").select("doc_id")
     return lookup_join(docs, copies, "doc_id", "left_anti").select(docs.columns)
