@@ -149,6 +149,27 @@ def test_licences_found_by_phrase_and_by_template(spark):
     assert got[5][5] == got[6][5] == ""
 
 
+def labels_of(spark, texts: list[str]) -> list[str]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.labels for r in licenses.find_licenses(docs).orderBy("doc_id").collect()]
+
+
+def test_every_licence_of_a_line_is_found(spark):
+    # Notices made up for the test.
+    apache, mit = "Licensed under the Apache License, Version 2.0", "Released under the MIT License."
+    gpl = "This work is licensed under the GNU General Public License, version "
+    lgpl = gpl.replace("General", "Lesser General")
+    texts = {f"{apache} or the MIT license": "apache-2.0,mit",
+             f"{mit} {'word ' * 500} {apache}. {'word ' * 45} Licensed under CC BY-SA 4.0":
+                 "apache-2.0,cc-by,cc-by-sa,mit",
+             "Licensed under CC BY 4.0.": "cc-by",
+             "Licensed under CC BY-NC 4.0.": "cc-by,cc-by-nc",
+             f"{gpl}3.": "gpl,gpl-3", f"{gpl}2 or 3": "gpl,gpl-2,gpl-3", f"{gpl}1": "gpl",
+             f"{gpl}3, or the Apache License, Version 2.0": "apache-2.0,gpl,gpl-3",
+             f"{lgpl}3": "gpl,lgpl", "Licensed under the Mozilla Public License, Version 2.0": "mpl-2.0"}
+    assert labels_of(spark, list(texts)) == list(texts.values())
+
+
 def test_operators_take_an_empty_table(spark):
     docs = no_documents(spark)
     assert shingle_join.near_duplicate_groups(docs).count() == 0

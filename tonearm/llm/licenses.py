@@ -1,22 +1,28 @@
 """Find licence notices in documents.
 
 Set phrases are searched in the words of the whole text. Whole notices, which
-vary in a word or two, are found by an exact set-similarity join of the texts'
-lines with templates: a line matches when it holds at least ``THRESHOLD`` of a
-template's distinct words.
+vary in a word or two, are found by an exact set-similarity join of blocks of
+the texts' lines with templates: a template matches where a stretch of words, at
+most ``SLACK`` longer than the template, holds at least ``THRESHOLD`` of its
+distinct words, those in ``TELLING`` among them.
 
-The join orders all template words by the number of lines that hold them,
-rarest first. A matching line must share one of the template's first words in
+The join orders all template words by the number of blocks that hold them,
+rarest first. A matching block must share one of the template's first words in
 that order (prefix filter), must have enough template words at all (length
 filter), and enough of them must follow the first shared one in both (positional
-filter). What is left is compared in full. Lines only carry the template words
+filter). What is left is compared in full. Blocks only carry the template words
 that they hold, so the table that is joined stays small beside the texts.
+
+A text has every licence whose template matches, unless another template
+explains the same words of the text better.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,24 +46,50 @@ TEMPLATES = {
     "this work is licensed under the gnu general public license version 3": "gpl-3",
     "this work is licensed under the gnu general public license version 2": "gpl-2",
     "gnu lesser general public license": "lgpl",
+    "this work is licensed under the gnu lesser general public license version 3": "lgpl",
+    "this work is licensed under the gnu lesser general public license version 2 1": "lgpl",
     "redistribution and use in source and binary forms are permitted": "bsd",
     "mozilla public license version 2 0": "mpl-2.0",
     "this is free and unencumbered software released into the public domain": "unlicense",
 }
 THRESHOLD = 0.85
+# Other words that may stand between those of a notice, such as a second licence.
+SLACK = 8
+# Template words that tell a licence from its variants and can't be left out.
+TELLING = frozenset("mit apache mozilla lesser attribution nc sa 2 3".split())
+# A telling word belongs to the licence that was named last before it.
+NAMES = frozenset("mit apache mozilla gnu cc creative".split())
 
 _KEPT = b"0123456789abcdefghijklmnopqrstuvwxyz\n" + bytes(range(128, 256))
 # Bytes of words as they are, A-Z lower-cased, line feeds kept, others a space.
 _WORD_BYTES = bytes(c if c in _KEPT else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
 
 
-def scan_text(text: str | None, phrases: list[bytes], vocabulary: frozenset[bytes],
+def blocks_of(words: list[bytes], numbers: dict[bytes, int], width: int,
+              least: int) -> list[list[int]]:
+    """The template words of overlapping blocks, each ``3 * width`` words long.
+
+    A block is left out unless at least ``least`` template words stand in its
+    second and last third, where the matches that start in the second third lie.
+    Each word is given as its place in the block * the number of template words
+    + its own number.
+    """
+    thirds: dict[int, list[tuple[int, int]]] = {}
+    for at, word in enumerate(words):
+        if word in numbers:
+            thirds.setdefault(at // width, []).append((at, numbers[word]))
+    masks = {k: reduce(or_, (1 << number for _, number in third)) for k, third in thirds.items()}
+    return [[(at - (k - 1) * width) * len(numbers) + number
+             for third in (k - 1, k, k + 1) for at, number in thirds.get(third, ())]
+            for k, mask in masks.items() if (mask | masks.get(k + 1, 0)).bit_count() >= least]
+
+
+def scan_text(text: str | None, phrases: list[bytes], numbers: dict[bytes, int], width: int,
               least: int) -> tuple:
     """Words, phrase places and template words of one text.
 
     Returns (number of words, number of phrase places, first and last word at
-    which one starts, numbers of the phrases found, template words of each line
-    that has at least ``least`` of them).
+    which one starts, numbers of the phrases found, blocks of template words).
     """
     data = (text or "").encode("utf-8", "surrogatepass").translate(_WORD_BYTES)
     words = data.split()
@@ -73,60 +105,114 @@ def scan_text(text: str | None, phrases: list[bytes], vocabulary: frozenset[byte
             counted = at
             starts.append(word)
             at = joined.find(phrase, at + 1)
-    lines = [sorted(held) for line in data.split(b"\n")
-             if len(line) > 2 * least and len(held := vocabulary.intersection(line.split())) >= least]
+    blocks = [block for line in data.split(b"\n") if len(line) > 2 * least
+              for block in blocks_of(line.split(), numbers, width, least)]
     return (len(words), len(starts), min(starts, default=None), max(starts, default=None), found,
-            lines)
+            blocks)
 
 
-def _scan(phrases: list[str], vocabulary: set[str], least: int):
+def _scan(phrases: list[str], known: list[str], width: int, least: int):
     padded = [b" " + p.encode() + b" " for p in phrases]
-    words = frozenset(w.encode() for w in vocabulary)
+    numbers = {w.encode(): i for i, w in enumerate(known)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [scan_text(t.as_py(), padded, words, least) for t in batch.column(1)]
-            kinds = [pa.int64()] * 4 + [pa.list_(pa.int32()), pa.list_(pa.list_(pa.string()))]
+            rows = [scan_text(t.as_py(), padded, numbers, width, least) for t in batch.column(1)]
+            kinds = [pa.int64()] * 4 + [pa.list_(pa.int32()), pa.list_(pa.list_(pa.int32()))]
             if rows:
                 made = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), *made],
-                    names=["id", "n_words", "n_base", "first_word", "last_word", "phrases", "lines"])
+                    names=["id", "n_words", "n_base", "first_word", "last_word", "phrases", "blocks"])
+
+    return run
+
+
+def notices_in(words: list[tuple[int, str]], templates: dict[str, str], threshold: float,
+               width: int) -> list[tuple[str, float]]:
+    """(label, share) of the notices that start in the second third of a block.
+
+    ``words`` are the block's template words with their places, in order.
+    """
+    found = []
+    for text, label in templates.items():
+        wanted = set(text.split())
+        length = len(text.split()) + SLACK
+        for first, (start, word) in enumerate(words):
+            if word not in wanted:
+                continue
+            held: dict[str, int] = {}
+            name = None
+            for at, word in words[first:]:
+                if at >= start + length:
+                    break
+                name = word if word in NAMES else name
+                if word in wanted and (word not in TELLING or name is None or name in wanted):
+                    held.setdefault(word, at)
+            if len(held) >= _needed(wanted, threshold) and wanted & TELLING <= held.keys():
+                found.append((set(held.values()), len(held) / len(wanted), label))
+    return [(label, share) for places, share, label in found
+            if width <= min(places) < 2 * width and not any(
+                places < others or places == others and share < more for others, more, _ in found)]
+
+
+def _needed(words: set[str], threshold: float) -> int:
+    return math.ceil(threshold * len(words) - 1e-9)
+
+
+def _notices(known: list[str], templates: dict[str, str], threshold: float, width: int):
+    """Batches of (row, hits, template numbers) to (row, label, share)."""
+    texts = list(templates)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for row, hits, chosen in zip(*(c.to_pylist() for c in batch.columns)):
+                words = [(hit // len(known), known[hit % len(known)]) for hit in hits]
+                some = {texts[i]: templates[texts[i]] for i in chosen}
+                rows += [(row, *notice) for notice in set(notices_in(words, some, threshold, width))]
+            columns = zip(*rows) if rows else [[]] * 3
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, kind) for c, kind in zip(columns, [pa.int64(), pa.string(), pa.float64()])],
+                names=["row", "label", "share"])
 
     return run
 
 
-def matching_templates(lines: DataFrame, templates: dict[str, str], threshold: float) -> DataFrame:
-    """(row, line, label, share) of the template that a line contains most of.
+def matching_templates(blocks: DataFrame, known: list[str], templates: dict[str, str],
+                       threshold: float, width: int) -> DataFrame:
+    """(row, label, share) of every notice in the blocks.
 
-    ``lines`` has ``row``, ``line`` and ``held``, the line's template words.
-    Lines below the threshold for every template have no row.
+    ``blocks`` has ``row``, ``block`` and ``hits``, the block's template words as
+    ``blocks_of`` gives them; ``known`` are the template words by number.
     """
-    spark = lines.sparkSession
-    known = sorted({w for t in templates for w in t.split()})
+    spark = blocks.sparkSession
+    numbers = F.array_distinct(F.transform("hits", lambda x: x % len(known)))
     # One count for each template word: as many rows as the templates have words.
-    counts = {r["word"]: r["count"] for r in lines.select(F.explode("held").alias("word"))
+    counts = {known[r["word"]]: r["count"] for r in blocks.select(F.explode(numbers).alias("word"))
               .groupBy("word").count().collect()}
     rank = {w: i for i, w in enumerate(sorted(known, key=lambda w: (counts.get(w, 0), w)))}
-    ranks = F.from_json(F.lit(str(rank).replace("'", '"')), "map<string,int>")
-    ordered = lines.select("row", "line", F.array_sort(F.transform("held", lambda w: ranks[w])).alias("held"))
+    ranks = F.from_json(F.lit(str([rank[w] for w in known])), "array<int>")
+    ordered = blocks.select("row", "block", "hits", F.array_sort(
+        F.transform(numbers, lambda n: F.get(ranks, n))).alias("held"))
     prefixes = []
-    for text, label in templates.items():
+    for number, text in enumerate(templates):
         words = sorted(rank[w] for w in set(text.split()))
-        need = math.ceil(threshold * len(words) - 1e-9)
+        need = _needed(set(text.split()), threshold)
         for place, word in enumerate(words[:len(words) - need + 1]):
             prefixes.append({"word": word, "place": place, "need": need, "words": words,
-                             "label": label})
-    table = small_table(spark, prefixes, "word int, place int, need int, words array<int>, label string")
-    posed = ordered.select("row", "line", "held", F.posexplode("held").alias("at", "word"))
+                             "template": number})
+    table = small_table(spark, prefixes, "word int, place int, need int, words array<int>, template int")
+    posed = ordered.select("row", "block", "hits", "held", F.posexplode("held").alias("at", "word"))
     size = F.size("held")
     pairs = posed.join(F.broadcast(table), "word").where(  # the templates' size is fixed
         (size >= F.col("need")) & (F.least(size - F.col("at"), F.size("words") - F.col("place"))
                                    >= F.col("need")))
-    overlap = F.size(F.array_intersect("held", "words"))
-    share = F.struct((overlap / F.size("words")).alias("share"), "label")
-    return (pairs.where(overlap >= F.col("need")).groupBy("row", "line")
-                 .agg(F.max(share).alias("best")).select("row", "line", "best.*"))
+    alike = pairs.where(F.size(F.array_intersect("held", "words")) >= F.col("need"))
+    chosen = alike.groupBy("row", "block").agg(  # a block's words and some of the templates
+        F.first("hits").alias("hits"), F.collect_set("template").alias("templates"))
+    return chosen.select("row", "hits", "templates").mapInArrow(
+        _notices(known, templates, threshold, width), "row long, label string, share double")
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -141,17 +227,18 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     phrase was found, else the best share of a template, else 0. A null text
     counts as an empty one. Rows may share an id or have none.
     """
-    least = min(math.ceil(threshold * len(set(t.split())) - 1e-9) for t in templates)
-    vocabulary = {w for t in templates for w in t.split()}
+    least = min(_needed(set(t.split()), threshold) for t in templates)
+    width = max(len(t.split()) for t in templates) + SLACK
+    known = sorted({w for t in templates for w in t.split()} | NAMES)
     kind = docs.schema[id_col].dataType.simpleString()
     scanned = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     scanned = scanned.mapInArrow(
-        _scan(list(phrases), vocabulary, least),
+        _scan(list(phrases), known, width, least),
         f"id {kind}, n_words long, n_base long, first_word long, last_word long, "
-        "phrases array<int>, lines array<array<string>>")
+        "phrases array<int>, blocks array<array<int>>")
     scanned = settled(scanned.withColumn("row", F.monotonically_increasing_id()), "license-scan")
-    lines = scanned.select("row", F.posexplode("lines").alias("line", "held"))
-    found = matching_templates(lines, templates, threshold).groupBy("row").agg(
+    blocks = scanned.select("row", F.posexplode("blocks").alias("block", "hits"))
+    found = matching_templates(blocks, known, templates, threshold, width).groupBy("row").agg(
         F.collect_set("label").alias("more"), F.max("share").alias("share"))
     labels = F.array(*map(F.lit, phrases.values()))
     base = F.transform("phrases", lambda i: F.get(labels, i))
