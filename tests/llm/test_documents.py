@@ -166,10 +166,23 @@ def test_every_licence_of_a_line_is_found(spark):
              "Licensed under CC BY-NC 4.0.": "cc-by,cc-by-nc",
              f"{gpl}3.": "gpl,gpl-3", f"{gpl}2 or 3": "gpl,gpl-2,gpl-3", f"{gpl}1": "gpl",
              f"{gpl}3, or the Apache License, Version 2.0": "apache-2.0,gpl,gpl-3",
+             f"Tee mit Milch. {apache}. Mit Grüßen": "apache-2.0",
+             "Licensed under CC BY-NC 4.0. Sa maison": "cc-by,cc-by-nc", f"{gpl}3. 2 files": "gpl,gpl-3",
              f"{lgpl}3": "gpl,lgpl", "Licensed under the Mozilla Public License, Version 2.0": "mpl-2.0"}
     assert labels_of(spark, list(texts)) == list(texts.values())
 
 
+def test_wrapped_licences_are_found_and_scattered_words_are_not(spark):
+    # Notices made up for the test.
+    bsd = ("Redistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted")
+    mit = "Permission is hereby granted, free of charge, to any person\nobtaining a copy"
+    texts = {bsd: "bsd", mit: "mit", bsd.replace("\n", " "): "bsd",
+             " filler filler filler ".join(mit.split()): ""}
+    texts |= {f"{'filler ' * n}{mit}\n{bsd}": "bsd,mit" for n in range(1, 70)}
+    assert labels_of(spark, list(texts)) == list(texts.values())
+
+
 def test_operators_take_an_empty_table(spark):
     docs = no_documents(spark)
     assert shingle_join.near_duplicate_groups(docs).count() == 0

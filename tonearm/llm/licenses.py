@@ -1,10 +1,11 @@
 """Find licence notices in documents.
 
 Set phrases are searched in the words of the whole text. Whole notices, which
-vary in a word or two, are found by an exact set-similarity join of blocks of
-the texts' lines with templates: a template matches where a stretch of words, at
-most ``SLACK`` longer than the template, holds at least ``THRESHOLD`` of its
-distinct words, those in ``TELLING`` among them.
+vary in a word or two, are found by an exact set-similarity join of overlapping
+blocks of the texts with templates: a template matches where a stretch of words,
+at most ``SLACK`` longer than the template, holds at least ``THRESHOLD`` of its
+distinct words, those in ``TELLING`` among them. Line feeds part words only, as
+notices are often wrapped.
 
 The join orders all template words by the number of blocks that hold them,
 rarest first. A matching block must share one of the template's first words in
@@ -57,11 +58,16 @@ THRESHOLD = 0.85
 SLACK = 8
 # Template words that tell a licence from its variants and can't be left out.
 TELLING = frozenset("mit apache mozilla lesser attribution nc sa 2 3".split())
+# Some of them mean other things elsewhere ("mit" and "sa" are German and French
+# words) and only count right after one of these, or "mit" right before "license".
+_VERSION = frozenset("version v license apache or and".split())
+AFTER = {"mit": frozenset("the under or and apache".split()), "nc": frozenset(["cc", "by", "sa"]),
+         "sa": frozenset(["cc", "by", "nc"]), "2": _VERSION, "3": _VERSION}
 # A telling word belongs to the licence that was named last before it.
 NAMES = frozenset("mit apache mozilla gnu cc creative".split())
 
-_KEPT = b"0123456789abcdefghijklmnopqrstuvwxyz\n" + bytes(range(128, 256))
-# Bytes of words as they are, A-Z lower-cased, line feeds kept, others a space.
+_KEPT = b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256))
+# Bytes of words as they are, A-Z lower-cased, others a space.
 _WORD_BYTES = bytes(c if c in _KEPT else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
 
 
@@ -91,8 +97,7 @@ def scan_text(text: str | None, phrases: list[bytes], numbers: dict[bytes, int],
     Returns (number of words, number of phrase places, first and last word at
     which one starts, numbers of the phrases found, blocks of template words).
     """
-    data = (text or "").encode("utf-8", "surrogatepass").translate(_WORD_BYTES)
-    words = data.split()
+    words = (text or "").encode("utf-8", "surrogatepass").translate(_WORD_BYTES).split()
     starts, found = [], []
     joined = b" " + b" ".join(words) + b" "
     for number, phrase in enumerate(phrases):
@@ -105,10 +110,8 @@ def scan_text(text: str | None, phrases: list[bytes], numbers: dict[bytes, int],
             counted = at
             starts.append(word)
             at = joined.find(phrase, at + 1)
-    blocks = [block for line in data.split(b"\n") if len(line) > 2 * least
-              for block in blocks_of(line.split(), numbers, width, least)]
     return (len(words), len(starts), min(starts, default=None), max(starts, default=None), found,
-            blocks)
+            blocks_of(words, numbers, width, least))
 
 
 def _scan(phrases: list[str], known: list[str], width: int, least: int):
@@ -134,6 +137,10 @@ def notices_in(words: list[tuple[int, str]], templates: dict[str, str], threshol
 
     ``words`` are the block's template words with their places, in order.
     """
+    at_place = dict(words)
+    words = [(at, word) for at, word in words
+             if word not in AFTER or at_place.get(at - 1) in AFTER[word]
+             or word == "mit" and at_place.get(at + 1) == "license"]
     found = []
     for text, label in templates.items():
         wanted = set(text.split())
@@ -229,7 +236,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     least = min(_needed(set(t.split()), threshold) for t in templates)
     width = max(len(t.split()) for t in templates) + SLACK
-    known = sorted({w for t in templates for w in t.split()} | NAMES)
+    known = sorted({w for t in templates for w in t.split()}.union(NAMES, *AFTER.values()))
     kind = docs.schema[id_col].dataType.simpleString()
     scanned = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     scanned = scanned.mapInArrow(
