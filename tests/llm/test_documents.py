@@ -58,6 +58,15 @@ def test_a_chain_in_a_cell_of_several_blocks_stays_whole(spark, monkeypatch):
     assert {r[0]: (r[1], r[2]) for r in got.collect()} == components(texts, 4, 85)
 
 
+def test_rows_with_one_id_have_the_links_of_all_their_texts(spark):
+    texts = [made_text(random.Random(i), 100, 10**6) for i in range(6)]
+    rows = [(1, t) for t in texts] * 2 + [(i + 10, f"{t} end") for i, t in enumerate(texts)]
+    rows += [(30, "alone in this table")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r[0], r[2]) for r in shingle_join.near_duplicate_groups(docs).collect()}
+    assert got == {(1, 1), (30, 30), *((i + 10, 1) for i in range(6))}
+
+
 def test_line_dedup_drops_frequent_lines_everywhere(spark):
     rows = made_rows()
     docs = Counter(k for r in rows for k in

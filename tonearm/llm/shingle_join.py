@@ -14,7 +14,7 @@ threshold; documents joined by links, directly or over others, form a group.
    sets of up to about 170 shingles always meet. For larger sets a band agrees
    with a chance of at least similarity ** ROWS, so that at 0.8 a link is
    missed less than once in 10**8 and at 0.85 less than once in 10**11.
-3. A point is first compared with one other only: the smallest id that it
+3. A point is first compared with one other only: the smallest number that it
    shares most of its cells with. This joins large families of copies at a cost
    that grows with their size, not its square. From here on, cells and pairs
    within one group are left out.
@@ -55,7 +55,7 @@ LEAF_ROWS = 16
 # Point pairs compared at once in a task.
 PAIR_STEP = 1 << 17
 
-_POINTS = "row_id long, n long, set_hi long, set_lo long, counts binary, keys array<long>"
+_POINTS = "row_id long, text_key long, n long, set_hi long, set_lo long, counts binary, keys array<long>"
 _PAIRS = "a long, b long, left_over boolean"
 
 
@@ -78,12 +78,12 @@ def band_keys(hashes: np.ndarray) -> np.ndarray:
 
 
 def _points(width: int):
-    """Arrow batches of (row_id, text) to batches of ``_POINTS``."""
+    """Arrow batches of (row_id, text_key, text) to batches of ``_POINTS``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, high, low, counts, keys = [], [], [], [], []
-            for text in batch.column(1):
+            for text in batch.column(2):
                 shingles = shingle_set(text.as_py(), width)
                 sizes.append(len(shingles))
                 high.append(int(shingles.sum().view(np.int64)) if len(shingles) else 0)
@@ -93,11 +93,11 @@ def _points(width: int):
                 keys.append(band_keys(shingles).view(np.int64))
             offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(high, pa.int64()),
+                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(high, pa.int64()),
                  pa.array(low, pa.int64()), pa.array(counts, pa.binary()),
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys)))
                  if keys else pa.array([], pa.list_(pa.int64()))],
-                names=["row_id", "n", "set_hi", "set_lo", "counts", "keys"])
+                names=["row_id", "text_key", "n", "set_hi", "set_lo", "counts", "keys"])
 
     return run
 
@@ -287,10 +287,13 @@ def _linked(width: int, percent: int):
     return run
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, rows: DataFrame, classes: DataFrame, width: int,
+              percent: int) -> DataFrame:
     """The pairs whose texts link, on the whole texts."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = settled(lookup_join(texts, needed, "id", "left_semi"), "shingle-texts")
+    needed = classes.select("id", "first.*").join(
+        pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
+    texts = settled(lookup_join(rows, needed, ["row_id", "text_key"])
+                    .select("id", "text").dropDuplicates(["id"]), "shingle-texts")
     sides = [texts.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab"]
     both = pairs.select("a", "b").join(sides[0], "a").join(sides[1], "b")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(
@@ -304,6 +307,18 @@ def groups_of_pairs(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return connected_components(nodes, spokes, "id", "hub").withColumnRenamed("component", "group")
 
 
+def _shared_ids(filled: DataFrame, classes: DataFrame, same: list[str]) -> DataFrame:
+    """Pairs (a, b) that join the shingle sets of rows with one id."""
+    sets = F.struct(*same)
+    repeated = (filled.groupBy("row_id").agg(F.min(sets).alias("low"), F.max(sets).alias("high"))
+                      .where("low <> high").select("row_id"))
+    owned = settled(lookup_join(filled.select("row_id", *same), repeated, "row_id", "left_semi")
+                    .distinct().join(classes.select(*same, "id"), same).select("row_id", "id"),
+                    "shingle-shared-ids")
+    hubs = owned.groupBy("row_id").agg(F.min("id").alias("a"))
+    return lookup_join(owned, hubs, "row_id").where("a < id").select("a", F.col("id").alias("b"))
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: its id, ``n_shingles`` and ``component_id``.
@@ -316,28 +331,31 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     document, and rows without an id keep a null component. Other columns are
     ignored, whatever their names.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("row_id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).cast("long").alias("row_id"), F.xxhash64(text_col).alias("text_key"),
+                       F.col(text_col).alias("text"))
     points = settled(rows.mapInArrow(_points(width), _POINTS), "shingle-points")
     same = ["set_hi", "set_lo", "n"]
     filled = points.where("n > 0 AND row_id IS NOT NULL")
-    classes = settled(filled.groupBy(*same).agg(F.min("row_id").alias("id")), "shingle-classes")
-    chosen = (filled.withColumnRenamed("row_id", "id").join(classes, [*same, "id"], "left_semi")
+    # Each shingle set has a number of its own, as rows with one id may have several sets.
+    classes = settled(filled.groupBy(*same).agg(F.min(F.struct("row_id", "text_key")).alias("first"))
+                            .withColumn("id", F.monotonically_increasing_id()), "shingle-classes")
+    chosen = (filled.join(classes.select(*same, "id", "first.*"), [*same, "row_id", "text_key"])
                     .dropDuplicates(["id"]))
     keyed = chosen.select("id", F.size("keys").alias("n_keys"), F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("key_rows")).where("key_rows > 1")
     keyed = settled(keyed.join(shared.select("key"), "key"), "shingle-keys")
-    texts = rows.where("row_id IS NOT NULL").withColumnRenamed("row_id", "id")
-    nodes = classes.select("id").distinct()
+    nodes = classes.select("id")
 
     near = settled(_closest_hubs(keyed), "shingle-pairs")
-    links = settled(_verified(near, texts, width, percent), "shingle-links")
+    links = settled(_verified(near, rows, classes, width, percent)
+                    .union(_shared_ids(filled, classes, same)), "shingle-links")
     groups = settled(groups_of_pairs(nodes, links), "shingle-groups")
 
     cells = keyed.select("key", "id").join(groups, "id")
     first = settled(_candidates(cells, chosen, percent, False)
                     .groupBy("a", "b").agg(F.max("left_over").alias("left_over")), "shingle-pairs")
     if first.limit(1).count():
-        links = links.union(settled(_verified(first, texts, width, percent), "shingle-links"))
+        links = links.union(settled(_verified(first, rows, classes, width, percent), "shingle-links"))
         groups = settled(groups_of_pairs(nodes, links), "shingle-groups")
 
     open_ids = first.where("left_over").select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -345,10 +363,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     second = settled(_candidates(spread, chosen, percent, True).select("a", "b").distinct()
                      .join(first, ["a", "b"], "left_anti"), "shingle-pairs")
     if second.limit(1).count():
-        more = _verified(second, texts, width, percent)
+        more = _verified(second, rows, classes, width, percent)
         groups = settled(groups_of_pairs(nodes, links.union(more)), "shingle-groups")
 
-    labelled = classes.join(groups, "id").select(*same, F.col("group").alias("component_id"))
+    members = classes.join(groups, "id").select(*same, "group", "first.row_id")
+    joined = (members.groupBy("group").agg(F.min("row_id").alias("component_id"), F.count("*").alias("sets"))
+                     .where("sets > 1").select("group", "component_id"))
+    labelled = lookup_join(members, joined, "group", "left").select(
+        *same, F.coalesce("component_id", "row_id").alias("component_id"))
     return (points.join(labelled, same, "left")
                   .select(F.col("row_id").alias(id_col), F.col("n").alias("n_shingles"),
                           F.coalesce("component_id", "row_id").alias("component_id")))
