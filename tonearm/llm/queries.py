@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonearm.llm import (bpe, embeddings, language, licenses, line_dedup, mixing, quality, sharding,
-                         shingle_join, url_filter)
+from tonearm.llm import (bpe, embeddings, language, lexical_search, licenses, line_dedup, mixing,
+                         packing, quality, sharding, shingle_join, url_filter, whitening)
 from tonearm.llm.tables import read_table
 from tonearm.sinks.tables import settled
 
@@ -21,6 +21,7 @@ URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example
              ("allow", "com/fr/"), ("block", "com/de/")]
 SOURCE_WEIGHTS = [5, 2, 1]
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+WORD_FILE = "word_bpe_49k.json"
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,3 +106,25 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of equally labelled embeddings with a cosine of 0.93 or more."""
     return embeddings.near_duplicate_vectors(read_table(spark, folder, "embeddings"), 0.93)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's place on the four axes of most variance."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to look for leaked items."""
+    return lexical_search.ranked_documents(read_table(spark, folder, "documents"),
+                                           read_table(spark, folder, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's place in training sequences of 2048 tokens.
+
+    ``tokenizer_dir`` (default: ``TOKENIZER_DIR``) holds the vocabulary file.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_FILE)
+    with open(path, encoding="utf-8") as file:
+        vocabulary = file.read()
+    return packing.pack_documents(read_table(spark, folder, "documents"), vocabulary)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tonearm.sinks.tables import settled
+
 # The ASCII white-space characters, which part words.
 WHITE_SPACE = " \t\n\x0b\f\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -32,3 +34,15 @@ def words_of(text: Column) -> Column:
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE))
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
         F.split(trimmed, "[ \\t-\\r]+"))
+
+
+def numbered(rows: DataFrame, name: str, label: str) -> DataFrame:
+    """``rows``, written to the shared work folder, with ``name`` counting them from 0 without gaps."""
+    made = settled(rows.withColumn("_place", F.monotonically_increasing_id()), label)
+    task = F.shiftright("_place", 33)  # the upper bits tell which task wrote the row
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = made.groupBy(task.alias("_task")).agg(F.count("*").alias("rows")).select(
+        "_task", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("_start"))
+    place = F.col("_start") + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return made.join(F.broadcast(starts), task == F.col("_task")).select(  # one row for each task
+        *(F.col(f"`{c}`") for c in rows.columns), place.alias(name))
