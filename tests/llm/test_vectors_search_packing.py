@@ -142,6 +142,7 @@ def test_white_space_parts_tokens_as_in_the_library(vocabulary):
     rng = random.Random(6)
     letters = "aB's\t\n\x0b\x0c\r \x1c\x85\xa0 ́e　ΑΣ1٣!<|endoftext|>😀İß가"
     texts = ["".join(rng.choices(letters, k=60)) for _ in range(400)] + ["<|endoftext|> x", "it's  'll"]
+    texts += ["".join(rng.choices("aBt 'sdl1_-.", k=60)) for _ in range(400)]
     got = packing.WordTokens(vocabulary).encode(texts)
     assert [np.frombuffer(g, "<u4").tolist() for g in got] == [
         library.encode(t, add_special_tokens=False).ids for t in texts]

@@ -15,6 +15,7 @@ items that moved: from which window to which, and how far in.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -34,33 +35,57 @@ TASK_ITEMS = 100_000
 CLOSED_ROOM = 4
 # Rounds end when fewer than one window in this many is saved.
 LEAST_SAVING = 1000
-# Words whose tokens a task remembers.
+# Words, and runs of letters, whose tokens a task remembers, and words and texts encoded at once.
 MEMORY = 500_000
+WORD_STEP = 10_000
+TEXT_STEP = 256
+
+
+# The runs that the tokenizer keeps apart in a lower-case ASCII word.
+ASCII_RUN = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-z]+|[0-9]|[^a-z0-9]+")
 
 
 class WordTokens:
     """Token ids of texts, as little-endian 32-bit numbers.
 
     ASCII white space always parts tokens, so a text's ids are those of its
-    words put together, and a word is only encoded once. Names of special
-    tokens in a text are ordinary text.
+    words put together, and a word is only encoded once. Most words are plain
+    ASCII; their runs of letters are looked up in the tokenizer's model, and only
+    the others take the way through all of its steps. Names of special tokens in
+    a text are ordinary text.
     """
 
     def __init__(self, vocabulary: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
+        self.model = self.tokenizer.model
+        self.words: dict[bytes, bytes] = {}
+        self.runs: dict[str, bytes] = {}
+
+    def _run(self, run: str) -> bytes:
+        ids = self.runs.get(run)
+        if ids is None:
+            ids = self.runs[run] = np.array([t.id for t in self.model.tokenize(run)], "<u4").tobytes()
+        return ids
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        if len(self.known) > MEMORY:
-            self.known.clear()
+        for known in (self.words, self.runs):
+            if len(known) > MEMORY:
+                known.clear()
         parted = [(text or "").encode("utf-8", "surrogatepass").split() for text in texts]
-        new = list(set().union(*parted) - self.known.keys())
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new],
-                                                 add_special_tokens=False)
-        self.known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in found)))
-        return [b"".join(map(self.known.__getitem__, words)) for words in parted]
+        others = []
+        for word in set().union(*parted) - self.words.keys():
+            text = word.decode("utf-8", "replace")
+            if text.isascii() and text.isprintable():
+                self.words[word] = b"".join(map(self._run, ASCII_RUN.findall(text.lower())))
+            else:
+                others.append((word, text))
+        for at in range(0, len(others), WORD_STEP):
+            words, plain = zip(*others[at:at + WORD_STEP])
+            found = self.tokenizer.encode_batch_fast(list(plain), add_special_tokens=False)
+            self.words.update(zip(words, (np.array(e.ids, "<u4").tobytes() for e in found)))
+        return [b"".join(map(self.words.__getitem__, words)) for words in parted]
 
 
 @lru_cache(maxsize=1)
@@ -76,11 +101,13 @@ def _pieces(vocabulary: str, window: int, end: int):
         tokens = _word_tokens(vocabulary)
         for batch in batches:
             rows = []
-            for row, ids in enumerate(tokens.encode(batch.column(1).to_pylist())):
-                ids += after
-                for piece, at in enumerate(range(0, len(ids), 4 * window)):
-                    part = ids[at:at + 4 * window]
-                    rows.append((row, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+            for first in range(0, batch.num_rows, TEXT_STEP):
+                texts = batch.column(1).slice(first, TEXT_STEP).to_pylist()
+                for row, ids in enumerate(tokens.encode(texts), first):
+                    ids += after
+                    for piece, at in enumerate(range(0, len(ids), 4 * window)):
+                        part = ids[at:at + 4 * window]
+                        rows.append((row, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             row, *columns = zip(*rows) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row, pa.int64())), pa.array(columns[0], pa.int32()),
