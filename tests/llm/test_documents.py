@@ -46,6 +46,29 @@ def test_near_duplicate_groups_match_all_pairs(spark, width, percent):
         {r[0]: r[1] for r in made_rows()}, width, percent)
 
 
+def test_short_texts_with_a_common_passage_match_all_pairs(spark):
+    rng = random.Random(9)
+    texts = {}
+    for i in range(240):
+        words = made_text(rng, rng.randrange(1, 40), 10**5).split()
+        words = (texts[rng.randrange(i)].split() if i and i % 3 == 0 else
+                 [*words[:20], "one common passage here", *words[20:]])
+        for _ in range(rng.randrange(2)):
+            words[rng.randrange(len(words))] = f"new{i}"
+        texts[i] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1)
+    got = {r[0]: (r[1], r[2]) for r in
+           shingle_join.near_duplicate_groups(docs, width=4, percent=85).collect()}
+    assert got == components(texts, 4, 85)
+
+
+def test_sets_never_meet_through_a_common_shingle(spark):
+    sets = spark.createDataFrame([(i, [7, *range(100 * i, 100 * i + 30)]) for i in range(1, 60)],
+                                 "id long, shingles array<long>").coalesce(1)
+    keys = {r.id: r["keys"] for r in shingle_join.rare_keys(sets, 85).collect()}
+    assert all(len(k) == 31 - 27 + 1 and 7 not in k for k in keys.values())
+
+
 def test_a_chain_in_a_cell_of_several_blocks_stays_whole(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "CELL_ROWS", 20)
     words = made_text(random.Random(1), 150, 10**6).split()

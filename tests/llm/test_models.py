@@ -108,7 +108,7 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
 
 
 def test_embedding_groups_match_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(embeddings, "ROWS_PER_CELL", 60)
+    monkeypatch.setattr(embeddings, "VISITS", 7)  # of eight cells: nothing is missed
     monkeypatch.setattr(embeddings, "BLOCK_ROWS", 25)
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(30, 8))
@@ -135,6 +135,20 @@ def test_embedding_groups_match_all_pairs(spark, monkeypatch):
     assert embeddings.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("n_cells", [4, 16, 64])
+def test_near_copies_share_a_cell_whatever_the_number_of_cells(spark, monkeypatch, n_cells):
+    monkeypatch.setattr(embeddings, "LEAST_CELLS", n_cells)
+    rng = np.random.default_rng(2)
+    base = embeddings.unit(rng.normal(size=(600, 32)))
+    noise = rng.normal(size=base.shape)
+    noise = embeddings.unit(noise - (noise * base).sum(axis=1, keepdims=True) * base)
+    copies = 0.94 * base + np.sqrt(1 - 0.94 ** 2) * noise
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(np.concatenate([base, copies]))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    groups = {r.vec_id: r.component_id for r in embeddings.near_duplicate_vectors(table).collect()}
+    assert sum(groups[600 + i] == i for i in range(600)) >= 0.97 * 600
+
+
 def test_every_pipeline_stage_takes_odd_and_no_documents(spark):
     columns = ["doc_id", "text", "lang", "source"]
     for docs in (made_documents(spark), no_documents(spark)):

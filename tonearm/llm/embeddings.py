@@ -1,11 +1,13 @@
 """Near-duplicate embeddings: vectors at a cosine of ``threshold`` or more link.
 
-Spherical k-means on a bounded sample gives cell centres, and every vector
-belongs to its closest one. A linked pair may fall into two cells, so a vector
-also visits each cell whose border is nearer than two linked vectors can be
-apart; no pair is missed. In each cell, cosines are computed in double precision
-by blocked matrix products. A pair counts in the lower-numbered of its home
-cells only. Cells over ``BLOCK_ROWS`` vectors are cut into blocks and every pair
+Spherical k-means on a sample gives cell centres, and every vector goes to the
+``VISITS`` cells whose centres are closest. Two vectors are compared where they
+share a cell; their link counts in the lowest-numbered one they share. Linked
+vectors have nearly the same closest centres: of random pairs in 64 dimensions
+that just reach a cosine of 0.93, more than 98% share a cell of 512, and nearly
+all closer ones do. The number of cells grows with the table, so a cell doesn't.
+In each cell, cosines are computed in double precision by blocked matrix
+products. Cells over ``BLOCK_ROWS`` vectors are cut into blocks and every pair
 of blocks is a task's work of its own.
 
 Copies of a vector are compared once. A block returns each vector's number of
@@ -14,7 +16,6 @@ links and one member of its group there, never the pairs themselves.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,12 +26,15 @@ from pyspark.sql import functions as F
 from tonearm.llm.shingle_join import groups_of_pairs
 from tonearm.sinks.tables import settled
 
+# Vectors that the centres are fitted to: this many, or more where there are many cells.
 SAMPLE_ROWS = 16384
-ROWS_PER_CELL = 16384
-MAX_CELLS = 2048
+SAMPLE_PER_CELL = 8
+LEAST_CELLS = 8
+ROWS_PER_CELL = 8192
+VISITS = 4
 BLOCK_ROWS = 2048
 
-_PLACED = "id long, copies long, part string, home int, cell int, vector binary"
+_PLACED = "id long, copies long, part string, visits binary, cell int, vector binary"
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -51,29 +55,29 @@ def spherical_kmeans(vectors: np.ndarray, k: int, rounds: int = 10, seed: int =
     return centres
 
 
-def _place(centres: dict[int, np.ndarray], threshold: float):
-    """Rows to one row for each cell that a vector belongs to or visits."""
-    reach = math.sqrt(max(0.0, 2 - 2 * threshold)) + 1e-9
+def closest_cells(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The ``VISITS`` cells with the closest centres for each vector, in ascending order."""
+    visits = min(VISITS, len(centres))
+    step = max(1, (1 << 22) // len(centres))
+    found = [np.argpartition(-(vectors[at:at + step] @ centres.T), visits - 1, axis=1)[:, :visits]
+             for at in range(0, len(vectors), step)]
+    return np.sort(np.concatenate(found), axis=1).astype("<i4")
+
+
+def _place(centres: dict[int, np.ndarray]):
+    """Rows to one row for each cell that a vector visits."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for size, rows in batch.groupby(batch["vector"].map(len)):
                 vectors = unit(np.stack(rows["vector"].to_numpy()).astype(np.float64))
                 # Vectors of another length than the sample's share one cell.
-                cells = centres.get(size, np.zeros((1, size)))
-                close = vectors @ cells.T
-                home = close.argmax(axis=1)
-                apart = np.linalg.norm(cells[home][:, None] - cells[None], axis=2) \
-                    if len(cells) <= 64 else np.sqrt(np.maximum(0, 2 - 2 * (cells @ cells.T)))[home]
-                gap = close[np.arange(len(home)), home][:, None] - close
-                number = np.arange(len(cells))
-                visits = (gap <= reach * apart) & (number < home[:, None]) | (number == home[:, None])
-                row, cell = np.nonzero(visits)
-                data = np.array([v.tobytes() for v in vectors], dtype=object)
-                yield pd.DataFrame({
-                    "id": rows["id"].to_numpy()[row], "copies": rows["copies"].to_numpy()[row],
-                    "part": rows["part"].to_numpy()[row] + f"/{size}", "home": home[row],
-                    "cell": cell, "vector": data[row]})
+                cells = closest_cells(vectors, centres.get(size, np.zeros((1, size))))
+                data = pd.DataFrame({
+                    "id": rows["id"].to_numpy(), "copies": rows["copies"].to_numpy(),
+                    "part": rows["part"].to_numpy() + f"/{size}", "visits": [c.tobytes() for c in cells],
+                    "cell": list(cells), "vector": [v.tobytes() for v in vectors]})
+                yield data.explode("cell").astype({"cell": "int32"})
 
     return run
 
@@ -100,15 +104,21 @@ def _compare(threshold: float):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("id", ignore_index=True)
         vectors = np.frombuffer(b"".join(rows["vector"]), np.float64).reshape(len(rows), -1)
-        home, block, cell = (rows[c].to_numpy() for c in ("home", "block", "cell"))
-        across = bool(rows["across"].iloc[0])
+        visits = np.frombuffer(b"".join(rows["visits"]), "<i4").reshape(len(rows), -1)
+        block, cell, across = rows["block"].to_numpy(), rows["cell"].iloc[0], rows["across"].iloc[0]
         near = np.zeros((len(rows), len(rows)), dtype=bool)
         for at in range(0, len(rows), 512):
             part = slice(at, at + 512)
             near[part] = vectors[part] @ vectors.T >= threshold
-            near[part] &= np.minimum(home[part, None], home) == cell
             if across:
                 near[part] &= block[part, None] != block
+            a, b = np.nonzero(near[part])
+            lower = np.where(visits < cell, visits, -1)
+            counted = np.zeros(len(a), bool)
+            for i in range(visits.shape[1]):  # links that count in a lower cell
+                mine = lower[part, i][a]
+                counted |= (mine >= 0) & (mine[:, None] == visits[b]).any(axis=1)
+            near[at + a[counted], b[counted]] = False
         np.fill_diagonal(near, False)
         ids = rows["id"].to_numpy()
         linked = near.astype(np.float64) @ rows["copies"].to_numpy(np.float64) \
@@ -125,7 +135,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, id_col:
                            vector_col: str = "embedding", part_col: str = "label") -> DataFrame:
     """One row per vector: its id, ``n_links``, ``component_id`` and ``kept``.
 
-    Only vectors with the same value in ``part_col`` are compared. ``n_links``
+    Links are never false; a few of those near the threshold may be missed, as
+    told above. Only vectors with the same value in ``part_col`` are compared. ``n_links``
     counts the other vectors linked directly, ``component_id`` is the smallest
     id reachable over links, and ``kept`` marks the one representative of each
     group, whose id that is. Vectors that are null, empty or zero, or hold null
@@ -151,15 +162,15 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, id_col:
     distinct = good.join(classes, ["a", "b", "id"]).select("id", "copies", "part", "vector")
 
     n = classes.count()
-    sample = (distinct.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector")
-                      .toPandas()["vector"])  # SAMPLE_ROWS at most
+    k = max(LEAST_CELLS, -(-n // ROWS_PER_CELL))
+    sample = (distinct.orderBy(F.xxhash64("id"), "id").limit(max(SAMPLE_ROWS, SAMPLE_PER_CELL * k))
+                      .select("vector").toPandas()["vector"])
     centres = {}
-    if n > ROWS_PER_CELL:
+    if len(sample):
         size = int(sample.map(len).mode()[0])
         known = unit(np.stack(sample[sample.map(len) == size].to_numpy()).astype(np.float64))
-        k = min(MAX_CELLS, -(-n // ROWS_PER_CELL), len(known))
-        centres[size] = spherical_kmeans(known, k)
-    placed = settled(distinct.mapInPandas(_place(centres, threshold), _PLACED), "vector-cells")
+        centres[size] = spherical_kmeans(known, min(k, len(known)))
+    placed = settled(distinct.mapInPandas(_place(centres), _PLACED), "vector-cells")
     cells = placed.groupBy("part", "cell").agg(
         F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     blocked = (placed.join(cells, ["part", "cell"])
@@ -169,7 +180,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, id_col:
                      .withColumn("high", F.greatest("block", "other"))
                      .withColumn("across", F.col("low") < F.col("high")))
     linked = settled(
-        blocked.select("id", "copies", "part", "home", "cell", "vector", "block", "low", "high",
+        blocked.select("id", "copies", "part", "visits", "cell", "vector", "block", "low", "high",
                        "across").groupBy("part", "cell", "low", "high")
         .applyInPandas(_compare(threshold), "id long, linked long, root long"), "vector-links")
     groups = groups_of_pairs(classes.select("id"),

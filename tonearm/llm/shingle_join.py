@@ -7,13 +7,16 @@ threshold; documents joined by links, directly or over others, form a group.
    of shingles in each group makes it a point. The overlap of two sets is at
    most the sum over the groups of the smaller count. Documents with the same
    shingle set are one point from here on.
-2. Points meet in cells. The hash space is cut into ``BANDS`` bands of
-   ``ROWS`` bins, and a point's key for a band is made of the smallest shingle
-   hash in each of its bins; points that share a key share a cell. With d
-   shingles in only one of two sets, at most d bands can differ, so two linked
-   sets of up to about 170 shingles always meet. For larger sets a band agrees
-   with a chance of at least similarity ** ROWS, so that at 0.8 a link is
-   missed less than once in 10**8 and at 0.85 less than once in 10**11.
+2. Points meet in cells. Sets of up to ``SMALL_SET`` shingles meet through their
+   rarest ones: if two sets are alike enough to link, they share one of the few
+   shingles that a set can spare and still link, plus one, in any order common
+   to all. So a passage that stands in many texts brings none of them together.
+   The order puts the most common shingles last.
+   For larger sets, the hash space is cut into ``BANDS`` bands of ``ROWS`` bins,
+   and a point's key for a band is made of the smallest shingle hash in each of
+   its bins. A band agrees with a chance of at least similarity ** ROWS, so that
+   at 0.8 a link is missed less than once in 10**8 and at 0.85 less than once in
+   10**11. Sets near the limit have both kinds of keys.
 3. A point is first compared with one other only: the smallest number that it
    shares most of its cells with. This joins large families of copies at a cost
    that grows with their size, not its square. From here on, cells and pairs
@@ -52,10 +55,16 @@ BANDS = 28
 ROWS = 3
 CELL_ROWS = 4096
 LEAF_ROWS = 16
+SMALL_SET = 256
+# Shingles whose number of sets is known; the others count as rare. A task
+# reports those that it finds ``COMMON_SETS`` times among ``COUNT_STEP`` shingles.
+COMMON_SHINGLES = 1 << 20
+COMMON_SETS = 4
+COUNT_STEP = 1 << 22
 # Point pairs compared at once in a task.
 PAIR_STEP = 1 << 17
 
-_POINTS = "row_id long, text_key long, n long, set_hi long, set_lo long, counts binary, keys array<long>"
+_POINTS = "row_id long, text_key long, n long, set_hi long, set_lo long, counts binary, keys array<long>, shingles array<long>"
 _PAIRS = "a long, b long, left_over boolean"
 
 
@@ -77,12 +86,27 @@ def band_keys(hashes: np.ndarray) -> np.ndarray:
     return key[least.any(axis=1)]
 
 
-def _points(width: int):
-    """Arrow batches of (row_id, text_key, text) to batches of ``_POINTS``."""
+def spare_shingles(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How many of a set's rarest shingles must be looked up to meet every set it links with."""
+    return sizes + 1 + -percent * sizes // 100
+
+
+def _lists(parts: list[np.ndarray]) -> pa.Array:
+    offsets = np.cumsum([0, *map(len, parts)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(
+        np.concatenate([np.zeros(0, np.int64), *(part.view(np.int64) for part in parts)])))
+
+
+def _points(width: int, percent: int):
+    """Arrow batches of (row_id, text_key, text) to batches of ``_POINTS``.
+
+    Small sets come with their shingles, others with the keys of their bands.
+    """
+    none = np.zeros(0, np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, high, low, counts, keys = [], [], [], [], []
+            sizes, high, low, counts, keys, small = [], [], [], [], [], []
             for text in batch.column(2):
                 shingles = shingle_set(text.as_py(), width)
                 sizes.append(len(shingles))
@@ -90,18 +114,67 @@ def _points(width: int):
                 low.append(int(mixed(shingles).sum().view(np.int64)) if len(shingles) else 0)
                 counts.append(np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64),
                                           minlength=GROUPS).astype("<i4").tobytes())
-                keys.append(band_keys(shingles).view(np.int64))
-            offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
+                keys.append(band_keys(shingles) if 100 * len(shingles) > percent * SMALL_SET else none)
+                small.append(shingles if len(shingles) <= SMALL_SET else none)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(high, pa.int64()),
-                 pa.array(low, pa.int64()), pa.array(counts, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys)))
-                 if keys else pa.array([], pa.list_(pa.int64()))],
-                names=["row_id", "text_key", "n", "set_hi", "set_lo", "counts", "keys"])
+                 pa.array(low, pa.int64()), pa.array(counts, pa.binary()), _lists(keys), _lists(small)],
+                names=["row_id", "text_key", "n", "set_hi", "set_lo", "counts", "keys", "shingles"])
+
+    return run
+
+
+def _often_seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of shingle lists to (shingle, sets) for those seen ``COMMON_SETS`` times."""
+
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        shingle, sets = np.unique(np.concatenate([np.zeros(0, np.int64), *held]), return_counts=True)
+        often = sets >= COMMON_SETS
+        return pa.RecordBatch.from_arrays([pa.array(shingle[often]), pa.array(sets[often].astype(np.int64))],
+                                          names=["shingle", "sets"])
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch.column(0).flatten().to_numpy())
+        size += len(held[-1])
+        if size >= COUNT_STEP:
+            yield counted(held)
+            held, size = [], 0
+    yield counted(held)
+
+
+def _rarest(common: np.ndarray, sets: np.ndarray, percent: int):
+    """Batches of (id, shingles) to (id, keys); ``common`` shingles are sorted."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles = batch.column(1).flatten().to_numpy()
+            sizes = np.diff(batch.column(1).offsets.to_numpy())
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            held = np.zeros(len(shingles), np.int64)
+            if len(common):
+                at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+                held = np.where(common[at] == shingles, sets[at], 0)
+            order = np.lexsort((shingles, held, row))
+            place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            chosen = order[place < spare_shingles(sizes, percent)[row]]
+            ends = np.searchsorted(row[chosen], np.arange(len(sizes) + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(shingles[chosen]))],
+                names=["id", "keys"])
 
     return run
 
 
+def rare_keys(sets: DataFrame, percent: int) -> DataFrame:
+    """(id, keys) with the rarest shingles of each of ``sets`` (id, shingles)."""
+    often = (sets.select("shingles").mapInArrow(_often_seen, "shingle long, sets long")
+                 .groupBy("shingle").agg(F.sum("sets").alias("sets"))
+                 .orderBy(F.desc("sets"), "shingle").limit(COMMON_SHINGLES).toArrow().sort_by("shingle"))
+    common, held = (often[c].to_numpy() for c in ("shingle", "sets"))
+    return sets.mapInArrow(_rarest(common, held, percent), "id long, keys array<long>")
+
+
 def tree_pairs(points: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of rows of ``points`` whose bound on the overlap allows a link.
 
@@ -333,7 +406,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     rows = docs.select(F.col(id_col).cast("long").alias("row_id"), F.xxhash64(text_col).alias("text_key"),
                        F.col(text_col).alias("text"))
-    points = settled(rows.mapInArrow(_points(width), _POINTS), "shingle-points")
+    points = settled(rows.mapInArrow(_points(width, percent), _POINTS), "shingle-points")
     same = ["set_hi", "set_lo", "n"]
     filled = points.where("n > 0 AND row_id IS NOT NULL")
     # Each shingle set has a number of its own, as rows with one id may have several sets.
@@ -341,7 +414,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                             .withColumn("id", F.monotonically_increasing_id()), "shingle-classes")
     chosen = (filled.join(classes.select(*same, "id", "first.*"), [*same, "row_id", "text_key"])
                     .dropDuplicates(["id"]))
-    keyed = chosen.select("id", F.size("keys").alias("n_keys"), F.explode("keys").alias("key"))
+    small = settled(chosen.where(F.size("shingles") > 0).select("id", "shingles"), "small-shingle-sets")
+    keys = rare_keys(small, percent).union(chosen.where(F.size("keys") > 0).select("id", "keys"))
+    keyed = keys.select("id", F.size("keys").alias("n_keys"), F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("key_rows")).where("key_rows > 1")
     keyed = settled(keyed.join(shared.select("key"), "key"), "shingle-keys")
     nodes = classes.select("id")
