@@ -45,6 +45,19 @@ def test_song_files_plain_and_gzip(spark, scratch):
     assert sorted(tuple(r) for r in got) == sorted(rows)
 
 
+def test_a_file_that_starts_with_an_empty_line_keeps_all_its_data(spark, scratch):
+    rows = fixture.song_rows()
+    lines = [_song_file_line(r) for r in rows]
+    folder = os.path.join(scratch, "songs")
+    os.makedirs(folder)
+    _write(os.path.join(folder, "a.csv"), "\n" + "\n".join(lines[:6]) + "\n")
+    _write(os.path.join(folder, "b.csv.gz"), "\n\n" + "\n".join(lines[6:]), compress=True)
+    _write(os.path.join(folder, "c.csv"), "\n")
+    _write(os.path.join(folder, "d.csv"), "")
+    got = delimited.read_song_files(spark, folder).select(*USED_SONG_FIELDS).collect()
+    assert sorted(tuple(r) for r in got) == sorted(rows)
+
+
 def test_song_lines_table(spark):
     # Invented file lines: a header, a carriage return, a blank, a short and a long line.
     lines = [

@@ -7,7 +7,7 @@ non-null and non-empty.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonearm.functions.values import present
@@ -15,6 +15,7 @@ from tonearm.operators.aggregates import count_distinct_by
 from tonearm.operators.components import connected_components
 from tonearm.operators.ranking import top_k_per_group, top_k_with_ties
 from tonearm.plans.catalogue import DEFAULT_K, artist_track_counts
+from tonearm.sinks.tables import settled
 from tonearm.sources.typed import term_pairs
 
 
@@ -130,3 +131,54 @@ def artist_name_variants(raw: DataFrame) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("n_names"),
                       F.array_sort(F.collect_list("artist_name")).alias("names"))
                  .where(F.col("n_names") >= 2))
+
+
+def plain_name(c: str):
+    """The name's letters and decimal digits, upper-cased."""
+    return F.regexp_replace(F.upper(F.col(c)), r"[^\p{L}\p{Nd}]", "")
+
+
+def _without_one(name):
+    """All texts that dropping one character of ``name`` gives."""
+    return F.transform(F.sequence(F.lit(1), F.char_length(name)), lambda i: F.concat(
+        F.substr(name, F.lit(1), i - 1), F.substr(name, i + 1)))
+
+
+def misspelt_artist_names(raw: DataFrame) -> DataFrame:
+    """For each artist id the other id with the same or the most similar name.
+
+    Names count by their letters and digits. Two are alike up to two edits, but
+    fewer than a quarter of the shorter one's length. Names that far apart have
+    a text in common that is left after dropping up to two characters from each,
+    so they meet there, and no name is compared with all others.
+    """
+    names = (raw.where(present("artist_id")).select("artist_id", plain_name("artist_name").alias("name"))
+                .where(present("name")).distinct())
+    names = settled(names, "artist-names")
+    # The first two ids of a name are enough: one of them is another artist's.
+    order = Window.partitionBy("name").orderBy("artist_id")
+    holders = settled(names.withColumn("n", F.row_number().over(order)).where("n <= 2")
+                           .groupBy("name").agg(F.array_sort(F.collect_list("artist_id")).alias("ids")),
+                      "name-holders")
+    name, length = F.col("name"), F.char_length("name")
+    # Names of five characters allow one edit, those of nine two. A longer name
+    # may meet one at the limit below it.
+    once = F.when(length > 4, _without_one(name)).otherwise(F.array().cast("array<string>"))
+    twice = F.when(length > 8, F.flatten(F.transform(once, _without_one))).otherwise(
+        F.array().cast("array<string>"))
+    left = holders.where(length > 4).select("name", F.explode(F.array_distinct(F.transform(
+        F.concat(F.array(name), once, twice), lambda text: F.xxhash64(text)))).alias("left"))
+    pairs = left.join(left.select("left", F.col("name").alias("other")), "left").where("name <> other")
+    distance = F.levenshtein("name", "other", 2)
+    pairs = (pairs.select("name", "other").distinct().withColumn("distance", distance)
+                  .where((F.col("distance") > 0)
+                         & (4 * F.col("distance") < F.least(F.char_length("name"), F.char_length("other")))))
+    alike = (holders.select("name", F.col("name").alias("other"), F.lit(0).alias("distance")).union(pairs)
+             .join(holders.withColumnRenamed("name", "other"), "other").select("name", "distance", "ids"))
+    # For each name the two closest ids at each distance.
+    options = alike.select("name", "distance", F.explode("ids").alias("id")).groupBy("name", "distance").agg(
+        F.slice(F.array_sort(F.collect_set("id")), 1, 2).alias("ids"))
+    found = names.join(options, "name").select(
+        "artist_id", "distance", F.explode("ids").alias("id")).where("id <> artist_id")
+    return found.groupBy("artist_id").agg(F.min(F.struct("distance", "id")).alias("best")).select(
+        "artist_id", F.col("best.id").alias("other_artist_id"), "best.distance")

@@ -14,6 +14,9 @@ so the hot artist contributes a few rows per term instead of all its tracks.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +25,7 @@ from tonearm.functions.values import present
 from tonearm.operators.aggregates import distinct_pairs
 from tonearm.operators.ranking import top_k_per_group
 from tonearm.plans.catalogue import title_word_rows
+from tonearm.sinks.tables import settled
 from tonearm.sources.typed import term_pairs
 
 
@@ -127,3 +131,22 @@ def artist_term_lists(terms: DataFrame) -> DataFrame:
     """Each artist's distinct terms as one sorted list (binary order)."""
     return (term_holders(terms).groupBy("artist_id")
                                .agg(F.array_sort(F.collect_list("term")).alias("terms")))
+
+
+def frequent_term_sets(terms: DataFrame, least_artists: int = 10, least_percent: float = 1.0) -> DataFrame:
+    """Every set of two or more terms that many artists hold together.
+
+    Many means ``least_artists`` and ``least_percent`` of the artists with terms.
+    Spark's frequent-pattern trees find the sets, so the work follows the sets
+    that are frequent and not the number of terms that one artist holds.
+    """
+    held = term_pairs(terms).groupBy("artist_id").agg(F.collect_set("term").alias("items"))
+    held = settled(held.select("items"), "artist-term-sets")
+    n = held.count()
+    least = max(least_artists, math.ceil(n * least_percent / 100 - 1e-9))
+    if n < least:
+        return terms.sparkSession.createDataFrame([], "terms array<string>, n_artists bigint")
+    # Half a count below the bound, so that rounding can't lose a set on it.
+    found = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / n).fit(held).freqItemsets
+    return found.where((F.size("items") > 1) & (F.col("freq") >= least)).select(
+        F.array_sort("items").alias("terms"), F.col("freq").alias("n_artists"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tonearm.ml import clusters, genre_words, hotness
 from tonearm.plans import (
     approx, artists, catalogue, distributions, genres, intake, quality, report, titles,
+    tracks,
 )
 from tonearm.plans.upsert import CatalogueStore, latest_per_track
 from tonearm.session import fresh_work_dir
@@ -467,3 +468,36 @@ def yearly_hotness(spark, folder):
 def track_version_history(spark, folder):
     """Each track's delivered versions and what changed between them."""
     return quality.track_version_history(read_song_rows(spark, folder))
+
+
+# ---- the current catalogue, one row per track ------------------------------
+
+def current_tracks(spark, folder):
+    """The newest version of each track, typed, with its mode."""
+    return latest_per_track(songs_of(spark, folder), (*typed.TYPED_SONG_COLUMNS, "mode"))
+
+
+def similar_sounding_songs(spark, folder):
+    """Each track's five closest others in tempo, loudness and duration, for playlists."""
+    return tracks.similar_sounding_songs(current_tracks(spark, folder))
+
+
+def catalogue_rollup(spark, folder):
+    """Tracks and mean hotness by year, key and mode, with every subtotal."""
+    return tracks.catalogue_rollup(current_tracks(spark, folder))
+
+
+def artist_hotness_as_of(spark, folder):
+    """Each delivered line with the artist hotness known just before it, for
+    training data that holds nothing from later."""
+    return tracks.artist_hotness_as_of(songs_of(spark, folder))
+
+
+def frequent_term_sets(spark, folder):
+    """Combinations of terms that many artists hold together."""
+    return genres.frequent_term_sets(terms_of(spark, folder))
+
+
+def misspelt_artist_names(spark, folder):
+    """For each artist id the other id with the same or a nearly equal name."""
+    return artists.misspelt_artist_names(read_song_rows(spark, folder))

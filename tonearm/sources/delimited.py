@@ -113,19 +113,27 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     name = F.col("_metadata.file_path").alias("file_name")
     # A file's first part is read in order by one task, so its first line has
     # the smallest row id there.
-    headers = (spark.read.text(path)
-                    .select(name, F.col("_metadata.file_block_start").alias("_start"), "value",
-                            F.monotonically_increasing_id().alias("_row"))
-                    .where("_start = 0").groupBy("file_name").agg(F.min_by("value", "_row").alias("line"))
-                    .select("file_name", F.lit(1).cast("bigint").alias("line_no"), "line"))
-    # The CSV reader skips each file's first line. Lines stay whole, as no
-    # text holds the separator.
+    line = F.struct(F.monotonically_increasing_id().alias("row"), F.col("value").alias("line"))
+    filled = F.when(F.col("value").rlike("[^\\x00-\\x20]"), line)
+    firsts = (spark.read.text(path)
+                   .select(name, F.col("_metadata.file_block_start").alias("start"), line.alias("line"),
+                           filled.alias("filled"))
+                   .where("start = 0").groupBy("file_name")
+                   .agg(F.min("line")["line"].alias("line"), F.min("filled").alias("filled")))
+    # The CSV reader skips each file's first line, after any empty ones. Where
+    # the header itself is empty, the line that it skips is data. Lines stay
+    # whole, as no text holds the separator.
+    header = F.struct(F.lit(1).cast("bigint").alias("line_no"), "line")
+    skipped = F.when(~F.col("line").rlike("[^\\x00-\\x20]"),
+                     F.struct(F.lit(None).cast("bigint").alias("line_no"), F.col("filled.line").alias("line")))
+    starts = firsts.select("file_name", F.explode(F.array(header, skipped)).alias("found")).where(
+        "found.line IS NOT NULL").select("file_name", "found.*")
     body = (spark.read.schema("line string")
                  .options(header=True, enforceSchema=True, sep="\u0001", quote="",
                           maxCharsPerColumn=-1)
                  .csv(path).select(name, F.lit(None).cast("bigint").alias("line_no"), "line")
                  .where(F.col("line") != ""))
-    return headers.unionByName(body)
+    return starts.unionByName(body)
 
 
 def read_song_files(spark: SparkSession, path: str) -> DataFrame:
