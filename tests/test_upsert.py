@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import sample
+from tonearm.plans import upsert
 from tonearm.plans.upsert import CatalogueStore, latest_per_track
-from tonearm.sinks.keyed import KeyedTable
+from tonearm.sinks.tables import merge_keyed, read_keyed
 from tonearm.sources.tables import read_song_rows
 from tonearm.sources.typed import load_songs_typed
 
@@ -69,30 +70,35 @@ def test_rerunning_the_job_resumes_and_changes_nothing(spark, scratch):
     assert CatalogueStore(spark, store).current_version() == version
 
 
-def test_a_merge_rewrites_only_the_parts_of_its_keys(spark, scratch):
-    table = KeyedTable(spark, os.path.join(scratch, "table"), ["k"], n_parts=16)
-    assert table.read() is None and table.version() is None
-    table.merge(spark.range(100).selectExpr("id AS k", "'old' AS v"), 1)
+def test_a_merge_rewrites_only_the_partitions_of_its_keys(spark, scratch):
+    path = os.path.join(scratch, "table")
+    assert read_keyed(spark, path) is None
+    merge_keyed(spark.range(100).selectExpr("id AS k", "'old' AS v"), path, "k", partitions=8)
+
+    def files():
+        return {os.path.join(d, f) for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
+
+    before = files()
     change = spark.createDataFrame([(7, "new"), (200, "new")], "k long, v string")
-    table.merge(change, 2)
-    table.merge(change, 2)  # a retry
+    merge_keyed(change, path, "k")
+    assert 6 <= len({os.path.dirname(f) for f in before & files()}) < 8
+    merge_keyed(change, path, "k")  # a retry
     expected = {i: "old" for i in range(100)} | {7: "new", 200: "new"}
-    assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
-    assert table.read(before=2).where("v = 'new'").count() == 0
-    assert all(len(r.parts) <= 2 for r in table.commits().where("version = 2").collect())
-    table.merge(change.limit(0), 3)
-    assert table.version() == 3 and table.read().count() == 101
+    assert sorted(map(tuple, read_keyed(spark, path).collect())) == sorted(expected.items())
+    merge_keyed(change.limit(0), path, "k")
+    assert read_keyed(spark, path).count() == 101
 
 
-def test_a_merge_that_stopped_before_its_commit_is_done_again(spark, scratch, monkeypatch):
+def test_a_merge_that_stopped_before_it_was_noted_is_done_again(spark, scratch, monkeypatch):
     typed = load_songs_typed(read_song_rows(spark, sample("odd")))
     store = CatalogueStore(spark, os.path.join(scratch, "store"))
 
-    def stop(*args):
+    def stop(*args, **kwargs):
+        merge_keyed(*args, **kwargs)
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as broken:
-        broken.setattr(store.table, "merge", stop)
+        broken.setattr(upsert, "merge_keyed", stop)
         with pytest.raises(RuntimeError):
             store.apply(typed, None)
     assert store.merged_deliveries().count() == 0

@@ -6,22 +6,22 @@ greater line number. A late row (older event time in a later delivery)
 never replaces a newer one, so merging is order-independent and merging a
 delivery twice changes nothing.
 
-Storage: a table keyed by track id (``sinks.keyed.KeyedTable``), of which a
-merge rewrites only the parts that its tracks fall in. The names of the merged
-deliveries are kept beside it under ``<root>/merged`` and count once the merge
-is committed, so a merge interrupted before that is simply redone on the next
-run, and a restart resumes with the first delivery not yet merged.
+Storage: a table keyed by track id (``sinks.tables.merge_keyed``), of which a
+merge replaces only the partitions that its tracks fall in. The names of the
+merged deliveries are noted under ``<root>/merged`` once their rows are in. A
+merge that stopped before that is done again on the next run, and a restart
+resumes with the first delivery not yet merged.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tonearm.functions.values import present
 from tonearm.operators.joins import lookup_join
-from tonearm.sinks.keyed import KeyedTable, new_folder
-from tonearm.sinks.tables import settled
+from tonearm.sinks.tables import merge_keyed, read_keyed, settled
 from tonearm.sources.typed import TYPED_SONG_COLUMNS
 
 _ORDER = ("updated_at", "source_file", "line_no")
@@ -50,31 +50,34 @@ class CatalogueStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.table = KeyedTable(spark, f"{self.root}/tracks", ["track_id"])
+        self.tracks = f"{self.root}/tracks"
+
+    def _log(self) -> DataFrame:
+        """(_delivery, version) of every merged delivery."""
+        try:
+            return self.spark.read.parquet(f"{self.root}/merged")
+        except AnalysisException:
+            return self.spark.createDataFrame([], "_delivery string, version long")
 
     def current_version(self) -> int:
-        return self.table.version() or 0
+        """The number of merges so far."""
+        return self._log().agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
 
     def merged_deliveries(self) -> DataFrame:
         """``_delivery``, the names of the deliveries already merged."""
-        commits = self.table.commits()
-        if commits is None:
-            return self.spark.createDataFrame([], "_delivery string")
-        log = self.spark.read.parquet(f"{self.root}/merged")
-        return log.join(commits, "folder", "left_semi").select("_delivery").distinct()
+        return self._log().select("_delivery").distinct()
 
     def current(self) -> DataFrame | None:
-        return self.table.read()
+        return read_keyed(self.spark, self.tracks)
 
     def merge(self, deliveries: DataFrame, names: DataFrame) -> int:
         """Merge the typed rows of the deliveries in ``names`` (``_delivery``) as one new version."""
         version = self.current_version() + 1
-        folder = new_folder(version)
-        names.select("_delivery", F.lit(folder).alias("folder")).write.mode("append").parquet(
-            f"{self.root}/merged")
         incoming = lookup_join(_delivery(deliveries), names, "_delivery", "left_semi")
-        self.table.merge(latest_per_track(incoming), version, folder,
-                         lambda stored, arriving: latest_per_track(stored.unionByName(arriving)))
+        merge_keyed(latest_per_track(incoming), self.tracks, "track_id",
+                    combine=lambda stored, arriving: latest_per_track(stored.unionByName(arriving)))
+        names.select("_delivery", F.lit(version).cast("long").alias("version")).write.mode("append").parquet(
+            f"{self.root}/merged")
         return version
 
     def apply(self, deliveries: DataFrame, per_merge: int | None = 1) -> DataFrame:

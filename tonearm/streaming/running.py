@@ -8,8 +8,8 @@ resumes after the last committed micro-batch: no row is lost or counted
 twice. After each micro-batch the result folder gets a new committed
 version (``sinks.snapshots.SnapshotTable``); ``read_result`` returns the
 newest. Results that grow with the input, such as word counts, are keyed
-tables (``sinks.keyed.KeyedTable``) in which a micro-batch only replaces the
-rows that changed; ``read_keyed_result`` returns those. Once every row has
+tables (``sinks.tables.merge_keyed``) in which a micro-batch only replaces the
+partitions of the rows that changed; ``read_keyed_result`` returns those. Once every row has
 arrived, each result equals its batch query over the whole table.
 
 State is kept by Spark's own stateful operators: counts per key, and the
@@ -30,8 +30,8 @@ from tonearm.functions.values import present
 from tonearm.operators.joins import lookup_join
 from tonearm.operators.ranking import top_k
 from tonearm.plans import catalogue
-from tonearm.sinks.keyed import KeyedTable
 from tonearm.sinks.snapshots import SnapshotTable
+from tonearm.sinks.tables import merge_keyed, read_keyed
 from tonearm.sources.typed import load_songs_typed, typed_songs
 
 CATCH_UP = {"availableNow": True}
@@ -57,13 +57,13 @@ def _publish(result_path: str, shape=None):
 def _upsert(table_path: str, key: str):
     """A micro-batch handler that replaces the rows of the batch's keys."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        KeyedTable(batch.sparkSession, table_path, [key]).merge(batch, batch_id)
+        merge_keyed(batch, table_path, key)
     return on_batch
 
 
 def read_keyed_result(spark: SparkSession, table_path: str) -> DataFrame | None:
     """All rows of a running result that is kept by key."""
-    return KeyedTable(spark, table_path, []).read()
+    return read_keyed(spark, table_path)
 
 
 def read_result(spark: SparkSession, result_path: str) -> DataFrame | None:
