@@ -8,10 +8,11 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.rows import made_documents, made_rows, made_text, no_documents
 from tonearm.llm import licenses, line_dedup, mixing, quality, sharding, shingle_join
-from tonearm.llm.tables import UPPER
+from tonearm.llm.tables import UPPER, let, row_hash, words_of
 
 SPACE = " \t\n\x0b\f\r"
 LOWER = str.maketrans(UPPER, UPPER.lower())
@@ -121,6 +122,30 @@ def test_quality_measures_match_plain_python(spark):
     assert good == {i for i, r in got.items() if r.kept}
 
 
+@pytest.mark.parametrize("packed", [10**9, 3])
+def test_repeated_words_of_packed_and_of_long_texts(spark, monkeypatch, packed):
+    monkeypatch.setattr(quality, "PACKED_WORDS", packed)
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices("abc", k=rng.randrange(40))) for _ in range(60)] + ["a b c d " * 20_000]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = docs.select("text", let(words_of(docs["text"]), quality.repeated_words)).collect()
+    for text, found in got:
+        words = text.split()
+        windows = Counter(zip(words, words[1:], words[2:]))
+        assert found == len({k for j in range(len(words) - 2) if windows[tuple(words[j:j + 3])] > 1
+                             for k in (j, j + 1, j + 2)})
+
+
+def test_rows_without_an_id_spread_over_slices_and_cells(spark):
+    docs = spark.range(3000).selectExpr("if(id % 3 = 0, null, id) AS doc_id", "'a' AS source",
+                                        "concat('text ', id) AS text", "map('k', id) AS extra")
+    sharded = sharding.assign_shards(docs, 4)
+    assert sharded.count() == 3000 and sharded.schema["extra"] == docs.schema["extra"]
+    assert docs.where("doc_id IS NULL").select(row_hash(docs, "doc_id")).distinct().count() == 1000
+    mixed = mixing.mix_sources(docs, F.length("text"), lambda s: mixing.cycled_weights(s, [1]))
+    assert mixed.where("copies = 1 AND extra['k'] IS NOT NULL").count() > 2500
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rng = random.Random(2)
     rows = [(i, f"s{min(3, rng.randrange(12))}" if i % 50 else None, rng.randrange(1, 900))
@@ -173,7 +198,7 @@ def test_licences_found_by_phrase_and_by_template(spark):
              "This work is licensed under the GNU General Public License, version 3.",
              "licensed under the apache foundation", "call rights reserved"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: tuple(r)[1:] for r in licenses.find_licenses(docs, threshold=0.8).collect()}
+    got = {r.doc_id: tuple(r)[1:] for r in licenses.find_licenses(docs, threshold=0.8, tags={}).collect()}
     assert got[0] == (8, 3, 1, 6, "cc-by,reserved", "cc-by,reserved", 1.0)
     assert got[1] == (4, 0, None, None, "", "mit", 0.8)
     assert got[2] == got[3] == (0, 0, None, None, "", "", 0.0)
@@ -204,6 +229,55 @@ def test_every_licence_of_a_line_is_found(spark):
     assert labels_of(spark, list(texts)) == list(texts.values())
 
 
+def test_standard_notices_get_the_label_of_their_own_variant(spark):
+    creative = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    # The notices that the licences themselves ask authors to put in their files.
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of "
+              "the GNU {}General Public License as published by\nthe Free Software Foundation, either version "
+              "{} of the License, or (at your option) any later version.")
+    texts = {creative.format(""): "cc-by", creative.format("-NonCommercial"): "cc-by-nc",
+             creative.format("-ShareAlike"): "cc-by-sa", creative.format("-NoDerivatives"): "cc-by-nd",
+             creative.format("-NonCommercial-ShareAlike"): "cc-by-nc-sa",
+             creative.format("-NonCommercial-NoDerivatives"): "cc-by-nc-nd",
+             header.format("", 3): "gpl,gpl-3", header.format("", 2): "gpl,gpl-2",
+             header.format("Affero ", 3): "agpl-3,gpl", header.format("Lesser ", 3): "gpl,lgpl",
+             "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy "
+             "of the MPL was not distributed with this file, You can obtain one": "mpl-2.0",
+             "// SPDX-License-Identifier: MIT": "mit", "MIT License\n\nCopyright (c) 2020 A": "mit",
+             "# SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3", "Licensed under the Apache License, "
+             "Version 2.0 (the \"License\"); you may not use this file": "apache-2.0", "commit license": ""}
+    assert labels_of(spark, list(texts)) == list(texts.values())
+
+
+def test_the_containment_join_finds_what_comparing_all_templates_finds(spark):
+    rng = random.Random(13)
+    templates = list(licenses.TEMPLATES)
+    texts = []
+    for _ in range(150):
+        words = []
+        for _ in range(rng.randrange(1, 4)):
+            notice = rng.choice(templates).split()
+            for _ in range(rng.randrange(3)):
+                notice[rng.randrange(len(notice))] = rng.choice(["x", "license", "the", "version"])
+            words += [*["filler"] * rng.randrange(50), *notice]
+        texts.append(" ".join(words))
+    known = sorted({w for t in templates for w in t.split()}.union(licenses.NAMES, *licenses.AFTER.values()))
+    width = max(len(t.split()) for t in templates) + licenses.SLACK
+    expected = []
+    for text in texts:
+        held = [(at, w) for at, w in enumerate(text.split()) if w in known]
+        found = {p for p in licenses.PHRASES if f" {p} " in f" {text} "}
+        labels = {licenses.PHRASES[p] for p in found} | {
+            label for tag, label in licenses.TAGS.items() if f" {tag} " in f" {text} "}
+        for first in range(-width, len(text.split()), width):
+            block = [(at - first, w) for at, w in held if first <= at < first + 3 * width]
+            labels |= {label for label, _ in licenses.notices_in(
+                block, licenses.TEMPLATES, licenses.THRESHOLD, width)}
+        expected.append(",".join(sorted(labels)))
+    assert labels_of(spark, texts) == expected
+    assert len(set(expected)) > 20
+
+
 def test_wrapped_licences_are_found_and_scattered_words_are_not(spark):
     # Notices made up for the test.
     bsd = ("Redistribution and use in source and binary forms, with or without\n"

@@ -86,6 +86,18 @@ def test_network_gradients_match_differences():
         assert slopes[name][at] == pytest.approx((up - down) / (2 * step), rel=0.02, abs=1e-4)
 
 
+def test_long_words_are_cut_between_characters_with_overlap():
+    for first, n in ((0x4E00, 90), (0x100, 80), (0x1F600, 60), (0xE0, 25), (0x4E00, 8), (0x4E00, 9)):
+        word, end = "".join(map(chr, range(first, first + n))), 0
+        pieces = language.split_words(word)
+        for piece in pieces:
+            at = word.index(piece.decode())
+            assert len(piece) <= 24 and (at == 0 if end == 0 else at < end)
+            end = at + len(piece.decode())
+        assert end == n
+    assert language.split_words("a" * 24 + " B") == [b"a" * 24, b"b"]
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     # Two languages made up for the test: their syllables differ.
     rng = random.Random(4)

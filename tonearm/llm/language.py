@@ -21,13 +21,13 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Labelled texts of each language that the network learns from, and the
-# characters of each: the only bounds on what it sees.
+# Labelled texts of each language that the network learns from.
 SAMPLE_TEXTS = 250
-SAMPLE_CHARS = 4000
 HIDDEN = 16
-# Longer runs without white space are read in pieces of this many bytes.
+# Longer runs without white space are read in pieces of up to this many bytes,
+# which overlap by about a third, as the network needs a start to find its way.
 MAX_BYTES = 24
+OVERLAP = 8
 MEMORY = 500_000
 
 _BYTES = np.eye(256, dtype=np.float32)
@@ -122,11 +122,27 @@ def _by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield at, data.reshape(len(at), length)
 
 
+def _cut(word: bytes) -> list[bytes]:
+    """The word in overlapping pieces that start and end between characters."""
+
+    def between(at: int) -> int:
+        while at < len(word) and word[at] & 0xC0 == 0x80:  # inside a character
+            at -= 1
+        return min(at, len(word))
+
+    pieces, start = [], 0
+    while start + MAX_BYTES < len(word):
+        end = between(start + MAX_BYTES)
+        pieces.append(word[start:end])
+        start = between(end - OVERLAP)
+    return [*pieces, word[start:]]
+
+
 def split_words(text: str) -> list[bytes]:
-    """A text's words with A-Z lower-cased, long ones in pieces of ``MAX_BYTES``."""
+    """A text's words with A-Z lower-cased, long ones in pieces."""
     words = text.encode("utf-8", "surrogatepass").lower().split()
     if max(map(len, words), default=0) > MAX_BYTES:
-        words = [w[i:i + MAX_BYTES] for w in words for i in range(0, len(w), MAX_BYTES)]
+        words = [piece for w in words for piece in (_cut(w) if len(w) > MAX_BYTES else (w,))]
     return words
 
 
@@ -202,7 +218,7 @@ def _reader(tagger: bytes) -> Reader:
 
 
 def sample_texts(docs: DataFrame, text_col: str, label_col: str) -> tuple[list[str], list[str]]:
-    """Starts of ``SAMPLE_TEXTS`` distinct texts of each label, picked by hash."""
+    """``SAMPLE_TEXTS`` distinct whole texts of each label, picked by hash."""
     labelled = docs.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{label_col}`").alias("label")
                            ).where("text IS NOT NULL AND label IS NOT NULL")
     order = Window.partitionBy("label").orderBy("hash")
@@ -210,7 +226,7 @@ def sample_texts(docs: DataFrame, text_col: str, label_col: str) -> tuple[list[s
                       .withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_TEXTS))
     hashed = labelled.withColumn("hash", F.xxhash64("text"))
     rows = (hashed.join(F.broadcast(picked), ["label", "hash"])  # SAMPLE_TEXTS for each label
-                  .groupBy("label", "hash").agg(F.first(F.left("text", F.lit(SAMPLE_CHARS))).alias("t"))
+                  .groupBy("label", "hash").agg(F.first("text").alias("t"))
                   .orderBy("label", "hash").collect())
     return [r["t"] for r in rows], [r["label"] for r in rows]
 

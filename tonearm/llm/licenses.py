@@ -35,7 +35,25 @@ from tonearm.sinks.tables import settled
 # Phrases whose words must follow each other, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Short notices as authors write them, with their labels.
+# SPDX names and titles that name a licence exactly, with their labels.
+TAGS = {
+    "mit license": "mit",
+    "spdx license identifier mit": "mit",
+    "spdx license identifier apache 2 0": "apache-2.0",
+    "spdx license identifier bsd 2 clause": "bsd",
+    "spdx license identifier bsd 3 clause": "bsd",
+    "spdx license identifier gpl 2 0": "gpl-2",
+    "spdx license identifier gpl 3 0": "gpl-3",
+    "spdx license identifier agpl 3 0": "agpl-3",
+    "spdx license identifier lgpl 2 1": "lgpl",
+    "spdx license identifier lgpl 3 0": "lgpl",
+    "spdx license identifier mpl 2 0": "mpl-2.0",
+    "spdx license identifier unlicense": "unlicense",
+}
+
+# Notices as authors write them, and the telling sentences of the licences' own
+# file headers, with their labels. Each variant has its own template, and the
+# one that explains the most words of a text wins.
 TEMPLATES = {
     "released under the mit license": "mit",
     "licensed under the mit license": "mit",
@@ -44,20 +62,37 @@ TEMPLATES = {
     "licensed under cc by nc 4 0": "cc-by-nc",
     "licensed under cc by sa 4 0": "cc-by-sa",
     "licensed under a creative commons attribution 4 0 international license": "cc-by",
+    "licensed under a creative commons attribution sharealike 4 0 international license": "cc-by-sa",
+    "licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc",
+    "licensed under a creative commons attribution noderivatives 4 0 international license": "cc-by-nd",
+    "licensed under a creative commons attribution noncommercial sharealike 4 0 international license":
+        "cc-by-nc-sa",
+    "licensed under a creative commons attribution noncommercial noderivatives 4 0 international license":
+        "cc-by-nc-nd",
     "this work is licensed under the gnu general public license version 3": "gpl-3",
     "this work is licensed under the gnu general public license version 2": "gpl-2",
+    "gnu general public license as published by the free software foundation either version 2": "gpl-2",
+    "gnu general public license as published by the free software foundation either version 3": "gpl-3",
+    "gnu affero general public license as published by the free software foundation either version 3":
+        "agpl-3",
     "gnu lesser general public license": "lgpl",
+    "gnu lesser general public license as published by the free software foundation either version 3":
+        "lgpl",
+    "gnu lesser general public license as published by the free software foundation either version 2 1":
+        "lgpl",
     "this work is licensed under the gnu lesser general public license version 3": "lgpl",
     "this work is licensed under the gnu lesser general public license version 2 1": "lgpl",
     "redistribution and use in source and binary forms are permitted": "bsd",
     "mozilla public license version 2 0": "mpl-2.0",
+    "subject to the terms of the mozilla public license v 2 0": "mpl-2.0",
     "this is free and unencumbered software released into the public domain": "unlicense",
 }
 THRESHOLD = 0.85
 # Other words that may stand between those of a notice, such as a second licence.
 SLACK = 8
 # Template words that tell a licence from its variants and can't be left out.
-TELLING = frozenset("mit apache mozilla lesser attribution nc sa 2 3".split())
+TELLING = frozenset(
+    "mit apache mozilla lesser affero attribution noncommercial sharealike noderivatives nc sa 2 3".split())
 # Some of them mean other things elsewhere ("mit" and "sa" are German and French
 # words) and only count right after one of these, or "mit" right before "license".
 _VERSION = frozenset("version v license apache or and".split())
@@ -90,12 +125,13 @@ def blocks_of(words: list[bytes], numbers: dict[bytes, int], width: int,
             for k, mask in masks.items() if (mask | masks.get(k + 1, 0)).bit_count() >= least]
 
 
-def scan_text(text: str | None, phrases: list[bytes], numbers: dict[bytes, int], width: int,
-              least: int) -> tuple:
+def scan_text(text: str | None, phrases: list[bytes], tags: list[bytes], numbers: dict[bytes, int],
+              width: int, least: int) -> tuple:
     """Words, phrase places and template words of one text.
 
     Returns (number of words, number of phrase places, first and last word at
-    which one starts, numbers of the phrases found, blocks of template words).
+    which one starts, numbers of the phrases and of the tags found, blocks of
+    template words).
     """
     words = (text or "").encode("utf-8", "surrogatepass").translate(_WORD_BYTES).split()
     starts, found = [], []
@@ -110,23 +146,25 @@ def scan_text(text: str | None, phrases: list[bytes], numbers: dict[bytes, int],
             counted = at
             starts.append(word)
             at = joined.find(phrase, at + 1)
-    return (len(words), len(starts), min(starts, default=None), max(starts, default=None), found,
+    named = [number for number, tag in enumerate(tags) if tag in joined]
+    return (len(words), len(starts), min(starts, default=None), max(starts, default=None), found, named,
             blocks_of(words, numbers, width, least))
 
 
-def _scan(phrases: list[str], known: list[str], width: int, least: int):
-    padded = [b" " + p.encode() + b" " for p in phrases]
+def _scan(phrases: list[str], tags: list[str], known: list[str], width: int, least: int):
+    padded, named = ([b" " + p.encode() + b" " for p in some] for some in (phrases, tags))
     numbers = {w.encode(): i for i, w in enumerate(known)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [scan_text(t.as_py(), padded, numbers, width, least) for t in batch.column(1)]
-            kinds = [pa.int64()] * 4 + [pa.list_(pa.int32()), pa.list_(pa.list_(pa.int32()))]
+            rows = [scan_text(t.as_py(), padded, named, numbers, width, least) for t in batch.column(1)]
+            kinds = [pa.int64()] * 4 + [pa.list_(pa.int32())] * 2 + [pa.list_(pa.list_(pa.int32()))]
             if rows:
                 made = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), *made],
-                    names=["id", "n_words", "n_base", "first_word", "last_word", "phrases", "blocks"])
+                    names=["id", "n_words", "n_base", "first_word", "last_word", "phrases", "tags",
+                           "blocks"])
 
     return run
 
@@ -224,14 +262,14 @@ def matching_templates(blocks: DataFrame, known: list[str], templates: dict[str,
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES,
-                  threshold: float = THRESHOLD) -> DataFrame:
+                  threshold: float = THRESHOLD, tags: dict[str, str] = TAGS) -> DataFrame:
     """One row per document with the licence notices in its text.
 
     ``n_words``; ``n_base``, ``first_word`` and ``last_word``, the number of
     places where a phrase stands and the words at which the first and last one
     start (null if none); ``base_labels`` of the phrases and ``labels`` of
-    phrases and templates, both sorted and comma-joined; ``score``, 1 where a
-    phrase was found, else the best share of a template, else 0. A null text
+    phrases, tags and templates, both sorted and comma-joined; ``score``, 1 where
+    a phrase or tag was found, else the best share of a template, else 0. A null text
     counts as an empty one. Rows may share an id or have none.
     """
     least = min(_needed(set(t.split()), threshold) for t in templates)
@@ -240,19 +278,23 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     kind = docs.schema[id_col].dataType.simpleString()
     scanned = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     scanned = scanned.mapInArrow(
-        _scan(list(phrases), known, width, least),
+        _scan(list(phrases), list(tags), known, width, least),
         f"id {kind}, n_words long, n_base long, first_word long, last_word long, "
-        "phrases array<int>, blocks array<array<int>>")
+        "phrases array<int>, tags array<int>, blocks array<array<int>>")
     scanned = settled(scanned.withColumn("row", F.monotonically_increasing_id()), "license-scan")
     blocks = scanned.select("row", F.posexplode("blocks").alias("block", "hits"))
     found = matching_templates(blocks, known, templates, threshold, width).groupBy("row").agg(
         F.collect_set("label").alias("more"), F.max("share").alias("share"))
-    labels = F.array(*map(F.lit, phrases.values()))
-    base = F.transform("phrases", lambda i: F.get(labels, i))
     none = F.array().cast("array<string>")
-    both = F.array_union(base, F.coalesce("more", none))
+
+    def named(column: str, known: dict[str, str]):
+        labels = F.concat(none, F.array(*map(F.lit, known.values())))
+        return F.transform(column, lambda i: F.get(labels, i))
+
+    base, tagged = named("phrases", phrases), named("tags", tags)
+    both = F.array_union(F.array_union(base, tagged), F.coalesce("more", none))
     return scanned.join(found, "row", "left").select(
         F.col("id").alias(id_col), "n_words", "n_base", "first_word", "last_word",
         F.array_join(F.array_sort(F.array_distinct(base)), ",").alias("base_labels"),
         F.array_join(F.array_sort(both), ",").alias("labels"),
-        F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"))
+        F.when((F.col("n_base") > 0) | (F.size("tags") > 0), 1.0).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"))

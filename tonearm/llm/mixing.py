@@ -1,7 +1,7 @@
 """Mix sources to target weights by systematic sampling.
 
 A source's target share of the words decides how many copies of each of its
-documents are expected. The documents of a source are laid along a line, each
+documents are expected, within a tenth. The documents of a source are laid along a line, each
 as long as its expected copies; one random offset shifts the line, and a
 document is emitted once for every whole number that it covers. So each
 document gets its expected number of copies, rounded down or up, and a source
@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonearm.llm.tables import row_hash, sortable
 from tonearm.sinks.tables import settled
 
 MAX_COPIES = 3
@@ -74,7 +75,7 @@ def mix_sources(docs: DataFrame, size: Column, weigh, source_col: str = "source"
                          F.col(f"`{source_col}`").alias("_source"))
     # Eight bands for each doubling of the size, numbered from the smallest.
     band = F.floor(8 * F.log2(F.col("size") + 1.0)).cast("int")
-    place = F.xxhash64(F.lit(seed), F.col(f"`{id_col}`").cast("string"))
+    place = row_hash(named, id_col, seed)
     sized = sized.withColumn("_band", band).withColumn("_place", place)
     narrow = settled(sized.select("_source", "_band", "_place", "size"), "mix-sizes")
 
@@ -103,7 +104,7 @@ def mix_sources(docs: DataFrame, size: Column, weigh, source_col: str = "source"
         _trial(seed, i)[1].alias("rate")) for i in range(TRIALS))))
     chosen = settled(trials.select(F.col("_source").alias("_s3"), "target", "source_size",
                                    closest.alias("_trial")), "mix-offsets")
-    copied = _ranked(sized, lines, named.columns).join(
+    copied = _ranked(sized, lines, sortable(named)).join(
         chosen, F.col("_source").eqNullSafe(F.col("_s3")))
     return copied.select(*(F.col(f"`{c}`") for c in named.columns), "size", "source_size", "target",
                          _copies(F.col("_trial.offset"), F.col("_trial.rate"), max_copies)

@@ -21,6 +21,7 @@ from tonearm.llm.tables import WHITE_SPACE, let, words_of
 SYMBOLS = "#*$%&|<>"
 # Rows on which costs and rejections are estimated.
 SAMPLE_ROWS = 500
+PACKED_WORDS = 1 << 17
 
 Rule = Callable[[Column], Column]
 
@@ -56,9 +57,11 @@ def n_dup_lines(text: Column) -> Column:
 def repeated_words(words: Column) -> Column:
     """Words that stand in a window of three words found at least twice.
 
-    The windows' hashes are sorted with their places, in one number each, so
-    that repeats are neighbours. A false repeat has a chance below one in a
-    million for a text of 20,000 words.
+    ``words`` is read many times, so pass it through ``let``.
+    The windows' hashes are sorted with their places, so that repeats are
+    neighbours. Up to ``PACKED_WORDS`` words, hash and place share one number,
+    which sorts faster and leaves the hash 47 bits or more; longer texts keep
+    all 64.
     """
 
     def covered(places: Column) -> Column:
@@ -66,27 +69,30 @@ def repeated_words(words: Column) -> Column:
             F.lit(3), F.coalesce(F.get(places, k + 1) - p, F.lit(3))).cast("long"))
         return F.aggregate(steps, F.lit(0).cast("long"), lambda a, b: a + b)
 
-    bits = F.ceil(F.log2(F.size(words).cast("double"))).cast("int")
+    def counted(pairs: Column, hash_of, place_of) -> Column:
+        def among(p: Column) -> Column:
+            twice = F.filter(p, lambda x, k: F.coalesce(hash_of(x) == hash_of(F.get(p, k + 1)), F.lit(False))
+                             | F.coalesce(hash_of(x) == hash_of(F.get(p, k - 1)), F.lit(False)))
+            return let(F.sort_array(F.transform(twice, place_of)), covered)
 
-    def places(hashes: Column) -> Column:
-        packed = F.sort_array(F.transform(
-            hashes, lambda h, i: F.call_function("shiftleft", h, bits).bitwiseOR(i.cast("long"))))
+        return let(F.sort_array(pairs), among)
 
-        def among(p: Column) -> Column:
-            def top(x: Column) -> Column:
-                return F.call_function("shiftright", x, bits)
+    bits = F.ceil(F.log2(F.size(words).cast("double"))).cast("int")
 
-            twice = F.filter(p, lambda x, k: F.coalesce(top(x) == top(F.get(p, k + 1)), F.lit(False))
-                             | F.coalesce(top(x) == top(F.get(p, k - 1)), F.lit(False)))
-            low = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
-            return let(F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(low))), covered)
+    def packed(hashes: Column) -> Column:
+        low = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
+        return counted(
+            F.transform(hashes, lambda h, i: F.call_function("shiftleft", h, bits).bitwiseOR(i.cast("long"))),
+            lambda x: F.call_function("shiftright", x, bits), lambda x: x.bitwiseAND(low))
 
-        return let(packed, among)
+    def whole(hashes: Column) -> Column:
+        return counted(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.cast("long").alias("at"))),
+                       lambda x: x["hash"], lambda x: x["at"])
 
     windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.xxhash64(
         F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))
-    found = let(windows, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), places(h))
-                .otherwise(F.lit(0).cast("long")))
+    found = let(windows, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0).cast("long"))
+                .when(F.size(h) <= PACKED_WORDS, packed(h)).otherwise(whole(h)))
     return F.when(F.size(words) < 4, F.lit(0).cast("long")).otherwise(found)
 
 

@@ -1,15 +1,16 @@
 """Deal documents to shards on a consistent-hash ring with bounded loads.
 
 The ring is cut into ``CELLS`` cells. Every shard stands on it at many places
-(virtual nodes), and a document's id is hashed to a cell and belongs to the
-next node clockwise. A shard takes no more rows than its share; what overflows
+(virtual nodes), and a document is hashed to a cell and belongs to the next
+node clockwise. A shard takes no more rows than its share; what overflows
 goes on clockwise to the next node whose shard has room. So the shards' row
 counts differ by one at most, and when the number of shards changes, only a
 limited part of the rows moves.
 
 Only the number of rows in each cell reaches the driver, where the walk round
 the ring turns it into runs of places in cells: a row's place in its cell then
-gives its shard, and its slot there. The texts themselves are never moved.
+gives its shard, and its slot there. All columns of the table move with it; to
+leave texts where they are, pass ids and digests alone.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from hashlib import blake2b
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonearm.llm.tables import small_table
+from tonearm.llm.tables import row_hash, small_table, sortable
 
 CELL_BITS = 14
 CELLS = 1 << CELL_BITS
@@ -86,20 +87,19 @@ def fill_ring(cell_rows: dict[int, int], n_shards: int) -> list[dict]:
 def assign_shards(docs: DataFrame, n_shards: int, id_col: str = "doc_id") -> DataFrame:
     """``docs`` with ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard).
 
-    The columns replace ones with these names. Rows with the same id, or
-    without one, are neighbours on the ring and may part where a shard is
-    full; rows that are equal in every column can take each other's place. An
+    The columns replace ones with these names. Rows may share
+    an id or have none; rows that are equal in every column can take each other's place. An
     empty table gives an empty one. ``n_shards`` is at most ``CELLS`` // 2.
     """
     if not 0 < n_shards <= CELLS // 2:
         raise ValueError(f"n_shards must be between 1 and {CELLS // 2}")
-    place = F.xxhash64(F.col(f"`{id_col}`").cast("string"))
+    place = row_hash(docs.drop("shard", "slot"), id_col)
     cell = F.shiftrightunsigned(place, 64 - CELL_BITS).cast("int")
     counted = docs.groupBy(cell.alias("cell")).count().collect()  # CELLS rows at most
     runs = small_table(docs.sparkSession,
                        fill_ring({r["cell"]: r["count"] for r in counted}, n_shards), _RUN)
     named = docs.drop("shard", "slot")
-    order = Window.partitionBy("_cell").orderBy("_place", *(f"`{c}`" for c in named.columns))
+    order = Window.partitionBy("_cell").orderBy("_place", *(f"`{c}`" for c in sortable(named)))
     ranked = (named.select("*", cell.alias("_cell"), place.alias("_place"))
                    .withColumn("_rank", F.row_number().over(order) - 1))
     at = F.broadcast(runs)  # CELLS rows and one more for each shard, at most

@@ -36,6 +36,18 @@ def words_of(text: Column) -> Column:
         F.split(trimmed, "[ \\t-\\r]+"))
 
 
+def sortable(rows: DataFrame) -> list[str]:
+    """The columns that can be compared and hashed: all but those that hold maps or variants."""
+    return [f.name for f in rows.schema.fields
+            if not any(kind in f.dataType.simpleString() for kind in ("map<", "variant"))]
+
+
+def row_hash(rows: DataFrame, id_col: str, seed: int = 0) -> Column:
+    """A hash of the id, and of the other columns too, so that rows without an id or with the same one spread."""
+    others = [F.col(f"`{c}`") for c in sortable(rows) if c != id_col]
+    return F.xxhash64(F.lit(seed), F.col(f"`{id_col}`").cast("string"), *others)
+
+
 def numbered(rows: DataFrame, name: str, label: str) -> DataFrame:
     """``rows``, written to the shared work folder, with ``name`` counting them from 0 without gaps."""
     made = settled(rows.withColumn("_place", F.monotonically_increasing_id()), label)
