@@ -80,3 +80,8 @@ def known_year(c: Column | str) -> Column:
     """A release year that is stated: all digits and not ``0``."""
     y = year_value(c)
     return F.when(y != F.lit(0), y)
+
+
+def utc_day(ts: str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonearm.functions.text import STOP_WORDS
-from tonearm.functions.values import present
+from tonearm.functions.values import present, utc_day
 from tonearm.operators.aggregates import distinct_pairs
 from tonearm.operators.ranking import top_k_per_group
 from tonearm.plans.catalogue import title_word_rows
@@ -150,3 +150,36 @@ def frequent_term_sets(terms: DataFrame, least_artists: int = 10, least_percent:
     found = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / n).fit(held).freqItemsets
     return found.where((F.size("items") > 1) & (F.col("freq") >= least)).select(
         F.array_sort("items").alias("terms"), F.col("freq").alias("n_artists"))
+
+
+def genre_hotness_by_month(songs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each term's mean artist hotness at the end of every month, to see genres rise and fall.
+
+    An artist counts with its newest valid hotness by event time, so a late
+    delivery changes the month that it belongs to. Months without any rows are
+    given too, from the table's first month to its last.
+
+    Only an artist's changes are joined with its terms, and running sums per term
+    turn them into the state at a month's end. Artists that stay as they are for
+    months cost nothing.
+    """
+    month = F.trunc(utc_day("updated_at"), "month")
+    last = songs.agg(F.max(month)).first()[0]
+    newest = F.max_by(F.col("artist_hotness").cast("double"), F.struct("updated_at", "source_file", "line_no"))
+    readings = (songs.where(present("artist_id") & F.col("artist_hotness").isNotNull()
+                            & F.col("updated_at").isNotNull())
+                     .groupBy("artist_id", month.alias("month")).agg(newest.alias("hotness")))
+    before = F.lag("hotness").over(Window.partitionBy("artist_id").orderBy("month"))
+    changes = readings.select("artist_id", "month", F.when(before.isNull(), 1).otherwise(0).alias("more"),
+                              (F.col("hotness") - F.coalesce(before, F.lit(0.0))).alias("change"))
+    changes = changes.where("more = 1 OR change <> 0")
+    moved = (changes.join(term_holders(terms), "artist_id").groupBy("term", "month")
+                    .agg(F.sum("more").alias("more"), F.sum("change").alias("change")))
+    by_month = Window.partitionBy("term").orderBy("month")
+    state = moved.select(
+        "term", "month", F.sum("more").over(by_month).alias("n_artists"),
+        F.sum("change").over(by_month).alias("total"),
+        F.coalesce(F.add_months(F.lead("month").over(by_month), -1), F.lit(last)).alias("until"))
+    months = F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH")))
+    return state.select(months.alias("month"), "term", "n_artists",
+                        (F.col("total") / F.col("n_artists")).alias("mean_hotness"))

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonearm.ml import clusters, genre_words, hotness
 from tonearm.plans import (
-    approx, artists, catalogue, distributions, genres, intake, quality, report, titles,
-    tracks,
+    approx, artists, catalogue, distributions, features, genres, intake, quality, report,
+    titles, tracks,
 )
 from tonearm.plans.upsert import CatalogueStore, latest_per_track
 from tonearm.session import fresh_work_dir
@@ -501,3 +501,23 @@ def frequent_term_sets(spark, folder):
 def misspelt_artist_names(spark, folder):
     """For each artist id the other id with the same or a nearly equal name."""
     return artists.misspelt_artist_names(read_song_rows(spark, folder))
+
+
+def featured_artist_rank(spark, folder):
+    """Artists ranked by who features them in track titles."""
+    songs = typed_songs(read_song_rows(spark, folder), extra=("artist_name",))
+    return features.featured_artist_rank(
+        latest_per_track(songs, ("track_id", "artist_id", "artist_name", "title")))
+
+
+def genre_hotness_by_month(spark, folder):
+    """Each term's mean artist hotness at every month's end."""
+    return genres.genre_hotness_by_month(songs_of(spark, folder), terms_of(spark, folder))
+
+
+def delivery_impact_report(spark, folder, out_dir=None, mode="errorifexists"):
+    """What the staged song and tag files would change in the thirteen results."""
+    return report.delivery_impact(
+        read_song_rows(spark, folder), read_term_rows(spark, folder),
+        read_song_files(spark, folder), read_term_files(spark, folder),
+        out_dir or fresh_work_dir(spark, "delivery-impact"), mode)

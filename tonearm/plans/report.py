@@ -139,3 +139,26 @@ def run_catalogue_report(songs_raw: DataFrame, terms: DataFrame, out_dir: str,
         songs.unpersist()
         terms.unpersist()
     return songs_raw.sparkSession.read.parquet(summary_path)
+
+
+def delivery_impact(songs_raw: DataFrame, terms: DataFrame, new_songs: DataFrame, new_terms: DataFrame,
+                    out_dir: str, mode: str = "errorifexists") -> DataFrame:
+    """What a delivery would change in the thirteen results, to be read before it is published.
+
+    The results without and with the delivery are written under ``out_dir/before``
+    and ``out_dir/after``, and their comparison, one row per (query, position) of
+    either, to ``out_dir/impact``, which is returned.
+    """
+    out_dir = out_dir.rstrip("/")
+    check_terms_usable(new_terms)
+    columns = [c for c in RUN_COLUMNS if c in new_songs.columns]
+    songs, terms = songs_raw.select(*columns), terms.select("artist_id", "term")
+    before = run_catalogue_report(songs, terms, f"{out_dir}/before", mode=mode)
+    after = run_catalogue_report(songs.unionByName(new_songs.select(*columns)),
+                                 terms.unionByName(new_terms.select("artist_id", "term")),
+                                 f"{out_dir}/after", mode=mode)
+    place = ["query", "position"]
+    old = before.select(*place, F.col("item").alias("old_item"), F.col("value").alias("old_value"))
+    new = after.select(*place, F.col("item").alias("new_item"), F.col("value").alias("new_value"))
+    impact = old.join(new, place, "full").select(*place, "old_item", "new_item", "old_value", "new_value")
+    return songs_raw.sparkSession.read.parquet(write_table(impact.coalesce(1), f"{out_dir}/impact", mode))

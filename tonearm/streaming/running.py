@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from tonearm.functions.text import STOP_WORDS
-from tonearm.functions.values import present
+from tonearm.functions.values import present, utc_day
 from tonearm.operators.joins import lookup_join
 from tonearm.operators.ranking import top_k
 from tonearm.plans import catalogue
@@ -46,6 +46,12 @@ def _start(df: DataFrame, mode: str, checkpoint: str, on_batch, trigger,
     return writer.start()
 
 
+def start_batches(stream: DataFrame, checkpoint: str, on_batch, trigger=None,
+                  name: str | None = None) -> StreamingQuery:
+    """Hand every micro-batch of ``stream`` to ``on_batch(batch, batch_id)``."""
+    return _start(stream, "append", checkpoint, on_batch, trigger, name)
+
+
 def _publish(result_path: str, shape=None):
     """A micro-batch handler that commits the batch (reshaped) as a version."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -144,11 +150,6 @@ def start_distinct_counts(stream: DataFrame, result_path: str, checkpoint: str,
                   trigger, name)
 
 
-def utc_day(ts: str):
-    """The UTC calendar day of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
 def start_daily_update_counts(stream: DataFrame, result_path: str, checkpoint: str,
                               trigger=None, name: str | None = None) -> list[StreamingQuery]:
     """Running rows and distinct tracks per UTC event day.
@@ -199,6 +200,23 @@ def start_artist_latest_hotness(stream: DataFrame, table_path: str, checkpoint:
     return _start(latest, "update", checkpoint, _upsert(table_path, "artist_id"), trigger, name)
 
 
+def newest_per_file(batch: DataFrame, files: SnapshotTable, batch_id: int) -> DataFrame:
+    """(source_file, newest): each file's newest event time in this and earlier micro-batches."""
+    arrived = batch.groupBy("source_file").agg(F.max("updated_at").alias("newest"))
+    previous = files.latest(before=batch_id)
+    if previous is None:
+        return arrived
+    return (arrived.unionByName(files.read(previous))
+                   .groupBy("source_file").agg(F.max("newest").alias("newest")))
+
+
+def file_watermarks(newest: DataFrame, allowed_lateness: str) -> DataFrame:
+    """(source_file, watermark): the newest event time of all earlier files less the lateness."""
+    earlier = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
+    return newest.select("source_file", (F.max("newest").over(earlier)
+                                         - F.expr(f"INTERVAL {allowed_lateness}")).alias("watermark"))
+
+
 def start_late_row_alerts(stream: DataFrame, alerts_path: str, checkpoint: str,
                           allowed_lateness: str = "1 day", trigger=None,
                           name: str | None = None) -> StreamingQuery:
@@ -216,18 +234,9 @@ def start_late_row_alerts(stream: DataFrame, alerts_path: str, checkpoint: str,
     base = alerts_path.rstrip("/")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        files = SnapshotTable(spark, f"{base}/_files")
-        previous = files.latest(before=batch_id)
-        arrived = batch.groupBy("source_file").agg(F.max("updated_at").alias("newest"))
-        if previous is not None:
-            arrived = (arrived.unionByName(files.read(previous))
-                              .groupBy("source_file").agg(F.max("newest").alias("newest")))
-        earlier = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
-        marks = arrived.select(
-            "source_file",
-            (F.max("newest").over(earlier) - F.expr(f"INTERVAL {allowed_lateness}"))
-            .alias("watermark"))
+        files = SnapshotTable(batch.sparkSession, f"{base}/_files")
+        arrived = newest_per_file(batch, files, batch_id)
+        marks = file_watermarks(arrived, allowed_lateness)
         rows = batch.select("source_file", "line_no", "track_id", "updated_at")
         late = (lookup_join(rows, marks, "source_file")
                 .where(F.col("updated_at") < F.col("watermark")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonearm.sources.tables import SONG_SCHEMA as RAW_SONG_SCHEMA
+from tonearm.sources.tables import LINES_SCHEMA, SONG_SCHEMA as RAW_SONG_SCHEMA
 
 
 def read_song_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
@@ -18,3 +18,10 @@ def read_song_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -
     return (spark.readStream.schema(RAW_SONG_SCHEMA)
                  .option("maxFilesPerTrigger", files_per_batch)
                  .parquet(path))
+
+
+def read_line_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+    """A streaming DataFrame of the staged lines of delivered text files."""
+    return (spark.readStream.schema(LINES_SCHEMA)
+                 .option("maxFilesPerTrigger", files_per_batch)
+                 .parquet(path))
