@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.conftest import sample
 from tonearm.ml import clusters, genre_words, hotness
-from tonearm.sources.tables import read_song_rows, read_term_rows
+from tonearm.plans import jobs
+from tonearm.sources.tables import read_song_rows, read_table
 from tonearm.sources.typed import typed_songs
 
 
@@ -89,11 +90,11 @@ def test_genre_scores_match_brute_force(spark):
     assert got[("Y1", 1)][0] == "pop" and got[("Y2", 1)][0] in ("pop", "rock")
 
 
-def test_genre_model_runs_on_sample(spark, songs):
-    terms = read_term_rows(spark, sample("sf0.01"))
-    predictions = genre_words.genre_predictions(songs, terms)
+def test_genres_are_told_from_the_titles_of_unseen_artists(spark):
+    terms = read_table(spark, sample("sf0.01"), "tagged_artist_terms")
+    predictions = jobs.genre_from_title_model(spark, sample("sf0.01"))
     report = genre_words.evaluate_predictions(predictions, terms).first()
-    assert report.n_artists > 0
-    assert report.precision >= report.baseline_precision - 0.05
+    assert report.n_artists > 50
+    assert report.precision > 1.5 * report.baseline_precision
     assert predictions.where("held_out").count() > 0
     assert predictions.where("NOT held_out").count() > 0

@@ -22,7 +22,7 @@ from tonearm.sinks.results import write_result
 from tonearm.sinks.tables import write_table
 from tonearm.sources import delimited, typed
 from tonearm.sources.tables import (
-    read_song_lines, read_song_rows, read_term_lines, read_term_rows,
+    read_song_lines, read_song_rows, read_table, read_term_lines, read_term_rows,
 )
 from tonearm.sources.typed import typed_songs
 
@@ -439,8 +439,10 @@ def song_hotness_model(spark, folder, out_dir=None, mode="errorifexists"):
 
 
 def genre_from_title_model(spark, folder):
-    """Predicted genre terms of held-out artists from their title words."""
-    return genre_words.genre_predictions(songs_of(spark, folder), terms_of(spark, folder))
+    """Predicted genre terms of artists from their title words, learned from
+    the songs and tags of artists with genre-typical titles."""
+    return genre_words.genre_predictions(read_table(spark, folder, "tagged_songs"),
+                                         read_table(spark, folder, "tagged_artist_terms"))
 
 
 # ---- further catalogue reports ---------------------------------------------
