@@ -78,6 +78,14 @@ def test_misspelt_names_match_comparing_all_names(spark):
     assert got == expected and {d for d, _ in got.values()} == {0, 1, 2}
 
 
+def test_shortened_names_are_not_broadcast(spark):
+    # A few names make thousands of rows, which the planner doesn't foresee.
+    table = spark.createDataFrame([("A1", "northernlights"), ("A2", "northernlight")],
+                                  "artist_id string, artist_name string")
+    plan = artists.misspelt_artist_names(table)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [left#" in plan and "BroadcastHashJoin [left#" not in plan
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_reports_run_over_the_samples(spark, scale):
     assert jobs.frequent_term_sets(spark, sample(scale)).count() > 0

@@ -138,10 +138,26 @@ def plain_name(c: str):
     return F.regexp_replace(F.upper(F.col(c)), r"[^\p{L}\p{Nd}]", "")
 
 
-def _without_one(name):
-    """All texts that dropping one character of ``name`` gives."""
-    return F.transform(F.sequence(F.lit(1), F.char_length(name)), lambda i: F.concat(
-        F.substr(name, F.lit(1), i - 1), F.substr(name, i + 1)))
+def _shortened(names: DataFrame) -> DataFrame:
+    """(left, name): a hash of each text that a name leaves after dropping up to two characters.
+
+    Names of five characters allow one edit, those of nine two. A longer name
+    may meet one at the limit below it. Plain rows of positions, not nested
+    arrays, keep this fast; names are dealt out first, as a few megabytes of them
+    make many times as many texts.
+    """
+    spread = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    length = F.char_length("name")
+    # ``i`` and ``j`` are the places of the dropped characters, 0 for none.
+    dealt = names.where(length > 4).select("name").repartition(spread, "name")
+    cuts = dealt.select("name", F.explode(F.sequence(
+        F.lit(0), F.when(length > 8, length - 1).otherwise(0))).alias("i"))
+    cuts = cuts.select("name", "i", F.explode(F.sequence(
+        F.when(F.col("i") > 0, F.col("i") + 1).otherwise(0), length)).alias("j"))
+    i, j, name = F.col("i"), F.col("j"), F.col("name")
+    left = F.concat(F.substr(name, F.lit(1), i - 1), F.substr(name, i + 1, j - i - 1), F.substr(name, j + 1))
+    # A repeated letter gives the same text at each of its places.
+    return cuts.select(F.xxhash64(left).alias("left"), "name").repartition(spread, "left").distinct()
 
 
 def misspelt_artist_names(raw: DataFrame) -> DataFrame:
@@ -152,7 +168,9 @@ def misspelt_artist_names(raw: DataFrame) -> DataFrame:
     a text in common that is left after dropping up to two characters from each,
     so they meet there, and no name is compared with all others.
     """
-    names = (raw.where(present("artist_id")).select("artist_id", plain_name("artist_name").alias("name"))
+    # An artist's rows repeat its name, so it is brought into its plain form once.
+    names = (raw.where(present("artist_id")).select("artist_id", "artist_name").distinct()
+                .select("artist_id", plain_name("artist_name").alias("name"))
                 .where(present("name")).distinct())
     names = settled(names, "artist-names")
     # The first two ids of a name are enough: one of them is another artist's.
@@ -160,19 +178,16 @@ def misspelt_artist_names(raw: DataFrame) -> DataFrame:
     holders = settled(names.withColumn("n", F.row_number().over(order)).where("n <= 2")
                            .groupBy("name").agg(F.array_sort(F.collect_list("artist_id")).alias("ids")),
                       "name-holders")
-    name, length = F.col("name"), F.char_length("name")
-    # Names of five characters allow one edit, those of nine two. A longer name
-    # may meet one at the limit below it.
-    once = F.when(length > 4, _without_one(name)).otherwise(F.array().cast("array<string>"))
-    twice = F.when(length > 8, F.flatten(F.transform(once, _without_one))).otherwise(
-        F.array().cast("array<string>"))
-    left = holders.where(length > 4).select("name", F.explode(F.array_distinct(F.transform(
-        F.concat(F.array(name), once, twice), lambda text: F.xxhash64(text)))).alias("left"))
-    pairs = left.join(left.select("left", F.col("name").alias("other")), "left").where("name <> other")
+    left = _shortened(holders)
+    # The planner takes these rows for as few as the names, so it must be told not to broadcast them.
+    pairs = left.join(left.select("left", F.col("name").alias("other")).hint("merge"), "left").where("name < other")
     distance = F.levenshtein("name", "other", 2)
     pairs = (pairs.select("name", "other").distinct().withColumn("distance", distance)
                   .where((F.col("distance") > 0)
                          & (4 * F.col("distance") < F.least(F.char_length("name"), F.char_length("other")))))
+    pairs = pairs.select("distance", F.inline(F.array(
+        F.struct("name", "other"), F.struct(F.col("other").alias("name"), F.col("name").alias("other"))))
+        ).select("name", "other", "distance")
     alike = (holders.select("name", F.col("name").alias("other"), F.lit(0).alias("distance")).union(pairs)
              .join(holders.withColumnRenamed("name", "other"), "other").select("name", "distance", "ids"))
     # For each name the two closest ids at each distance.
