@@ -78,6 +78,14 @@ def test_misspelt_names_match_comparing_all_names(spark):
     assert got == expected and {d for d, _ in got.values()} == {0, 1, 2}
 
 
+def test_small_tables_of_points_are_compared_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "CELL_POINTS", 40)
+    places = np.random.default_rng(5).normal(size=(700, 3))
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(places)], "point long, at array<double>")
+    files = nearest.nearest_points(table, 6).inputFiles()
+    assert sum("near-points" in file for file in files) > 4
+
+
 def test_shortened_names_are_not_broadcast(spark):
     # A few names make thousands of rows, which the planner doesn't foresee.
     table = spark.createDataFrame([("A1", "northernlights"), ("A2", "northernlight")],

@@ -21,8 +21,10 @@ from tonearm.sinks.tables import settled
 CELL_POINTS = 2048
 # Sample points for each cell.
 SAMPLE_POINTS = 32
-# Distances computed at once in a task.
-STEP = 1 << 22
+# Distances computed at once in a task: few enough to stay in a processor's cache.
+STEP = 1 << 17
+# Points that look for cells in their reach together.
+WALK = 1 << 16
 
 _FOUND = "point long, near array<struct<distance: double, point: long>>"
 
@@ -58,13 +60,31 @@ class Grid:
         return node - ((1 << self.depth) - 1)
 
     def within(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(place of the point, cell) for every cell within ``reach`` of a point."""
-        found, step = [], max(1, STEP // len(self.low))
-        for at in range(0, len(points), step):
-            part = points[at:at + step, None]
-            gap = np.maximum(0, np.maximum(self.low - part, part - self.high))
-            row, cell = np.nonzero((gap ** 2).sum(axis=2) <= reach[at:at + step, None] ** 2)
-            found.append((row + at, cell))
+        """(place of the point, cell) for every cell within ``reach`` of a point.
+
+        Each point goes down from the whole space, into both halves only where
+        the cut is within its reach, so it never meets most of the cells.
+        """
+        found, leaves = [], (1 << self.depth) - 1
+        waiting = [(np.arange(at, min(at + WALK, len(points))), np.zeros(min(WALK, len(points) - at), np.int64), 0)
+                   for at in range(0, len(points), WALK)]
+        while waiting:
+            row, node, level = waiting.pop()
+            if level == self.depth:
+                cell = node - leaves
+                gap = np.maximum(0, np.maximum(self.low[cell] - points[row], points[row] - self.high[cell]))
+                near = (gap ** 2).sum(axis=1) <= reach[row] ** 2
+                found.append((row[near], cell[near]))
+                continue
+            past = points[row, self.axis[node]] - self.cut[node]
+            below, above = past <= reach[row], past >= -reach[row]
+            row = np.concatenate([row[below], row[above]])
+            node = np.concatenate([2 * node[below] + 1, 2 * node[above] + 2])
+            # Points that reach many cells are followed in parts.
+            waiting += [(row[at:at + 4 * WALK], node[at:at + 4 * WALK], level + 1)
+                        for at in range(0, len(row), 4 * WALK)]
+        if not found:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
         rows, cells = zip(*found)
         return np.concatenate(rows), np.concatenate(cells)
 
@@ -102,12 +122,13 @@ def nearest_points(points: DataFrame, k: int) -> DataFrame:
     """
     n = points.count()
     depth = max(0, int(np.ceil(np.log2(max(1, n) / CELL_POINTS))))
-    sample = (points.orderBy(F.xxhash64("point")).limit(SAMPLE_POINTS << depth).select("at")
-                    .toArrow()["at"].to_pylist())
-    if not sample:
+    # Each task picks its part of the sample; sorting all points for it would take one task.
+    one_in = max(1, n // (SAMPLE_POINTS << depth))
+    sample = points.where(F.pmod(F.xxhash64("point"), F.lit(one_in)) == 0).select("at").toArrow()["at"]
+    if not len(sample):
         return points.sparkSession.createDataFrame([], _FOUND)
-    grid = Grid(np.array(sample), depth)
     width = len(sample[0])
+    grid = Grid(_matrix(sample, width), depth)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,11 +154,14 @@ def nearest_points(points: DataFrame, k: int) -> DataFrame:
 
     placed = settled(points.select("point", "at").mapInArrow(place, "point long, at array<double>, cell long"),
                      "grid-points")
-    own = settled(placed.groupBy("cell").applyInArrow(in_cell, f"{_FOUND}, at array<double>"), "near-points")
+    # Comparing points takes long for their few bytes, so the number of tasks doesn't follow these.
+    spread = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own = settled(placed.repartition(spread, "cell").groupBy("cell").applyInArrow(in_cell, f"{_FOUND}, at array<double>"), "near-points")
     # With fewer than k points in its cell, a point looks everywhere.
     reach = F.when(F.size("near") < k, float("inf")).otherwise(F.array_max("near")["distance"])
     visits = own.select("point", "at", reach.alias("reach")).mapInArrow(
         visit, "point long, at array<double>, cell long")
-    outside = visits.groupBy("cell").cogroup(placed.groupBy("cell")).applyInArrow(from_outside, _FOUND)
+    outside = visits.repartition(spread, "cell").groupBy("cell").cogroup(
+        placed.repartition(spread, "cell").groupBy("cell")).applyInArrow(from_outside, _FOUND)
     return own.select("point", "near").union(outside).groupBy("point").agg(F.slice(
         F.array_sort(F.flatten(F.collect_list("near"))), 1, k).alias("near"))

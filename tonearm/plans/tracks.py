@@ -29,21 +29,25 @@ def similar_sounding_songs(tracks: DataFrame, k: int = 5) -> DataFrame:
         reduce(lambda a, b: a & b, (F.col(c).isNotNull() for c in SOUND)))
     scale = heard.agg(*(f(F.col(c).cast("double")).alias(f"{c}{i}") for c in SOUND
                         for i, f in enumerate((F.avg, F.stddev_pop)))).first()
-    at = F.array(*((F.col(c).cast("double") - F.lit(scale[f"{c}0"])) / F.lit(scale[f"{c}1"])
-                   if scale[f"{c}1"] else F.lit(0.0) for c in SOUND))
-    heard = settled(heard.select("track_id", at.alias("at")), "track-sounds")
-    # Partial aggregation keeps k + 1 ids of each place in a task.
-    order = Window.partitionBy("at").orderBy("track_id")
-    first = (heard.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1)
-                  .groupBy("at").agg(F.array_sort(F.collect_list("track_id")).alias("ids")))
-    places = settled(first.withColumn("point", F.monotonically_increasing_id()), "track-places")
+    at = [(F.col(c).cast("double") - F.lit(scale[f"{c}0"])) / F.lit(scale[f"{c}1"])
+          if scale[f"{c}1"] else F.lit(0.0) for c in SOUND]
+    heard = settled(heard.select("track_id", *(value.alias(c) for value, c in zip(at, SOUND))), "track-sounds")
+    # Each task keeps k + 1 ids of a place at most. Sorting takes long for the few
+    # bytes of a track, so the number of tasks doesn't follow these.
+    order = Window.partitionBy(*SOUND).orderBy("track_id")
+    spread = int(tracks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first = (heard.repartition(spread).withColumn("n", F.row_number().over(order))
+                  .where(F.col("n") <= k + 1).groupBy(*SOUND)
+                  .agg(F.array_sort(F.collect_list("track_id")).alias("ids")))
+    places = settled(first.withColumn("at", F.array(*SOUND))
+                          .withColumn("point", F.monotonically_increasing_id()), "track-places")
     near = (nearest_points(places, k + 1).select("point", F.explode("near").alias("near"))
             .select(F.col("point").alias("from"), "near.distance", "near.point")
             .join(places.select("point", "ids"), "point")
             .select("from", "distance", F.explode("ids").alias("id")))
     lists = near.groupBy("from").agg(F.slice(F.array_sort(F.collect_list(
         F.struct("distance", "id"))), 1, k + 1).alias("near"))
-    asked = heard.join(places.select("at", F.col("point").alias("from")), "at").join(lists, "from")
+    asked = heard.join(places.select(*SOUND, F.col("point").alias("from")), [*SOUND]).join(lists, "from")
     others = F.slice(F.filter("near", lambda x: x["id"] != F.col("track_id")), 1, k)
     return asked.select("track_id", F.posexplode(others).alias("n", "other")).select(
         "track_id", (F.col("n") + 1).alias("position"), F.col("other.id").alias("other_track_id"),
