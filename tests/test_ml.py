@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,3 +99,10 @@ def test_genres_are_told_from_the_titles_of_unseen_artists(spark):
     assert report.precision > 1.5 * report.baseline_precision
     assert predictions.where("held_out").count() > 0
     assert predictions.where("NOT held_out").count() > 0
+
+
+def test_terms_that_words_reach_are_not_shuffled(spark):
+    predictions = jobs.genre_from_title_model(spark, sample("sf0.01"))
+    plan = predictions._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(artist_id" in plan
+    assert not re.search(r"hashpartitioning\(artist_id#\d+, term", plan), plan

@@ -30,16 +30,24 @@ terms.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonearm.functions.values import present
+from tonearm.operators.joins import lookup_join
 from tonearm.operators.ranking import top_k, top_k_per_group
 from tonearm.plans.catalogue import title_word_rows
 from tonearm.plans.genres import term_holders
+from tonearm.sinks.tables import settled
 
 SMOOTHING = 2.0
 Z_SCORE = 3.0
+# Distinct words of artists that one task scores; each reaches up to some hundred terms.
+WORDS_PER_TASK = 200_000
+# Gains up to this many bytes in memory are sent to every task, about a million.
+MAX_GAIN_BYTES = 128 << 20
 
 
 def artist_words(typed: DataFrame) -> DataFrame:
@@ -84,19 +92,23 @@ def fit_word_gains(words: DataFrame, holders: DataFrame, shares: DataFrame,
 
 def predict_terms(words: DataFrame, gains: DataFrame, shares: DataFrame,
                   k: int = 5) -> DataFrame:
-    """Each artist's k best-scoring terms: (artist_id, position, term, score)."""
-    n_words = words.groupBy("artist_id").agg(F.count(F.lit(1)).alias("_w"))
-    reached = (words.join(gains, "word").groupBy("artist_id", "term")
-                    .agg(F.sum("gain").alias("_g")))
-    common = F.array(*[F.lit(t) for t in most_common_terms(shares, k)])
-    candidates = (reached.select("artist_id", "term")
-                         .unionByName(n_words.select("artist_id", F.explode(common).alias("term")))
-                         .distinct())
-    scored = (candidates.join(reached, ["artist_id", "term"], "left")
-                        .join(n_words, "artist_id").join(shares, "term")
-                        .select("artist_id", "term",
-                                (F.col("share") + F.coalesce("_g", F.lit(0.0)) / F.col("_w"))
-                                .alias("score")))
+    """Each artist's k best-scoring terms: (artist_id, position, term, score).
+
+    An artist's words stay in one task, which looks up their gains, sums them
+    per term and ranks the terms. So only the words are shuffled, and not the
+    terms that they reach, which are many times more.
+    """
+    words = settled(words, "artist-words")
+    tasks = max(words.sparkSession.sparkContext.defaultParallelism, math.ceil(words.count() / WORDS_PER_TASK))
+    # Every artist also has the empty word, which reaches the most common terms.
+    common = top_k(shares, "share", "term", k).select(F.lit("").alias("word"), "term", F.lit(0.0).alias("gain"))
+    lifts = gains.select("word", "term", "gain").unionByName(common).join(shares, "term")
+    counted = (words.repartition(tasks, "artist_id")
+                    .withColumn("_w", F.count(F.lit(1)).over(Window.partitionBy("artist_id")))
+                    .select("artist_id", "_w", F.explode(F.array("word", F.lit(""))).alias("word")))
+    scored = (lookup_join(counted, lifts, "word", max_bytes=MAX_GAIN_BYTES)
+              .groupBy("artist_id", "term")
+              .agg((F.first("share") + F.sum("gain") / F.first("_w")).alias("score")))
     return top_k_per_group(scored, "artist_id", "score", "term", k)
 
 
