@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,6 +32,24 @@ def test_hotness_model_beats_the_mean(spark, songs, scratch):
     assert predictions.where(~F.col("track_id").rlike("[0-9]$")).count() == 0
 
 
+def test_training_takes_no_more_tasks_than_cores(spark, songs, scratch):
+    class Fitted(Exception):
+        pass
+
+    class Estimator:
+        def fit(self, train):
+            raise Fitted(train.rdd.getNumPartitions())
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        with mock.patch.object(hotness, "hotness_estimator", Estimator), pytest.raises(Fitted) as fitted:
+            hotness.train_hotness_model(songs, os.path.join(scratch, "m"), os.path.join(scratch, "p"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert fitted.value.args[0] == spark.sparkContext.defaultParallelism
+
+
 def test_each_track_goes_to_its_nearest_center(songs):
     model, assigned = clusters.cluster_tracks(songs, k=5)
     centers = model.stages[-1].clusterCenters()

@@ -10,6 +10,8 @@ predicting the training mean.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -18,11 +20,14 @@ from pyspark.sql import functions as F
 
 from tonearm.functions.values import present
 from tonearm.plans.upsert import latest_per_track
+from tonearm.sinks.tables import settled
 from tonearm.sources.typed import TYPED_SONG_COLUMNS
 
 NUMERIC_FEATURES = ("duration", "loudness", "tempo", "key_confidence",
                     "artist_familiarity", "artist_hotness")
 LABEL = "song_hotness"
+# Training examples that one task goes over at most.
+EXAMPLES_PER_TASK = 2_000_000
 
 
 def hotness_examples(typed: DataFrame) -> DataFrame:
@@ -64,13 +69,23 @@ def evaluate(model: PipelineModel, train: DataFrame, test: DataFrame) -> tuple[D
     return predictions, report
 
 
+def spread(examples: DataFrame) -> DataFrame:
+    """``examples`` dealt by track to one task per core, or more where a task would get too many.
+
+    Training goes over them some hundred times, so many small parts would cost more than the work in them.
+    """
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(examples.count() / EXAMPLES_PER_TASK))
+    return examples.repartition(tasks, "track_id").sortWithinPartitions("track_id")
+
+
 def train_hotness_model(typed: DataFrame, model_path: str, predictions_path: str,
                         mode: str = "errorifexists") -> DataFrame:
     """Train, save the model and the held-out predictions; return the report."""
-    examples = hotness_examples(typed).persist()
+    examples = settled(hotness_examples(typed), "hotness-examples")
+    test = examples.where(F.col("is_test"))
+    train = spread(examples.where(~F.col("is_test"))).persist()
     try:
-        train = examples.where(~F.col("is_test"))
-        test = examples.where(F.col("is_test"))
         model = hotness_estimator().fit(train)
         writer = model.write()
         if mode == "overwrite":
@@ -80,6 +95,6 @@ def train_hotness_model(typed: DataFrame, model_path: str, predictions_path: str
         predictions.write.mode(mode).parquet(predictions_path)
         rows = report.collect()
     finally:
-        examples.unpersist()
+        train.unpersist()
     return typed.sparkSession.createDataFrame(
         rows, "n_train bigint, n_test bigint, rmse double, baseline_rmse double")
